@@ -4,8 +4,10 @@ DataFrame.  They are thin: all logic lives in the operators, pipelines and strea
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .operators import reports
+from .operators import clean, reports
+from .schemas import TOKEN_COLUMNS
 from .tables import read_table
 
 
@@ -128,3 +130,59 @@ def active_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.run_summary(read_table(spark, data_dir, "sync_sessions"))
+
+
+# --- cleaning and validation -----------------------------------------------------------------------------
+
+def _tokens_with_source(spark, data_dir, extra=()):
+    return clean.with_source(read_table(spark, data_dir, "node_tokens"), read_table(spark, data_dir, "node_sources"),
+                             extra)
+
+
+def conform_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token rows of readable files with the columns a file lacks marked by the missing-column text."""
+    rows = clean.conform_columns(_tokens_with_source(spark, data_dir))
+    return rows.select("db_path", "src_seq", *TOKEN_COLUMNS)
+
+
+def status_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token rows whose status code is synced; files without a status column pass unfiltered."""
+    rows = clean.filter_status(_tokens_with_source(spark, data_dir))
+    return clean.conform_columns(rows, ("token_status",)).select("db_path", "src_seq", "token_status")
+
+
+def string_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw text fields stripped of white space, empty turned into NULL."""
+    cols = ("did", "token_id", "token_status", "parent_token_id", "token_value")
+    return clean.normalize_strings(read_table(spark, data_dir, "node_tokens"), cols).select("db_path", "src_seq", *cols)
+
+
+def timestamp_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw stored timestamps read by storage class into UTC ``timestamp_ntz``."""
+    rows = clean.normalize_timestamps(read_table(spark, data_dir, "node_tokens"))
+    return rows.select("db_path", "src_seq", "created_at", "updated_at")
+
+
+def record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered validation errors and warnings of every record, and its validity."""
+    checked = clean.validate_records(_records(spark, data_dir), read_table(spark, data_dir, "node_sources"))
+    return checked.select("id", "validation_errors", "warnings", "is_valid")
+
+
+def payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful fetches parsed into token name, number and creator, with a flag for rejected payloads."""
+    fetched = read_table(spark, data_dir, "store_objects").where(F.col("ok")).dropDuplicates()
+    return clean.parse_payloads(fetched).select("source_ip", "ipfs_path", "token_id", "attempt", "token_name",
+                                                "token_number", "creator_did", "accepted")
+
+
+def retryable_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct run errors, each flagged retryable when its text names a transient condition."""
+    errors = read_table(spark, data_dir, "run_events").where(F.col("kind") == "error").dropDuplicates()
+    return clean.classify_retryable(errors).select("machine", "session_id", "event_time", "error_type", "message",
+                                                   "retryable")
+
+
+def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record tagged with the target limits it breaks; tagged rows are kept apart when written."""
+    return clean.quarantine_split(_records(spark, data_dir)).select("id", "violations", "quarantined")
