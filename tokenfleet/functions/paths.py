@@ -23,7 +23,7 @@ def folder_name(path: Column) -> Column:
 
 def node_name(path: Column) -> Column:
     """Name of the grandparent folder of a node database file (``.../<node>/<sub>/tokens.db``)."""
-    return F.element_at(F.split(path, "/"), -3)
+    return F.try_element_at(F.split(path, "/"), F.lit(-3))
 
 
 def ancestor_folders(path: Column, levels: int = 10) -> Column:

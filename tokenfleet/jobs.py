@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import clean, reports
+from .operators import audit, clean, enrich, reports
+from .plans import audit as audit_plan
 from .schemas import TOKEN_COLUMNS
 from .tables import read_table
 
@@ -186,3 +187,68 @@ def retryable_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record tagged with the target limits it breaks; tagged rows are kept apart when written."""
     return clean.quarantine_split(_records(spark, data_dir)).select("id", "violations", "quarantined")
+
+
+# --- sources, stores and checkpoints ---------------------------------------------------------------------
+
+def _files(spark, data_dir):
+    return enrich.database_files(read_table(spark, data_dir, "node_sources"))
+
+
+def source_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Node database files of the listing with their node names."""
+    return _files(spark, data_dir).select("db_path", "db_last_modified", "source_ip", "node_name")
+
+
+def changed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that are new or modified since their last checkpoint."""
+    return enrich.changed_sources(_files(spark, data_dir), read_table(spark, data_dir, "processed_sources"))
+
+
+def store_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each database file's nearest valid content store on its machine, else a fallback, else none."""
+    mapping = enrich.resolve_stores(_files(spark, data_dir), read_table(spark, data_dir, "store_dirs"))
+    return mapping.select("db_path", "source_ip", "node_name", "ipfs_path")
+
+
+def store_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and distinct nodes per content store, files without a store grouped together."""
+    return enrich.store_coverage(enrich.resolve_stores(_files(spark, data_dir), read_table(spark, data_dir, "store_dirs")))
+
+
+def checkpoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed files against stored checkpoints: missing, orphan, drift or current."""
+    return enrich.checkpoint_audit(_files(spark, data_dir), read_table(spark, data_dir, "processed_sources"))
+
+
+def content_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's payload, fetch flag and error from the final fetch attempt of its store key."""
+    finals = enrich.final_attempts(read_table(spark, data_dir, "store_objects"))
+    enriched = enrich.enrich_content(_records(spark, data_dir).select("id", "source_ip", "ipfs_path", "token_id"), finals)
+    return enriched.select("id", "ipfs_data", "ipfs_fetched", "ipfs_error")
+
+
+def conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Content conflicts computed end to end from raw node rows and fetch attempts."""
+    return audit_plan.conflict_audit(read_table(spark, data_dir, "node_tokens"), read_table(spark, data_dir, "node_sources"),
+                                     read_table(spark, data_dir, "store_dirs"), read_table(spark, data_dir, "store_objects"))
+
+
+def checkpoint_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkpoint record counts against rows held in the records table."""
+    return audit.checkpoint_coverage(read_table(spark, data_dir, "processed_sources"), _records(spark, data_dir))
+
+
+def session_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session rows against the events their runs emitted."""
+    return audit.session_reconciliation(read_table(spark, data_dir, "sync_sessions"), read_table(spark, data_dir, "run_events"))
+
+
+def refetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store keys whose records failed transiently and have not been recovered by a later attempt."""
+    return audit.refetch_backlog(_records(spark, data_dir), read_table(spark, data_dir, "store_objects"))
+
+
+def info_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token info rows that disagree with payloads fetched later into the records table."""
+    return audit.info_drift(read_table(spark, data_dir, "token_info"), _records(spark, data_dir))
