@@ -3,13 +3,17 @@ DataFrame.  They are thin: all logic lives in the operators, pipelines and strea
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import audit, clean, enrich, reports
+from .operators import audit, clean, enrich, logs, merge, reports
 from .plans import audit as audit_plan
+from .plans import maintenance, sync
+from .sources.store import FolderTables, store_from_tables
 from .schemas import TOKEN_COLUMNS
-from .tables import read_table
+from .tables import read_table, work_dir
 
 
 def _records(spark, data_dir):
@@ -252,3 +256,156 @@ def refetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def info_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token info rows that disagree with payloads fetched later into the records table."""
     return audit.info_drift(read_table(spark, data_dir, "token_info"), _records(spark, data_dir))
+
+
+# --- merges, maintenance and sync runs -------------------------------------------------------------------
+
+def _fleet(spark, data_dir) -> sync.Fleet:
+    return sync.Fleet(read_table(spark, data_dir, "node_sources"), read_table(spark, data_dir, "node_tokens"),
+                      read_table(spark, data_dir, "store_dirs"), read_table(spark, data_dir, "store_objects"))
+
+
+def checkpoint_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkpoints refreshed from the records held for each listed file."""
+    files = read_table(spark, data_dir, "node_sources").select(F.col("path").alias("db_path"),
+                                                               F.col("modification_time").alias("db_last_modified"))
+    return merge.upsert_checkpoints(read_table(spark, data_dir, "processed_sources"), files, _records(spark, data_dir))
+
+
+def session_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One session row per run built from the run's events."""
+    return merge.sessions_from_events(read_table(spark, data_dir, "run_events"))
+
+
+def record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest row of each logical record key."""
+    return merge.dedup_latest(_records(spark, data_dir))
+
+
+def failed_session_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions without the interrupted and failed runs."""
+    return merge.purge_sessions(read_table(spark, data_dir, "sync_sessions"))
+
+
+def lock_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records without those whose fetch failed on a store lock."""
+    return merge.purge_for_retry(_records(spark, data_dir))
+
+
+def essential_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records table after a metadata-only merge of every readable node file."""
+    return sync.plan_essential(_records(spark, data_dir), _fleet(spark, data_dir))
+
+
+def token_info_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token info after upserting the parsed payload of every fungible token id found on the nodes."""
+    return sync.plan_info(read_table(spark, data_dir, "token_info"), read_table(spark, data_dir, "node_ft_ids"),
+                          read_table(spark, data_dir, "store_objects"))
+
+
+def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts before and after deduplication, checkpoint reset and session purge."""
+    return maintenance.repair_counts(_records(spark, data_dir), read_table(spark, data_dir, "processed_sources"),
+                                     read_table(spark, data_dir, "sync_sessions"))
+
+
+def store_reset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each table loses when records and checkpoints are emptied."""
+    tables = {n: read_table(spark, data_dir, n) for n in ("token_records", "processed_sources", "sync_sessions")}
+    return maintenance.reset_report(tables, "records")
+
+
+def _sync_run(spark, data_dir, full):
+    root = work_dir(spark)
+    if root is None:
+        return sync.plan_incremental(FolderTables(spark, data_dir), _fleet(spark, data_dir), full=full).session
+    store = store_from_tables(spark, f"{root.rstrip('/')}/tokenfleet-sync-{uuid.uuid4().hex}", data_dir)
+    return sync.run_incremental(store, _fleet(spark, data_dir), full=full)
+
+
+def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync changed node files into the records table and return the run's session row.  With
+    ``spark.checkpoint.dir`` set the run commits into a store there; otherwise it only plans."""
+    return _sync_run(spark, data_dir, full=False)
+
+
+def full_resync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clear records and checkpoints, then sync every node file; returns the session row."""
+    return _sync_run(spark, data_dir, full=True)
+
+
+# --- log analytics ---------------------------------------------------------------------------------------
+
+def _lines(spark, data_dir):
+    return read_table(spark, data_dir, "log_lines")
+
+
+def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log line split into timestamp, level, component, operation, correlation id and message."""
+    return logs.parse_logs(_lines(spark, data_dir))
+
+
+def progress_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.progress_samples(_lines(spark, data_dir))
+
+
+def operation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.operation_outcomes(_lines(spark, data_dir))
+
+
+def bulk_insert_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.bulk_insert_events(_lines(spark, data_dir))
+
+
+def error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.error_patterns(_lines(spark, data_dir))
+
+
+def error_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.error_timeline(_lines(spark, data_dir))
+
+
+def errors_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.errors_by_type(logs.error_events(_lines(spark, data_dir)))
+
+
+def errors_by_component(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.errors_by_component(logs.error_events(_lines(spark, data_dir)))
+
+
+def top_error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.top_error_messages(logs.error_events(_lines(spark, data_dir)))
+
+
+def correlation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.correlation_chains(logs.error_events(_lines(spark, data_dir)))
+
+
+def hourly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.hourly_rates(logs.progress_samples(_lines(spark, data_dir)))
+
+
+def log_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.health_report(_lines(spark, data_dir))
+
+
+def latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.latest_status(_lines(spark, data_dir))
+
+
+def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.error_signatures(_lines(spark, data_dir))
+
+
+def recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.recent_activity(_lines(spark, data_dir))
+
+
+# Term searched by default: the prefix every content id starts with, so the search lists every line that
+# names a token.
+DEFAULT_SEARCH_TERM = "Qm"
+
+
+def token_log_search(spark: SparkSession, data_dir: str, term: str = DEFAULT_SEARCH_TERM) -> DataFrame:
+    """Every log line mentioning ``term``, across all log files."""
+    return logs.search_logs(_lines(spark, data_dir), term)
