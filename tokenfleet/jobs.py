@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import audit, clean, enrich, logs, merge, reports
+from .operators import audit, clean, enrich, logs, merge, reports, windows
 from .plans import audit as audit_plan
 from .plans import maintenance, sync
 from .sources.store import FolderTables, store_from_tables
@@ -409,3 +409,25 @@ DEFAULT_SEARCH_TERM = "Qm"
 def token_log_search(spark: SparkSession, data_dir: str, term: str = DEFAULT_SEARCH_TERM) -> DataFrame:
     """Every log line mentioning ``term``, across all log files."""
     return logs.search_logs(_lines(spark, data_dir), term)
+
+
+# --- ordered windows -------------------------------------------------------------------------------------
+
+def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file, its records in 1,000-row batches with fetch counts and a write-error flag."""
+    return windows.batch_summary(_records(spark, data_dir))
+
+
+def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed database file, totals over its clean batches and whether it succeeded."""
+    return windows.source_summary(_records(spark, data_dir), _files(spark, data_dir))
+
+
+def progress_eta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count, average rate and time remaining for each progress event of a run."""
+    return windows.progress_eta(read_table(spark, data_dir, "run_events"))
+
+
+def recent_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, error types among the last ten of its first 1,000 errors."""
+    return windows.recent_error_breakdown(read_table(spark, data_dir, "run_events"))
