@@ -52,7 +52,7 @@ def build_records(rows: DataFrame, fleet: Fleet, now) -> DataFrame:
     })
 
 
-def _to_records(df: DataFrame) -> DataFrame:
+def to_records(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TOKEN_RECORDS.fields])
 
 
@@ -80,7 +80,7 @@ def plan_incremental(store: TableStore, fleet: Fleet, now=DEFAULT_NOW, full: boo
     built = build_records(source_rows(fleet, todo), fleet, now)
     tagged = clean.quarantine_split(built)
     good = assign_ids(tagged.where(~F.col("quarantined")), records)
-    merged = merge.merge_newer(records, _to_records(good), null_is_oldest=True)
+    merged = merge.merge_newer(records, to_records(good), null_is_oldest=True)
     loaded = merged.join(changed, "db_path", "left_semi")
     new_checkpoints = merge.upsert_checkpoints(checkpoints, todo, loaded, now)
     stats = tagged.agg(
