@@ -224,37 +224,6 @@ SELECT * FROM processed_sources WHERE db_path NOT IN (SELECT db_path FROM f)
 UNION ALL SELECT * FROM f
 """
 
-MERGE_NEWER_RECORDS_SQL_TEMPLATE = """
-WITH tgt AS (SELECT * FROM token_records WHERE id % 3 = 0),
-src AS (SELECT * FROM token_records WHERE id % 3 <> 0),
-firsts AS (SELECT * FROM src WHERE token_id IS NOT NULL
-           QUALIFY row_number() OVER (PARTITION BY token_id, source_ip, node_name ORDER BY id) = 1),
-wins AS (SELECT * FROM src WHERE token_id IS NOT NULL AND updated_at IS NOT NULL
-         QUALIFY row_number() OVER (PARTITION BY token_id, source_ip, node_name ORDER BY updated_at DESC, id) = 1),
-base AS (SELECT * FROM tgt WHERE token_id IS NOT NULL
-         UNION ALL SELECT f.* FROM firsts f WHERE NOT EXISTS (
-           SELECT 1 FROM tgt t WHERE t.token_id = f.token_id AND t.source_ip = f.source_ip AND t.node_name = f.node_name))
-SELECT b.id, b.source_ip, b.node_name,
-  {updates}
-FROM base b LEFT JOIN wins w ON w.token_id = b.token_id AND w.source_ip = b.source_ip AND w.node_name = b.node_name
-UNION ALL SELECT * FROM tgt WHERE token_id IS NULL
-UNION ALL SELECT * FROM src WHERE token_id IS NULL
-"""
-
-
-def _merge_newer_sql() -> str:
-    parts = []
-    for c in RECORD_COLUMNS:
-        if c in ("id", "source_ip", "node_name"):
-            continue
-        if c in NEWER_UPDATES:
-            parts.append(f"CASE WHEN w.updated_at > b.updated_at THEN w.{c} ELSE b.{c} END AS {c}")
-        else:
-            parts.append(f"b.{c}")
-    return MERGE_NEWER_RECORDS_SQL_TEMPLATE.format(updates=",\n  ".join(parts))
-
-
-MERGE_NEWER_RECORDS_SQL = _merge_newer_sql()
 
 SESSION_RECORD_SQL = """
 WITH ev AS (SELECT DISTINCT * FROM run_events),
