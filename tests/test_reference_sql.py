@@ -1,0 +1,106 @@
+"""Every job with reference SQL returns exactly what DuckDB returns for that SQL over the same tables."""
+
+import os
+
+import pytest
+
+from tokenfleet import jobs
+from tokenfleet.operators import audit, clean, enrich, logs, merge, reports, windows
+from tokenfleet.plans import audit as audit_plan
+from tokenfleet.streaming import alerts, rates
+
+from .conftest import duck, rows_of, sql_rows
+
+PAIRS = {
+    "content_conflicts": reports.CONTENT_CONFLICTS_SQL,
+    "duplicate_summary": reports.DUPLICATE_SUMMARY_SQL,
+    "duplicate_keys": reports.DUPLICATE_KEYS_SQL,
+    "node_inventory": reports.NODE_INVENTORY_SQL,
+    "record_counts": reports.RECORD_COUNTS_SQL,
+    "fetch_health": reports.FETCH_HEALTH_SQL,
+    "replicated_tokens": reports.REPLICATED_TOKENS_SQL,
+    "payload_breakdown": reports.PAYLOAD_BREAKDOWN_SQL,
+    "error_frequencies": reports.ERROR_FREQUENCIES_SQL,
+    "recent_error_counts": reports.RECENT_ERROR_COUNTS_SQL,
+    "null_profile": reports.NULL_PROFILE_SQL,
+    "quality_summary": reports.QUALITY_SUMMARY_SQL,
+    "machine_quality_summary": reports.MACHINE_QUALITY_SUMMARY_SQL,
+    "hourly_throughput": reports.HOURLY_THROUGHPUT_SQL,
+    "node_scorecard": reports.NODE_SCORECARD_SQL,
+    "latest_records": reports.LATEST_RECORDS_SQL,
+    "recent_records": reports.RECENT_RECORDS_SQL,
+    "failure_sample": reports.FAILURE_SAMPLE_SQL,
+    "validation_failure_sample": reports.VALIDATION_FAILURE_SAMPLE_SQL,
+    "recent_info_rate": reports.RECENT_INFO_RATE_SQL,
+    "name_distribution": reports.NAME_DISTRIBUTION_SQL,
+    "top_creators": reports.TOP_CREATORS_SQL,
+    "latest_info": reports.LATEST_INFO_SQL,
+    "source_history": reports.SOURCE_HISTORY_SQL,
+    "session_performance": reports.SESSION_PERFORMANCE_SQL,
+    "active_sessions": reports.ACTIVE_SESSIONS_SQL,
+    "run_summary": reports.RUN_SUMMARY_SQL,
+    "conform_source_columns": clean.CONFORM_SOURCE_COLUMNS_SQL,
+    "status_filter": clean.STATUS_FILTER_SQL,
+    "string_normalize": clean.STRING_NORMALIZE_SQL,
+    "timestamp_normalize": clean.TIMESTAMP_NORMALIZE_SQL,
+    "record_validation": clean.RECORD_VALIDATION_SQL,
+    "payload_parse": clean.PAYLOAD_PARSE_SQL,
+    "retryable_failures": clean.RETRYABLE_FAILURES_SQL,
+    "quarantine_invalid_records": clean.QUARANTINE_INVALID_RECORDS_SQL,
+    "source_discovery": enrich.SOURCE_DISCOVERY_SQL,
+    "changed_sources": enrich.CHANGED_SOURCES_SQL,
+    "store_resolution": enrich.STORE_RESOLUTION_SQL,
+    "store_coverage": enrich.STORE_COVERAGE_SQL,
+    "checkpoint_audit": enrich.CHECKPOINT_AUDIT_SQL,
+    "content_enrichment": enrich.CONTENT_ENRICHMENT_SQL,
+    "conflict_audit": audit_plan.CONFLICT_AUDIT_SQL,
+    "checkpoint_coverage": audit.CHECKPOINT_COVERAGE_SQL,
+    "session_reconciliation": audit.SESSION_RECONCILIATION_SQL,
+    "refetch_backlog": audit.REFETCH_BACKLOG_SQL,
+    "info_drift": audit.INFO_DRIFT_SQL,
+    "checkpoint_upsert": merge.CHECKPOINT_UPSERT_SQL,
+    "session_record": merge.SESSION_RECORD_SQL,
+    "record_dedup": merge.RECORD_DEDUP_SQL,
+    "failed_session_purge": merge.FAILED_SESSION_PURGE_SQL,
+    "lock_cleanup": merge.LOCK_CLEANUP_SQL,
+    "batch_summary": windows.BATCH_SUMMARY_SQL,
+    "source_summary": windows.SOURCE_SUMMARY_SQL,
+    "progress_eta": windows.PROGRESS_ETA_SQL,
+    "recent_error_breakdown": windows.RECENT_ERROR_BREAKDOWN_SQL,
+    "log_parse": logs.LOG_PARSE_SQL,
+    "progress_samples": logs.PROGRESS_SAMPLES_SQL,
+    "operation_outcomes": logs.OPERATION_OUTCOMES_SQL,
+    "bulk_insert_events": logs.BULK_INSERT_EVENTS_SQL,
+    "error_patterns": logs.ERROR_PATTERNS_SQL,
+    "error_timeline": logs.ERROR_TIMELINE_SQL,
+    "errors_by_type": logs.ERRORS_BY_TYPE_SQL,
+    "errors_by_component": logs.ERRORS_BY_COMPONENT_SQL,
+    "top_error_messages": logs.TOP_ERROR_MESSAGES_SQL,
+    "correlation_chains": logs.CORRELATION_CHAINS_SQL,
+    "hourly_rates": logs.HOURLY_RATES_SQL,
+    "log_health_report": logs.LOG_HEALTH_REPORT_SQL,
+    "latest_status": logs.LATEST_STATUS_SQL,
+    "error_signatures": logs.ERROR_SIGNATURES_SQL,
+    "recent_activity": logs.RECENT_ACTIVITY_SQL,
+    "stream_hourly_rates": rates.STREAM_HOURLY_RATES_SQL,
+    "run_alerts": alerts.RUN_ALERTS_SQL,
+}
+
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path, duck(path)
+
+
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_job_matches_reference_sql(spark, folder, name):
+    path, con = folder
+    df = getattr(jobs, name)(spark, path)
+    cols, expected = sql_rows(con, PAIRS[name])
+    assert df.columns == cols
+    assert rows_of(df) == expected
