@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Unicode white space, plus the ASCII file, group, record and unit separators that Python's str.strip removes too.
@@ -30,11 +30,7 @@ def is_blank(col: Column) -> Column:
 
 def int32_or_null(col: Column) -> Column:
     """Parse an optional sign followed by ASCII digits into an int when it fits 32 bits, else NULL."""
-    digits = col.rlike(r"^[+-]?[0-9]+$")
-    wide = F.expr("try_cast(NULL AS DECIMAL(38,0))")
-    value = F.when(digits & (F.length(F.regexp_replace(col, "^[+-]?0*", "")) <= 10),
-                   col.try_cast("decimal(38,0)")).otherwise(wide)
-    return F.when((value >= INT32_MIN) & (value <= INT32_MAX), value.cast("int"))
+    return F.when(col.rlike(r"^[+-]?[0-9]+$"), col.try_cast("int"))
 
 
 def split_ws_fields(col: Column) -> Column:
@@ -43,18 +39,25 @@ def split_ws_fields(col: Column) -> Column:
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, _WS_RUN))
 
 
-def parse_payload(col: Column) -> Column:
-    """Parse ``NAME NUMBER CREATOR`` into a struct; ``accepted`` is false unless there are exactly three
-    white-space separated fields and the middle one is a 32-bit integer."""
-    parts = split_ws_fields(col)
-    number = int32_or_null(F.try_element_at(parts, F.lit(2)))
-    ok = F.coalesce((F.size(parts) == 3) & number.isNotNull(), F.lit(False))
-    return F.struct(
-        F.when(ok, F.try_element_at(parts, F.lit(1))).alias("token_name"),
-        F.when(ok, number).alias("token_number"),
-        F.when(ok, F.try_element_at(parts, F.lit(3))).alias("creator_did"),
-        ok.alias("accepted"),
-    )
+def parse_payload_columns(df: DataFrame, column: str, prefix: str = "") -> DataFrame:
+    """Add ``token_name``, ``token_number``, ``creator_did`` and ``accepted`` parsed from ``NAME NUMBER
+    CREATOR`` in ``column``; ``accepted`` is false unless there are exactly three white-space separated
+    fields and the middle one is a 32-bit integer.
+
+    The split fields and the number are computed once, as their own columns, so the final projection stays
+    small enough for whole-stage code generation.
+    """
+    parts, number = f"{prefix}__parts", f"{prefix}__number"
+    staged = df.withColumn(parts, split_ws_fields(F.col(column)))
+    staged = staged.withColumn(number, int32_or_null(F.try_element_at(F.col(parts), F.lit(2))))
+    ok = F.coalesce((F.size(parts) == 3) & F.col(number).isNotNull(), F.lit(False))
+    staged = staged.withColumn(f"{prefix}accepted", ok)
+    accepted = F.col(f"{prefix}accepted")
+    return staged.withColumns({
+        f"{prefix}token_name": F.when(accepted, F.try_element_at(F.col(parts), F.lit(1))),
+        f"{prefix}token_number": F.when(accepted, F.col(number)),
+        f"{prefix}creator_did": F.when(accepted, F.try_element_at(F.col(parts), F.lit(3))),
+    }).drop(parts, number)
 
 
 def contains_any(col: Column, phrases) -> Column:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import parse_payload
+from ..functions.text import parse_payload_columns
 from .enrich import STORE_KEY, final_attempts
 
 
@@ -51,10 +51,10 @@ def refetch_backlog(records: DataFrame, objects: DataFrame) -> DataFrame:
 
 def info_drift(info: DataFrame, records: DataFrame) -> DataFrame:
     """Token info rows that disagree with a parsed payload fetched into the records table."""
-    payloads = (records.where(F.col("ipfs_fetched")).select("token_id", parse_payload(F.col("ipfs_data")).alias("p"))
-                .where(F.col("p.accepted"))
-                .select("token_id", F.col("p.token_name").alias("name"), F.col("p.token_number").alias("number"),
-                        F.col("p.creator_did").alias("creator"))
+    fetched = records.where(F.col("ipfs_fetched")).select("token_id", "ipfs_data")
+    payloads = (parse_payload_columns(fetched, "ipfs_data", prefix="p_").where(F.col("p_accepted"))
+                .select("token_id", F.col("p_token_name").alias("name"), F.col("p_token_number").alias("number"),
+                        F.col("p_creator_did").alias("creator"))
                 .distinct())
     joined = info.select("token_id", "token_name", "token_number", "creator_did").join(payloads, "token_id", "inner")
     differs = ~(F.col("name").eqNullSafe(F.col("token_name")) & F.col("number").eqNullSafe(F.col("token_number"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.paths import last_segment, node_name
-from ..functions.text import blank_to_null, contains_any, int32_or_null, parse_payload, strip_ws
+from ..functions.text import blank_to_null, contains_any, parse_payload_columns, strip_ws
 from ..functions.time import MICROS_PER_SECOND, from_epoch_micros
 from ..schemas import (KNOWN_STATUS_WORDS, MISSING_COLUMN, RECORD_LIMITS, SYNCED_STATUS_CODES, TOKEN_COLUMNS)
 
@@ -151,7 +151,7 @@ def validate_records(records: DataFrame, sources: DataFrame) -> DataFrame:
 
 def parse_payloads(df: DataFrame, column: str = "data") -> DataFrame:
     """Add ``token_name``, ``token_number``, ``creator_did`` and ``accepted`` parsed from a payload column."""
-    return df.withColumn("__p", parse_payload(F.col(column))).select("*", "__p.*").drop("__p")
+    return parse_payload_columns(df, column)
 
 
 def classify_retryable(errors: DataFrame, column: str = "message", phrases=RETRYABLE_PHRASES) -> DataFrame:

@@ -65,7 +65,32 @@ class SyncResult:
     session: DataFrame
 
 
-def plan_incremental(store: TableStore, fleet: Fleet, now=DEFAULT_NOW, full: bool = False,
+def _session_row(session_id: str, now, files: DataFrame, changed: DataFrame, tagged: DataFrame) -> DataFrame:
+    stats = tagged.agg(
+        F.count(F.lit(1)).alias("total_records_processed"),
+        F.count_if(F.col("ipfs_fetched")).alias("total_ipfs_success"),
+        F.count_if(~F.col("ipfs_fetched")).alias("total_ipfs_failures"),
+        F.count_if(~F.col("quarantined")).alias("total_sql_inserts"),
+        F.count_if(F.col("quarantined")).alias("total_sql_errors"),
+        F.count_if(F.col("validation_errors").isNotNull()).alias("total_validation_errors"))
+    counts = files.agg(F.count(F.lit(1)).alias("total_databases_found"),
+                       F.array_join(F.array_sort(F.collect_set("source_ip")), ",").alias("source_ip")).crossJoin(
+        changed.agg(F.count(F.lit(1)).alias("total_databases_processed")))
+    return (counts.crossJoin(stats)
+            .select(F.lit(session_id).alias("session_id"), ts_literal(now).alias("start_time"),
+                    ts_literal(now).alias("end_time"), "source_ip", "total_databases_found",
+                    "total_databases_processed", "total_records_processed", "total_ipfs_success",
+                    "total_ipfs_failures", "total_sql_inserts", "total_sql_errors", "total_validation_errors",
+                    F.lit("COMPLETED").alias("status"), F.lit("[]").alias("error_summary")))
+
+
+def _built(fleet: Fleet, files: DataFrame, checkpoints: DataFrame, now):
+    changed = enrich.changed_sources(files, checkpoints).select("db_path")
+    todo = enrich.resolve_stores(files.join(changed, "db_path", "inner"), fleet.store_dirs)
+    return changed, todo, clean.quarantine_split(build_records(source_rows(fleet, todo), fleet, now))
+
+
+def plan_incremental(store, fleet: Fleet, now=DEFAULT_NOW, full: bool = False,
                      session_id: str | None = None) -> SyncResult:
     """Plan one incremental sync against the store's current tables (nothing is written)."""
     session_id = session_id or str(uuid.uuid4())
@@ -75,62 +100,49 @@ def plan_incremental(store: TableStore, fleet: Fleet, now=DEFAULT_NOW, full: boo
     if full:
         checkpoints = checkpoints.limit(0)
         records = records.limit(0)
-    changed = enrich.changed_sources(files, checkpoints).select("db_path")
-    todo = enrich.resolve_stores(files.join(changed, "db_path", "inner"), fleet.store_dirs)
-    built = build_records(source_rows(fleet, todo), fleet, now)
-    tagged = clean.quarantine_split(built)
+    changed, todo, tagged = _built(fleet, files, checkpoints, now)
     good = assign_ids(tagged.where(~F.col("quarantined")), records)
     merged = merge.merge_newer(records, to_records(good), null_is_oldest=True)
     loaded = merged.join(changed, "db_path", "left_semi")
     new_checkpoints = merge.upsert_checkpoints(checkpoints, todo, loaded, now)
-    stats = tagged.agg(
-        F.count(F.lit(1)).alias("total_records_processed"),
-        F.count_if(F.col("ipfs_fetched")).alias("total_ipfs_success"),
-        F.count_if(~F.col("ipfs_fetched")).alias("total_ipfs_failures"),
-        F.count_if(~F.col("quarantined")).alias("total_sql_inserts"),
-        F.count_if(F.col("quarantined")).alias("total_sql_errors"),
-        F.count_if(F.col("validation_errors").isNotNull()).alias("total_validation_errors"))
-    counts = files.agg(F.count(F.lit(1)).alias("total_databases_found")).crossJoin(
-        changed.agg(F.count(F.lit(1)).alias("total_databases_processed")))
-    machines = files.agg(F.array_join(F.array_sort(F.collect_set("source_ip")), ",").alias("source_ip"))
-    session = (counts.crossJoin(stats).crossJoin(machines)
-               .select(F.lit(session_id).alias("session_id"), ts_literal(now).alias("start_time"),
-                       ts_literal(now).alias("end_time"), "source_ip", "total_databases_found",
-                       "total_databases_processed", "total_records_processed", "total_ipfs_success",
-                       "total_ipfs_failures", "total_sql_inserts", "total_sql_errors", "total_validation_errors",
-                       F.lit("COMPLETED").alias("status"), F.lit("[]").alias("error_summary")))
     quarantined = tagged.where(F.col("quarantined")).select(*RECORD_COLUMNS[1:], "violations")
-    return SyncResult(session_id, merged, quarantined, new_checkpoints, session)
+    return SyncResult(session_id, merged, quarantined, new_checkpoints,
+                      _session_row(session_id, now, files, changed, tagged))
 
 
 def run_incremental(store: TableStore, fleet: Fleet, now=DEFAULT_NOW, full: bool = False) -> DataFrame:
     """Sync changed node files into the store and return the run's session row.
 
-    Commit order is records, then checkpoints, then the session.  The records commit is tagged with the
-    checkpoint version it was planned from; when a run stopped after committing records but before the
-    checkpoints, the rerun finds the tag, skips the merge and only writes the checkpoints.
+    The built rows (cleaned, enriched, validated) are first written as a staging table, which cuts their
+    lineage: the merge, the quarantine and the session counters all read the staged rows instead of fetching
+    and joining again, and a lost executor costs a re-read rather than a recomputation.  Commit order is
+    records, then checkpoints, then the session.  The records commit is tagged with the checkpoint version it
+    was planned from; when a run stopped after committing records but before the checkpoints, the rerun finds
+    the tag, skips the merge and only writes the checkpoints.
     """
     store.ensure()
     if full:
         reset_tables(store, "records")
-    base = store.version("processed_sources")
-    tag = f"after-checkpoints-v{base}"
-    result = plan_incremental(store, fleet, now)
+    session_id = str(uuid.uuid4())
+    tag = f"after-checkpoints-v{store.version('processed_sources')}"
+    files = enrich.database_files(fleet.sources)
+    checkpoints = store.read("processed_sources")
+    changed, todo, tagged = _built(fleet, files, checkpoints, now)
+    store.commit("sync_staging", tagged, tag=session_id)
+    staged = store.read("sync_staging")
     if not store.has_tag("token_records", tag):
-        store.commit("token_records", result.records, tag=tag)
-        store.commit("quarantine", result.quarantined, tag=tag)
-    # Plan the checkpoints again on the committed records so they count what was actually stored.
+        records = store.read("token_records")
+        good = assign_ids(staged.where(~F.col("quarantined")), records)
+        store.commit("token_records", merge.merge_newer(records, to_records(good), null_is_oldest=True), tag=tag)
+        store.commit("quarantine", staged.where(F.col("quarantined")).select(*RECORD_COLUMNS[1:], "violations"), tag=tag)
     committed = store.read("token_records")
-    files = enrich.database_files(fleet.sources)
-    changed = enrich.changed_sources(files, store.read("processed_sources")).select("db_path")
-    todo = files.join(changed, "db_path", "inner")
     store.commit("processed_sources",
-                 merge.upsert_checkpoints(store.read("processed_sources"), todo,
-                                          committed.join(changed, "db_path", "left_semi"), now))
+                 merge.upsert_checkpoints(checkpoints, todo, committed.join(changed, "db_path", "left_semi"), now))
+    session = _session_row(session_id, now, files, changed, staged)
     sessions = store.read("sync_sessions")
-    store.commit("sync_sessions", sessions.join(result.session.select("session_id"), "session_id", "left_anti")
-                 .unionByName(result.session))
-    return store.read("sync_sessions").where(F.col("session_id") == result.session_id)
+    store.commit("sync_sessions", sessions.join(session.select("session_id"), "session_id", "left_anti")
+                 .unionByName(session))
+    return store.read("sync_sessions").where(F.col("session_id") == session_id)
 
 
 def reset_tables(store: TableStore, which: str = "records") -> DataFrame:
