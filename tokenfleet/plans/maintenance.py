@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators import merge, reports
+from ..operators import clean, merge, reports
 from ..sources.store import TableStore
 from .sync import reset_tables
 
@@ -69,3 +69,44 @@ def reset_report(tables: dict, which: str = "records") -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def run_dedup(store: TableStore) -> int:
+    """Keep the latest row of each record key; returns the number of rows removed."""
+    records = store.read("token_records")
+    before = records.count()
+    store.commit("token_records", merge.dedup_latest(records))
+    return before - store.read("token_records").count()
+
+
+def run_purge_sessions(store: TableStore) -> int:
+    """Drop interrupted and failed sessions, all columns kept; returns the rows removed."""
+    sessions = store.read("sync_sessions")
+    before = sessions.count()
+    store.commit("sync_sessions", merge.purge_sessions(sessions))
+    return before - store.read("sync_sessions").count()
+
+
+def append_with_quarantine(store: TableStore, batch: DataFrame, target: str = "token_records",
+                           quarantine: str = "quarantine") -> int:
+    """Append rows that meet the target's limits to ``target`` and the others, with their violations, to
+    ``quarantine``; returns the quarantined count.  A bad row never costs the rest of its batch."""
+    tagged = clean.quarantine_split(batch)
+    good = tagged.where(~F.col("quarantined")).drop("violations", "quarantined")
+    bad = tagged.where(F.col("quarantined")).drop("quarantined")
+    store.commit(target, store.read(target).unionByName(good.select(*store.read(target).columns)))
+    store.commit(quarantine, bad)
+    return store.read(quarantine).count()
+
+
+def record_sessions(store: TableStore, events: DataFrame) -> DataFrame:
+    """Upsert one session row per run built from its events into ``sync_sessions``."""
+    built = merge.sessions_from_events(events)
+    rows = built.select(
+        "session_id", "start_time", "end_time", F.col("machine").alias("source_ip"), "total_databases_found",
+        "total_databases_processed", "total_records_processed", "total_ipfs_success",
+        F.lit(None).cast("bigint").alias("total_ipfs_failures"), F.lit(None).cast("bigint").alias("total_sql_inserts"),
+        "total_sql_errors", F.lit(None).cast("bigint").alias("total_validation_errors"), "status",
+        F.to_json("last_errors").alias("error_summary"))
+    store.commit("sync_sessions", merge.upsert_by_key(store.read("sync_sessions"), rows, ["session_id"]))
+    return store.read("sync_sessions")
