@@ -84,6 +84,9 @@ PAIRS = {
     "recent_activity": logs.RECENT_ACTIVITY_SQL,
     "stream_hourly_rates": rates.STREAM_HOURLY_RATES_SQL,
     "run_alerts": alerts.RUN_ALERTS_SQL,
+    "fetch_attempt_profile": audit.FETCH_ATTEMPT_PROFILE_SQL,
+    "owner_concentration": reports.OWNER_CONCENTRATION_SQL,
+    "stale_checkpoints": audit.STALE_CHECKPOINTS_SQL,
 }
 
 FOLDERS = ["sf0.01", "odd"]

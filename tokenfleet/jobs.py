@@ -14,6 +14,7 @@ from .plans import maintenance, sync
 from .sources.store import FolderTables, TableStore, store_from_tables
 from .streaming import alerts, rates, sync_stream, throttle
 from .streaming.common import read_stream, run_available
+from .functions.time import DEFAULT_NOW
 from .schemas import TOKEN_COLUMNS
 from .tables import read_table, work_dir
 
@@ -485,3 +486,21 @@ def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     store = store_from_tables(spark, f"{base}/store", data_dir)
     stream = read_stream(spark, data_dir, fleet.tokens.schema, "node_tokens.parquet")
     return sync_stream.start(stream, store, fleet, f"{base}/checkpoint")
+
+
+# --- added audits ----------------------------------------------------------------------------------------
+
+def fetch_attempt_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per content store, first-try, recovered and failing keys and mean attempts."""
+    return audit.fetch_attempt_profile(read_table(spark, data_dir, "store_objects"))
+
+
+def owner_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owners with the most record rows and their share of the table."""
+    return reports.owner_concentration(_records(spark, data_dir))
+
+
+def stale_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkpoints older than a week whose file changed since."""
+    return audit.stale_checkpoints(read_table(spark, data_dir, "processed_sources"), _files(spark, data_dir),
+                                   DEFAULT_NOW)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import parse_payload_columns
+from ..functions.time import minus_hours, seconds_between, ts_literal
 from .enrich import STORE_KEY, final_attempts
 
 
@@ -106,3 +107,44 @@ WHERE NOT (r.name IS NOT DISTINCT FROM i.token_name AND r.number IS NOT DISTINCT
            AND r.creator IS NOT DISTINCT FROM i.creator_did)
 GROUP BY ALL
 """
+
+
+def fetch_attempt_profile(objects: DataFrame) -> DataFrame:
+    """Per content store: keys fetched at the first try, recovered after retries and still failing, and the
+    mean number of attempts per key, to size the fetch retry policy."""
+    finals = final_attempts(objects)
+    return (finals.groupBy("source_ip", "ipfs_path")
+            .agg(F.count(F.lit(1)).alias("keys"),
+                 F.count_if(F.col("ok") & (F.col("attempt") == 1)).alias("first_try"),
+                 F.count_if(F.col("ok") & (F.col("attempt") > 1)).alias("recovered"),
+                 F.count_if(~F.col("ok")).alias("failing"),
+                 F.avg("attempt").alias("mean_attempts")))
+
+
+def stale_checkpoints(checkpoints: DataFrame, files: DataFrame, now, days: float = 7) -> DataFrame:
+    """Checkpoints processed more than ``days`` before ``now`` whose file has changed since: the files a
+    scheduled sync keeps missing."""
+
+    joined = checkpoints.join(files.select("db_path", F.col("db_last_modified").alias("modification_time")), "db_path")
+    return (joined.where((F.col("last_processed") < minus_hours(now, days * 24))
+                         & (F.col("modification_time") > F.col("last_modified")))
+            .select("db_path", "last_modified", "modification_time", "last_processed",
+                    (seconds_between(F.col("last_processed"), ts_literal(now)) / F.lit(86400.0)).alias("age_days")))
+
+
+FETCH_ATTEMPT_PROFILE_SQL = """
+WITH f AS (SELECT source_ip, ipfs_path, token_id, max(attempt) AS attempt, arg_max(ok, attempt) AS ok
+           FROM store_objects GROUP BY ALL)
+SELECT source_ip, ipfs_path, count(*) AS keys, count(*) FILTER (WHERE ok AND attempt = 1) AS first_try,
+       count(*) FILTER (WHERE ok AND attempt > 1) AS recovered, count(*) FILTER (WHERE NOT ok) AS failing,
+       avg(attempt) AS mean_attempts
+FROM f GROUP BY ALL
+"""
+
+STALE_CHECKPOINTS_SQL = """
+SELECT p.db_path, p.last_modified, s.modification_time, p.last_processed,
+       (epoch_us(TIMESTAMP '2024-06-01 00:00:00') - epoch_us(p.last_processed)) / 1e6 / 86400.0 AS age_days
+FROM processed_sources p JOIN node_sources s ON s.path = p.db_path
+WHERE regexp_extract(s.path, '([^/]*)$', 1) = 'tokens.db'
+  AND p.last_processed < TIMESTAMP '2024-06-01 00:00:00' - INTERVAL 7 DAY AND s.modification_time > p.last_modified
+"""

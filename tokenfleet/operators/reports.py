@@ -473,3 +473,19 @@ def validation_failure_sample(records: DataFrame, n: int = 10) -> DataFrame:
 VALIDATION_FAILURE_SAMPLE_SQL = """
 SELECT * FROM token_records WHERE len(validation_errors) > 0 ORDER BY synced_at DESC NULLS LAST, id DESC LIMIT 10
 """
+
+
+def owner_concentration(records: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` owners (did, NULL as a group) with the most record rows and their share of all rows in
+    percent: the hot keys that skew per-owner work."""
+    total = records.agg(F.count(F.lit(1)).alias("__total"))
+    top = (records.groupBy("did").agg(F.count(F.lit(1)).alias("records"))
+           .orderBy(F.col("records").desc(), F.col("did").asc_nulls_last()).limit(n))
+    return (top.crossJoin(F.broadcast(total))
+            .select("did", "records", F.round(F.lit(100.0) * F.col("records") / F.col("__total"), 2).alias("share")))
+
+
+OWNER_CONCENTRATION_SQL = """
+SELECT did, count(*) AS records, round(100.0 * count(*) / (SELECT count(*) FROM token_records), 2) AS share
+FROM token_records GROUP BY did ORDER BY records DESC, did ASC NULLS LAST LIMIT 20
+"""
