@@ -38,7 +38,13 @@ def merge_newer(target: DataFrame, source: DataFrame, key=RECORD_KEY, order: str
         F.max_by(F.when(dated, F.struct(*updates)), F.when(dated, F.struct(F.col("updated_at"), -F.col(order))))
         .alias("__win"))
 
-    tgt = target.where(F.col(k0).isNotNull()).select(*cols, F.lit(True).alias("__t"))
+    # Rows of nodes the source does not touch cannot match any of its keys: they bypass the join, so each
+    # sync shuffles only the touched nodes' rows.  The touched set has one row per node.
+    scope = [c for c in ("source_ip", "node_name") if c in key]
+    touched = keyed.select(*scope).distinct()
+    in_scope = target.where(F.col(k0).isNotNull()).join(touched, scope, "left_semi")
+    bypass = target.where(F.col(k0).isNotNull()).join(touched, scope, "left_anti")
+    tgt = in_scope.select(*cols, F.lit(True).alias("__t"))
     joined = tgt.join(per_key, list(key), "full")
     # Base row: the target row, or the key's first source row when the key is new.
     base = {c: F.when(F.col("__t"), F.col(c)).otherwise(F.col(f"__first.{c}")) for c in cols if c not in key}
@@ -51,7 +57,7 @@ def merge_newer(target: DataFrame, source: DataFrame, key=RECORD_KEY, order: str
                              for c in cols])
     untouched = target.where(F.col(k0).isNull())
     inserted_null = source.where(F.col(k0).isNull()).select(*cols)
-    return merged.unionByName(untouched).unionByName(inserted_null)
+    return merged.unionByName(bypass).unionByName(untouched).unionByName(inserted_null)
 
 
 def merge_essential(target: DataFrame, source: DataFrame, now=DEFAULT_NOW, new_ids: DataFrame | None = None,

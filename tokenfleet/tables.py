@@ -14,5 +14,9 @@ def work_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names in ``spark.checkpoint.dir``, or None when it is unset."""
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
+        try:
+            value = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            # Sessions without a local SparkContext (Spark Connect) only expose the configuration.
+            value = None
     return value or None
