@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 # Unicode white space, plus the ASCII file, group, record and unit separators that Python's str.strip removes too.
 _WS = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
-_EDGE_WS = rf"^{_WS}+|{_WS}+$"
 _WS_RUN = rf"{_WS}+"
+# The same set as plain characters, derived from Python's rule for white space, for btrim.
+WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space of any kind; NULL stays NULL."""
-    return F.regexp_replace(col, _EDGE_WS, "")
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def blank_to_null(col: Column) -> Column:

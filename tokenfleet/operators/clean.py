@@ -75,16 +75,27 @@ _TEXT_TS = (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ T]([0-9]{1,2}):([0-9]{1,2})
             r"(\.([0-9]{1,6}))?$")
 
 
+def _cleaned_text(text: Column) -> Column:
+    """Text with every ``Z`` and ``+00:00`` deleted."""
+    return F.regexp_replace(F.regexp_replace(text, r"\+00:00", ""), "Z", "")
+
+
+def _timestamp_from_clean(cleaned: Column, parts: Column) -> Column:
+    """A timestamp from cleaned text that wholly matches ``date[ T]time[.fraction]``, given its fields split
+    on the separators; an impossible date or time gives NULL."""
+    field = lambda i: F.try_element_at(parts, F.lit(i))
+    fraction = F.rpad(F.coalesce(field(7), F.lit("")), 6, "0")
+    seconds = F.concat_ws(".", field(6), fraction).cast("decimal(8,6)")
+    return F.when(cleaned.rlike(_TEXT_TS),
+                  F.try_make_timestamp_ntz(field(1).cast("int"), field(2).cast("int"), field(3).cast("int"),
+                                           field(4).cast("int"), field(5).cast("int"), seconds))
+
+
 def parse_text_timestamp(text: Column) -> Column:
     """Accept ``date[ T]time[.1-6 digits]`` after deleting every ``Z`` and ``+00:00``; other offsets, bare
     dates, 7+ fraction digits, digits-only or empty text give NULL."""
-    cleaned = F.regexp_replace(F.regexp_replace(text, r"\+00:00", ""), "Z", "")
-    part = [F.regexp_extract(cleaned, _TEXT_TS, i) for i in range(1, 9)]
-    fraction = F.rpad(part[7], 6, "0")
-    seconds = F.concat_ws(".", part[5], fraction).cast("decimal(8,6)")
-    return F.when(cleaned.rlike(_TEXT_TS),
-                  F.try_make_timestamp_ntz(part[0].cast("int"), part[1].cast("int"), part[2].cast("int"),
-                                           part[3].cast("int"), part[4].cast("int"), seconds))
+    cleaned = _cleaned_text(text)
+    return _timestamp_from_clean(cleaned, F.split(cleaned, "[-: T.]"))
 
 
 def epoch_seconds_to_ts(value: Column) -> Column:
@@ -103,8 +114,21 @@ def normalize_timestamp(value: Column, storage_class: Column) -> Column:
 
 
 def normalize_timestamps(tokens: DataFrame, columns=("created_at", "updated_at")) -> DataFrame:
-    """Replace each raw timestamp column with its UTC ``timestamp_ntz`` using ``<column>_type``."""
-    return tokens.withColumns({c: normalize_timestamp(F.col(c), F.col(f"{c}_type")) for c in columns})
+    """Replace each raw timestamp column with its UTC ``timestamp_ntz`` using ``<column>_type``.
+
+    The cleaned text and its split fields are staged as their own columns, so each is computed once per
+    row and the final projection stays small enough for whole-stage code generation.
+    """
+    out = tokens
+    for c in columns:
+        kind = F.col(f"{c}_type")
+        out = out.withColumn(f"__{c}_clean", F.when(kind == "text", _cleaned_text(F.col(c))))
+        out = out.withColumn(f"__{c}_parts", F.split(F.col(f"__{c}_clean"), "[-: T.]"))
+        out = out.withColumn(c, F.when(kind.isin("integer", "real"), epoch_seconds_to_ts(F.col(c)))
+                             .when(kind == "text", _timestamp_from_clean(F.col(f"__{c}_clean"), F.col(f"__{c}_parts")))
+                             .otherwise(F.lit(None).cast("timestamp_ntz")))
+        out = out.drop(f"__{c}_clean", f"__{c}_parts")
+    return out
 
 
 # --- validation ------------------------------------------------------------------------------------------
