@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what DuckDB returns for that SQL over the same tables."""
+"""Every job with expected-result SQL returns exactly what DuckDB returns for that SQL over the same tables."""
 
 import os
 
@@ -101,7 +101,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_expected_sql(spark, folder, name):
     path, con = folder
     df = getattr(jobs, name)(spark, path)
     cols, expected = sql_rows(con, PAIRS[name])

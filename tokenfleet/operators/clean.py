@@ -214,9 +214,9 @@ def is_database_file(path: Column, file_name: str = "tokens.db") -> Column:
     return last_segment(path) == F.lit(file_name)
 
 
-# --- reference SQL ---------------------------------------------------------------------------------------
+# --- expected-result SQL -----------------------------------------------------------------------------
 
-# White space as Python's str.strip sees it, for the reference SQL.
+# White space as Python's str.strip sees it, for the expected-result SQL.
 _SQL_WS = r"[\pZ\t\n\x0b\x0c\r\x1c-\x1f\x85]"
 _SQL_STRIP = "regexp_replace({c}, '^" + _SQL_WS + "+|" + _SQL_WS + "+$', '', 'g')"
 

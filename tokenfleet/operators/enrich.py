@@ -133,7 +133,7 @@ def conflicting_payloads(rows: DataFrame) -> DataFrame:
 
 
 
-# --- reference SQL ---------------------------------------------------------------------------------------
+# --- expected-result SQL -----------------------------------------------------------------------------
 
 def store_mapping_sql(file_filter: str) -> str:
     """SQL common table expressions ``files`` and ``mapping`` (file -> nearest valid store) for the listed

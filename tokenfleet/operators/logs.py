@@ -231,7 +231,7 @@ def search_logs(lines: DataFrame, term: str) -> DataFrame:
     return lines.where(F.col("line").contains(F.lit(term))).select("file_path", "line_no", "line")
 
 
-# --- reference SQL ---------------------------------------------------------------------------------------
+# --- expected-result SQL -----------------------------------------------------------------------------
 
 _WS = r"[\pZ\t\n\x0b\x0c\r\x1c-\x1f\x85]"
 SQL_TS = ("try_strptime(regexp_extract(line, '([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})', 1), "

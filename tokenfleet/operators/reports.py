@@ -2,7 +2,7 @@
 
 Every report is an exact aggregate expressed with DataFrame operations, so Catalyst prunes the scan to the
 columns used and aggregates partially before the shuffle.  Reports that rank rows keep a limit only where
-the ranking is the report (top-k).  Reference SQL for each report sits beside it and is used by the tests.
+the ranking is the report (top-k).  SQL stating each report's expected result sits beside it and is used by the tests.
 """
 
 from __future__ import annotations
