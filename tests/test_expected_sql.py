@@ -7,7 +7,8 @@ import pytest
 from tokenfleet import jobs
 from tokenfleet.operators import audit, clean, enrich, logs, merge, reports, windows
 from tokenfleet.plans import audit as audit_plan
-from tokenfleet.streaming import alerts, rates
+from tokenfleet.plans import maintenance, sync
+from tokenfleet.streaming import alerts, rates, throttle
 
 from .conftest import duck, rows_of, sql_rows
 
@@ -87,6 +88,11 @@ PAIRS = {
     "fetch_attempt_profile": audit.FETCH_ATTEMPT_PROFILE_SQL,
     "owner_concentration": reports.OWNER_CONCENTRATION_SQL,
     "stale_checkpoints": audit.STALE_CHECKPOINTS_SQL,
+    "progress_throttle": throttle.PROGRESS_THROTTLE_SQL,
+    "token_info_sync": sync.TOKEN_INFO_SYNC_SQL,
+    "essential_sync": sync.ESSENTIAL_SYNC_SQL,
+    "repair_store": maintenance.REPAIR_STORE_SQL,
+    "store_reset": maintenance.STORE_RESET_SQL,
 }
 
 FOLDERS = ["sf0.01", "odd"]

@@ -110,3 +110,17 @@ def record_sessions(store: TableStore, events: DataFrame) -> DataFrame:
         F.to_json("last_errors").alias("error_summary"))
     store.commit("sync_sessions", merge.upsert_by_key(store.read("sync_sessions"), rows, ["session_id"]))
     return store.read("sync_sessions")
+
+
+REPAIR_STORE_SQL = """
+SELECT 'token_records' AS table_name, (SELECT count(*) FROM token_records) AS rows_before,
+       (SELECT count(*) FROM (SELECT DISTINCT token_id, source_ip, node_name FROM token_records)) AS rows_after
+UNION ALL SELECT 'processed_sources', (SELECT count(*) FROM processed_sources), 0
+UNION ALL SELECT 'sync_sessions', (SELECT count(*) FROM sync_sessions),
+       (SELECT count(*) FROM sync_sessions WHERE status IS NULL OR status NOT IN ('INTERRUPTED', 'FAILED'))
+"""
+
+STORE_RESET_SQL = """
+SELECT 'token_records' AS table_name, count(*) AS rows_removed FROM token_records
+UNION ALL SELECT 'processed_sources', count(*) FROM processed_sources
+"""

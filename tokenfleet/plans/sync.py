@@ -221,3 +221,68 @@ def run_info(store: TableStore, ft_ids: DataFrame, objects: DataFrame, now=DEFAU
     store.commit("token_info", merge.upsert_info(store.read("token_info"), parsed.where(F.col("accepted")), now))
     return parsed.agg(F.count_if(F.col("accepted")).alias("parsed"), F.count_if(~F.col("accepted")).alias("rejected"))
 
+
+
+# --- expected-result SQL -----------------------------------------------------------------------------
+
+_WS = r"[\pZ\t\n\x0b\x0c\r\x1c-\x1f\x85]"
+_STRIP = "regexp_replace({c}, '^" + _WS + "+|" + _WS + "+$', '', 'g')"
+_NOW = "TIMESTAMP '2024-06-01 00:00:00'"
+
+TOKEN_INFO_SYNC_SQL = f"""
+WITH ids AS (SELECT DISTINCT {_STRIP.format(c="token_id")} AS token_id FROM node_ft_ids
+             WHERE token_id IS NOT NULL AND {_STRIP.format(c="token_id")} <> ''),
+fin AS (SELECT source_ip, ipfs_path, token_id, arg_max(ok, attempt) AS ok, arg_max(data, attempt) AS data,
+               arg_max(fetched_at, attempt) AS fetched_at FROM (SELECT DISTINCT * FROM store_objects) GROUP BY ALL),
+sp AS (SELECT *, CASE WHEN {_STRIP.format(c="data")} = '' THEN []
+                      ELSE regexp_split_to_array({_STRIP.format(c="data")}, '{_WS}+') END AS f FROM fin WHERE ok),
+ok AS (SELECT * FROM sp WHERE len(f) = 3 AND regexp_full_match(f[2], '[+-]?[0-9]+')
+         AND TRY_CAST(f[2] AS DECIMAL(38,0)) BETWEEN -2147483648 AND 2147483647),
+best AS (SELECT token_id, arg_min(f, (-epoch_us(fetched_at), source_ip, ipfs_path)) AS f FROM ok GROUP BY token_id),
+p AS (SELECT ids.token_id, best.f FROM ids JOIN best USING (token_id))
+SELECT coalesce(i.token_id, p.token_id) AS token_id,
+       CASE WHEN p.token_id IS NOT NULL THEN p.f[1] ELSE i.token_name END AS token_name,
+       CASE WHEN p.token_id IS NOT NULL THEN CAST(p.f[2] AS INTEGER) ELSE i.token_number END AS token_number,
+       CASE WHEN p.token_id IS NOT NULL THEN p.f[3] ELSE i.creator_did END AS creator_did,
+       CASE WHEN i.token_id IS NULL THEN {_NOW} ELSE i.created_at END AS created_at,
+       CASE WHEN p.token_id IS NOT NULL THEN {_NOW} ELSE i.last_updated END AS last_updated
+FROM token_info i FULL OUTER JOIN p ON p.token_id = i.token_id
+"""
+
+ESSENTIAL_SYNC_SQL = f"""
+WITH src AS (
+  SELECT t.db_path, t.src_seq, s.source_ip, s.modification_time,
+         coalesce(nullif({_STRIP.format(c="t.did")}, ''), 'c not found') AS did,
+         coalesce(nullif({_STRIP.format(c="t.token_id")}, ''), 'c not found') AS token_id,
+         string_split(t.db_path, '/')[-3] AS node_name
+  FROM node_tokens t JOIN node_sources s ON s.path = t.db_path
+  WHERE len(s.table_columns) > 0 AND (NOT list_contains(s.table_columns, 'token_status') OR (
+        regexp_full_match({_STRIP.format(c="t.token_status")}, '[+-]?[0-9]+')
+        AND TRY_CAST({_STRIP.format(c="t.token_status")} AS DECIMAL(38,0)) IN (0, 1, 2, 3, 5, 9, 12, 13, 14, 15, 16, 17)))),
+lastrow AS (SELECT * FROM src QUALIFY row_number() OVER (PARTITION BY token_id, source_ip, node_name
+                                                           ORDER BY db_path DESC, src_seq DESC) = 1),
+spans AS (SELECT db_path, max(src_seq) + 1 AS span FROM lastrow GROUP BY db_path),
+offs AS (SELECT db_path, coalesce(sum(span) OVER (ORDER BY db_path ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off
+         FROM spans),
+base AS (SELECT coalesce(max(id), 0) AS b FROM token_records),
+matched AS (SELECT r.id, r.source_ip, r.node_name, coalesce(l.did, r.did) AS did, r.token_id, r.created_at, r.updated_at,
+                   CASE WHEN l.token_id IS NOT NULL AND NOT coalesce(r.ipfs_fetched, false) THEN 'essential_only'
+                        ELSE r.token_status END AS token_status,
+                   r.parent_token_id, r.token_value, r.ipfs_data, r.ipfs_fetched,
+                   CASE WHEN l.token_id IS NOT NULL AND NOT coalesce(r.ipfs_fetched, false)
+                        THEN coalesce(r.ipfs_error, 'essential_capture_only') ELSE r.ipfs_error END AS ipfs_error,
+                   CASE WHEN l.token_id IS NOT NULL THEN l.db_path ELSE r.db_path END AS db_path, r.ipfs_path,
+                   CASE WHEN l.token_id IS NOT NULL THEN l.modification_time ELSE r.db_last_modified END AS db_last_modified,
+                   CASE WHEN l.token_id IS NOT NULL THEN {_NOW} ELSE r.synced_at END AS synced_at, r.validation_errors
+            FROM token_records r LEFT JOIN lastrow l
+              ON l.token_id = r.token_id AND l.source_ip = r.source_ip AND l.node_name = r.node_name),
+added AS (SELECT CAST(base.b + 1 + o.off + l.src_seq AS BIGINT) AS id, l.source_ip, l.node_name, l.did, l.token_id,
+                 CAST(NULL AS TIMESTAMP) AS created_at, CAST(NULL AS TIMESTAMP) AS updated_at, 'essential_only' AS token_status,
+                 CAST(NULL AS VARCHAR) AS parent_token_id, CAST(NULL AS VARCHAR) AS token_value, CAST(NULL AS VARCHAR) AS ipfs_data,
+                 false AS ipfs_fetched, 'essential_capture_only' AS ipfs_error, l.db_path, CAST(NULL AS VARCHAR) AS ipfs_path,
+                 l.modification_time AS db_last_modified, {_NOW} AS synced_at, CAST(NULL AS VARCHAR[]) AS validation_errors
+          FROM lastrow l JOIN offs o USING (db_path), base
+          WHERE NOT EXISTS (SELECT 1 FROM token_records r WHERE r.token_id = l.token_id AND r.source_ip = l.source_ip
+                                                            AND r.node_name = l.node_name))
+SELECT * FROM matched UNION ALL SELECT * FROM added
+"""
