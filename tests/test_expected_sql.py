@@ -89,6 +89,7 @@ PAIRS = {
     "owner_concentration": reports.OWNER_CONCENTRATION_SQL,
     "stale_checkpoints": audit.STALE_CHECKPOINTS_SQL,
     "progress_throttle": throttle.PROGRESS_THROTTLE_SQL,
+    "node_divergence": reports.NODE_DIVERGENCE_SQL,
     "token_info_sync": sync.TOKEN_INFO_SYNC_SQL,
     "essential_sync": sync.ESSENTIAL_SYNC_SQL,
     "repair_store": maintenance.REPAIR_STORE_SQL,

@@ -504,3 +504,8 @@ def stale_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checkpoints older than a week whose file changed since."""
     return audit.stale_checkpoints(read_table(spark, data_dir, "processed_sources"), _files(spark, data_dir),
                                    DEFAULT_NOW)
+
+
+def node_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node, conflicted tokens it holds and those where it disagrees with the majority payload."""
+    return reports.node_divergence(_records(spark, data_dir))

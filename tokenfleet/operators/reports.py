@@ -489,3 +489,36 @@ OWNER_CONCENTRATION_SQL = """
 SELECT did, count(*) AS records, round(100.0 * count(*) / (SELECT count(*) FROM token_records), 2) AS share
 FROM token_records GROUP BY did ORDER BY records DESC, did ASC NULLS LAST LIMIT 20
 """
+
+
+def node_divergence(records: DataFrame) -> DataFrame:
+    """Per node: among tokens whose fetched payload differs between nodes, how many the node holds and how
+    many it holds with a payload other than the token's majority payload (the one most nodes returned, ties
+    to the smallest payload).  Finds a node whose store drifts from the rest without pairing nodes up."""
+    fetched = (records.where(F.col("token_id").isNotNull() & F.col("ipfs_fetched") & F.col("ipfs_data").isNotNull())
+               .select("token_id", "node_name", "ipfs_data").distinct())
+    votes = fetched.groupBy("token_id", "ipfs_data").agg(F.count(F.lit(1)).alias("nodes"))
+    majority = (votes.groupBy("token_id")
+                .agg(F.count(F.lit(1)).alias("payloads"),
+                     F.min_by("ipfs_data", F.struct(-F.col("nodes"), F.col("ipfs_data"))).alias("majority"))
+                .where(F.col("payloads") > 1))
+    held = fetched.join(majority, "token_id", "inner")
+    return (held.groupBy("node_name")
+            .agg(F.count_distinct("token_id").alias("conflicted_tokens"),
+                 F.count_distinct(F.when(F.col("ipfs_data") != F.col("majority"), F.col("token_id")))
+                 .alias("diverging_tokens"))
+            .withColumn("divergence_rate", _rate(F.col("diverging_tokens"), F.col("conflicted_tokens"))))
+
+
+NODE_DIVERGENCE_SQL = """
+WITH f AS (SELECT DISTINCT token_id, node_name, ipfs_data FROM token_records
+           WHERE token_id IS NOT NULL AND ipfs_fetched AND ipfs_data IS NOT NULL),
+v AS (SELECT token_id, ipfs_data, count(*) AS nodes FROM f GROUP BY ALL),
+m AS (SELECT token_id, count(*) AS payloads, arg_min(ipfs_data, (-nodes, ipfs_data)) AS majority FROM v GROUP BY token_id
+      HAVING count(*) > 1)
+SELECT node_name, count(DISTINCT token_id) AS conflicted_tokens,
+       count(DISTINCT CASE WHEN ipfs_data <> majority THEN token_id END) AS diverging_tokens,
+       round(100.0 * count(DISTINCT CASE WHEN ipfs_data <> majority THEN token_id END) / count(DISTINCT token_id), 2)
+           AS divergence_rate
+FROM f JOIN m USING (token_id) GROUP BY node_name
+"""
