@@ -44,23 +44,29 @@ def merge_newer(target: DataFrame, source: DataFrame, key=RECORD_KEY, order: str
     touched = keyed.select(*scope).distinct()
     in_scope = target.where(F.col(k0).isNotNull()).join(touched, scope, "left_semi")
     bypass = target.where(F.col(k0).isNotNull()).join(touched, scope, "left_anti")
-    tgt = in_scope.select(*cols, F.lit(True).alias("__t"))
-    joined = tgt.join(per_key, list(key), "full")
-    # Base row: the target row, or the key's first source row when the key is new.
-    base = {c: F.when(F.col("__t"), F.col(c)).otherwise(F.col(f"__first.{c}")) for c in cols if c not in key}
-    newer = F.col("__win.updated_at") > base["updated_at"]
-    if null_is_oldest:
-        newer = newer | (base["updated_at"].isNull() & F.col("__win.updated_at").isNotNull())
-    newer = F.coalesce(newer, F.lit(False))
-    merged = joined.select(*[F.col(c) if c in key else
-                             (F.when(newer, F.col(f"__win.{c}")).otherwise(base[c]) if c in updates else base[c]).alias(c)
-                             for c in cols])
+    # Existing rows take the winner through a left join, which AQE can split when one key has many target
+    # rows; new keys come from an anti join against the target's distinct keys.  No full outer join, whose
+    # skewed partitions AQE cannot split.
+    def apply(frame, base):
+        newer = F.col("__win.updated_at") > base["updated_at"]
+        if null_is_oldest:
+            newer = newer | (base["updated_at"].isNull() & F.col("__win.updated_at").isNotNull())
+        newer = F.coalesce(newer, F.lit(False))
+        return frame.select(*[F.col(c) if c in key else
+                              (F.when(newer, F.col(f"__win.{c}")).otherwise(base[c]) if c in updates else base[c]).alias(c)
+                              for c in cols])
+
+    existing = in_scope.join(per_key.select(*key, "__win"), list(key), "left")
+    updated = apply(existing, {c: F.col(c) for c in cols})
+    new_keys = per_key.join(in_scope.select(*key).distinct(), list(key), "left_anti")
+    inserted = apply(new_keys, {c: F.col(f"__first.{c}") for c in cols})
+    merged = updated.unionByName(inserted)
     untouched = target.where(F.col(k0).isNull())
     inserted_null = source.where(F.col(k0).isNull()).select(*cols)
     return merged.unionByName(bypass).unionByName(untouched).unionByName(inserted_null)
 
 
-def merge_essential(target: DataFrame, source: DataFrame, now=DEFAULT_NOW, new_ids: DataFrame | None = None,
+def merge_essential(target: DataFrame, source: DataFrame, now=DEFAULT_NOW,
                     key=RECORD_KEY) -> DataFrame:
     """Merge metadata-only source rows without losing fetched content.
 
@@ -72,32 +78,34 @@ def merge_essential(target: DataFrame, source: DataFrame, now=DEFAULT_NOW, new_i
     now_col = ts_literal(now)
     cols = target.columns
     src = source.select(*key, *[F.col(c).alias(f"__s_{c}") for c in ("did", "db_path", "db_last_modified", "id")])
-    tgt = target.where(F.col(key[0]).isNotNull()).withColumn("__t", F.lit(True))
-    joined = tgt.join(src, list(key), "full")
-    matched_src = F.col("__s_id").isNotNull() | F.col("__s_db_path").isNotNull()
+    keyed = target.where(F.col(key[0]).isNotNull())
     fetched = F.coalesce(F.col("ipfs_fetched"), F.lit(False))
-    is_new = F.col("__t").isNull()
+    # Existing rows: a left join that AQE can split for a key with many rows.
+    existing = keyed.join(src, list(key), "left")
+    matched = F.col("__s_db_path").isNotNull()
 
-    def pick(c):
-        if c in key:
-            return F.col(c)
-        if c == "id":
-            return F.when(is_new, F.col("__s_id")).otherwise(F.col("id"))
+    def existing_col(c):
         if c in ("did", "db_path", "db_last_modified"):
-            return F.when(matched_src, F.col(f"__s_{c}")).otherwise(F.col(c))
+            return F.when(matched, F.col(f"__s_{c}")).otherwise(F.col(c))
         if c == "synced_at":
-            return F.when(matched_src, now_col).otherwise(F.col(c))
+            return F.when(matched, now_col).otherwise(F.col(c))
         if c == "token_status":
-            return F.when(is_new | (matched_src & ~fetched), F.lit(ESSENTIAL_STATUS)).otherwise(F.col(c))
+            return F.when(matched & ~fetched, F.lit(ESSENTIAL_STATUS)).otherwise(F.col(c))
         if c == "ipfs_error":
-            return F.when(is_new, F.lit(ESSENTIAL_ERROR)).when(matched_src & ~fetched,
-                                                              F.coalesce(F.col(c), F.lit(ESSENTIAL_ERROR))).otherwise(F.col(c))
-        if c == "ipfs_fetched":
-            return F.when(is_new, F.lit(False)).otherwise(F.col(c))
-        return F.when(is_new, F.lit(None)).otherwise(F.col(c))
-
-    merged = joined.select(*[pick(c).cast(target.schema[c].dataType).alias(c) for c in cols])
-    return merged.unionByName(target.where(F.col(key[0]).isNull()))
+            return F.when(matched & ~fetched, F.coalesce(F.col(c), F.lit(ESSENTIAL_ERROR))).otherwise(F.col(c))
+        return F.col(c)
+
+    def new_col(c):
+        values = {"id": F.col("__s_id"), "did": F.col("__s_did"), "db_path": F.col("__s_db_path"),
+                  "db_last_modified": F.col("__s_db_last_modified"), "synced_at": now_col,
+                  "token_status": F.lit(ESSENTIAL_STATUS), "ipfs_error": F.lit(ESSENTIAL_ERROR),
+                  "ipfs_fetched": F.lit(False)}
+        return F.col(c) if c in key else values.get(c, F.lit(None))
+
+    updated = existing.select(*[existing_col(c).cast(target.schema[c].dataType).alias(c) for c in cols])
+    new_keys = src.join(keyed.select(*key).distinct(), list(key), "left_anti")
+    inserted = new_keys.select(*[new_col(c).cast(target.schema[c].dataType).alias(c) for c in cols])
+    return updated.unionByName(inserted).unionByName(target.where(F.col(key[0]).isNull()))
 
 
 def upsert_info(info: DataFrame, parsed: DataFrame, now=DEFAULT_NOW) -> DataFrame:
