@@ -89,3 +89,24 @@ def test_essential_and_info_runs_commit(spark, data_root, scratch):
     counts = sync.run_info(store, read_table(spark, data, "node_ft_ids"), read_table(spark, data, "store_objects"))
     row = counts.collect()[0]
     assert row.parsed > 0 and row.rejected >= 0
+
+
+def test_older_table_gets_new_columns(spark, scratch):
+    old = spark.createDataFrame([("Qa", "TRI", 7, "did:a", None)],
+                                "token_id string, token_name string, token_number int, creator_did string, "
+                                "created_at timestamp_ntz")
+    old.write.parquet(f"{scratch}/old_info")
+    store = TableStore(spark, f"{scratch}/store")
+    store.adopt("token_info", f"{scratch}/old_info")
+    info = store.read("token_info")
+    assert info.columns == store.schemas["token_info"].fieldNames()
+    assert info.first().last_updated is None
+
+
+def test_approximate_inventory_within_five_percent(spark, data_root):
+    from tokenfleet import jobs
+    exact = {r.node_name: r.unique_tokens for r in jobs.node_inventory(spark, f"{data_root}/sf0.1").collect()}
+    approx = {r.node_name: r.approx_unique_tokens for r in jobs.approx_node_inventory(spark, f"{data_root}/sf0.1").collect()}
+    assert set(exact) == set(approx)
+    for node, n in exact.items():
+        assert abs(approx[node] - n) <= 0.05 * n

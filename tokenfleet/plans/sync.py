@@ -134,7 +134,9 @@ def run_incremental(store: TableStore, fleet: Fleet, now=DEFAULT_NOW, full: bool
         records = store.read("token_records")
         good = assign_ids(staged.where(~F.col("quarantined")), records)
         store.commit("token_records", merge.merge_newer(records, to_records(good), null_is_oldest=True), tag=tag)
-        store.commit("quarantine", staged.where(F.col("quarantined")).select(*RECORD_COLUMNS[1:], "violations"), tag=tag)
+        bad = staged.where(F.col("quarantined"))
+        if not bad.isEmpty():
+            store.commit("quarantine", bad.select(*RECORD_COLUMNS[1:], "violations"), tag=tag)
     committed = store.read("token_records")
     store.commit("processed_sources",
                  merge.upsert_checkpoints(checkpoints, todo, committed.join(changed, "db_path", "left_semi"), now))
