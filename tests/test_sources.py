@@ -69,3 +69,28 @@ def test_log_files_read_back_in_line_order(spark, data_root, scratch):
     back = listing.read_log_files(spark, f"{scratch}/logs").withColumn(
         "file_path", F.regexp_replace("file_path", f"^{scratch}/logs", ""))
     assert rows_of(back) == rows_of(lines)
+
+
+def test_sync_from_node_files(spark, scratch):
+    from tokenfleet.plans import sync
+    from tokenfleet.sources.store import TableStore
+    full = ["did", "token_id", "created_at", "updated_at", "token_status", "parent_token_id", "token_value"]
+    _make_db(f"{scratch}/fleet/n1/db/tokens.db", full,
+             [(1, ["did:aaaaaaaaaa", "Qa", "2024-01-01 00:00:00", "2024-01-02 00:00:00", "1", None, "v"]),
+              (2, ["did:aaaaaaaaaa", "Qb", 1700000000, None, "4", None, "v"])])
+    _make_db(f"{scratch}/fleet/n2/db/tokens.db", ["did", "token_id"], [(5, ["did:bbbbbbbbbb", "Qa"])])
+    os.makedirs(f"{scratch}/fleet/n1/.ipfs")
+    dirs = spark.createDataFrame([("10.0.0.9", f"{scratch}/fleet/n1/.ipfs", ["config"])],
+                                 "source_ip string, dir_path string, entries array<string>")
+    objects = spark.createDataFrame([("10.0.0.9", f"{scratch}/fleet/n1/.ipfs", "Qa", 1, True, "TRI 7 did:x", None)],
+                                    "source_ip string, ipfs_path string, token_id string, attempt int, ok boolean, "
+                                    "data string, error string").withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
+    fleet, report = sync.scan_fleet(spark, f"{scratch}/fleet", "10.0.0.9", dirs, objects)
+    assert report.count() == 0
+    store = TableStore(spark, f"{scratch}/store")
+    session = sync.run_incremental(store, fleet).first()
+    assert session.total_databases_processed == 2
+    records = {(r.node_name, r.token_id): r for r in store.read("token_records").collect()}
+    assert set(records) == {("n1", "Qa"), ("n2", "Qa")}
+    assert records[("n1", "Qa")].ipfs_data == "TRI 7 did:x" and records[("n1", "Qa")].ipfs_fetched
+    assert records[("n2", "Qa")].ipfs_error == "No IPFS path found"

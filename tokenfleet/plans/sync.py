@@ -7,6 +7,7 @@ the same files on the next run and the newer-wins merge leaves the records as th
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -18,9 +19,12 @@ from ..functions.text import blank_to_null
 from ..functions.time import DEFAULT_NOW, epoch_micros, ts_literal
 from ..operators import clean, enrich, merge
 from ..schemas import MISSING_COLUMN, RECORD_COLUMNS, TOKEN_RECORDS
+from ..sources import listing, sqlite_scan
 from ..sources.store import TableStore
 from .ids import assign_ids
 
+log = logging.getLogger("tokenfleet.sync")
+
 
 @dataclass
 class Fleet:
@@ -31,6 +35,30 @@ class Fleet:
     objects: DataFrame
 
 
+def scan_fleet(spark, root: str, source_ip: str, store_dirs: DataFrame, objects: DataFrame,
+               file_name: str = "tokens.db") -> tuple[Fleet, DataFrame]:
+    """Build a sync's inputs from node database files under ``root`` on one machine.
+
+    The listing's ``table_columns`` comes from probing each file (empty for a file without a token table,
+    NULL for an unreadable one), and the token rows from the SQLite reader.  Returns the fleet and the scan
+    report of files that yielded no rows; each of those is logged.
+    """
+    files = listing.list_files(spark, root, file_name, source_ip)
+    probed = sqlite_scan.probe_files(files.select(F.col("path").alias("db_path")))
+    sources = files.join(probed.select(F.col("db_path").alias("path"), "table_columns"), "path", "left")
+    manifest = files.select(F.col("path").alias("db_path"), "source_ip",
+                            F.col("modification_time").alias("db_last_modified"),
+                            node_name(F.col("path")).alias("node_name"))
+    rows, report = sqlite_scan.scan_sources(manifest)
+    tokens = rows.select("db_path", "src_seq", "did", "token_id", "created_at", "created_at_type", "updated_at",
+                         "updated_at_type", "token_status", "parent_token_id", "token_value")
+    tokens = tokens.withColumns({f"{c}_type": F.coalesce(F.col(f"{c}_type"), F.lit("null"))
+                                 for c in ("created_at", "updated_at")})
+    for bad in report.collect():
+        log.warning("node file %s yielded no rows: %s %s", bad.db_path, bad.status, bad.error or "")
+    return Fleet(sources, tokens, store_dirs, objects), report
+
+
 def source_rows(fleet: Fleet, files: DataFrame) -> DataFrame:
     """Token rows of the given files, conformed, status-filtered, cleaned and tagged with their source."""
     listing = (clean.readable_sources(fleet.sources).select(F.col("path").alias("db_path"), "table_columns")
@@ -130,6 +158,9 @@ def run_incremental(store: TableStore, fleet: Fleet, now=DEFAULT_NOW, full: bool
     changed, todo, tagged = _built(fleet, files, checkpoints, now)
     store.commit("sync_staging", tagged, tag=session_id)
     staged = store.read("sync_staging")
+    missing_store = enrich.sources_without_store(todo).count()
+    if missing_store:
+        log.warning("%d changed node files have no content store; their rows are synced unfetched", missing_store)
     if not store.has_tag("token_records", tag):
         records = store.read("token_records")
         good = assign_ids(staged.where(~F.col("quarantined")), records)
@@ -137,6 +168,7 @@ def run_incremental(store: TableStore, fleet: Fleet, now=DEFAULT_NOW, full: bool
         bad = staged.where(F.col("quarantined"))
         if not bad.isEmpty():
             store.commit("quarantine", bad.select(*RECORD_COLUMNS[1:], "violations"), tag=tag)
+            log.warning("%d rows broke the records table's limits and were quarantined", store.read("quarantine").count())
     committed = store.read("token_records")
     store.commit("processed_sources",
                  merge.upsert_checkpoints(checkpoints, todo, committed.join(changed, "db_path", "left_semi"), now))
