@@ -31,112 +31,139 @@ def content_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total record rows, distinct token ids and the surplus: the first check before a cleanup."""
     return reports.duplicate_summary(_records(spark, data_dir))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record keys held by more than one row, with their copy counts."""
     return reports.duplicate_keys(_records(spark, data_dir))
 
 
 def node_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node name: rows, distinct tokens and first and last sync time."""
     return reports.node_inventory(_records(spark, data_dir))
 
 
 def approx_node_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node inventory with a sketch-based distinct-token count, cheap at fleet scale."""
     return reports.approx_node_inventory(_records(spark, data_dir))
 
 
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per machine and file, per machine, and overall."""
     return reports.record_counts(_records(spark, data_dir))
 
 
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload fetch successes, failures and success rate per node."""
     return reports.fetch_health(_records(spark, data_dir))
 
 
 def replicated_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens held on more than one node, with the nodes and the payloads they returned."""
     return reports.replicated_tokens(_records(spark, data_dir))
 
 
 def payload_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched payloads counted by name, number and creator."""
     return reports.payload_breakdown(_records(spark, data_dir))
 
 
 def error_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most common fetch errors among records whose payload was not fetched."""
     return reports.error_frequencies(_records(spark, data_dir))
 
 
 def recent_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most common fetch errors among records synced in the last 24 hours."""
     return reports.recent_error_counts(_records(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total rows and NULL count for every column of the records table."""
     return reports.null_profile(_records(spark, data_dir))
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last 24 hours per node: records, fetch successes and failures, rows with validation errors."""
     return reports.quality_summary(_records(spark, data_dir))
 
 
 def machine_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last 24 hours per machine: records, fetch successes, rows with validation errors."""
     return reports.machine_quality_summary(_records(spark, data_dir))
 
 
 def hourly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records synced in the last day by hour of day, with the per-minute average."""
     return reports.hourly_throughput(_records(spark, data_dir))
 
 
 def node_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One health line per machine and node: volume, tokens, fetch success, duplicates, invalid rows, freshness."""
     return reports.node_scorecard(_records(spark, data_dir))
 
 
 def latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most recently synced records with a fetched payload."""
     return reports.latest_records(_records(spark, data_dir))
 
 
 def recent_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records with a fetched payload synced in the last hour."""
     return reports.recent_records(_records(spark, data_dir))
 
 
 def failure_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 most recent records whose fetch failed, for triage."""
     return reports.failure_sample(_records(spark, data_dir))
 
 
 def validation_failure_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most recent records carrying validation errors."""
     return reports.validation_failure_sample(_records(spark, data_dir))
 
 
 # --- token info, checkpoints and sessions ----------------------------------------------------------------
 
 def recent_info_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token info rows updated in the last hour, and per minute."""
     return reports.recent_info_rate(read_table(spark, data_dir, "token_info"))
 
 
 def name_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fungible tokens per token name."""
     return reports.name_distribution(read_table(spark, data_dir, "token_info"))
 
 
 def top_creators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten creators holding the most fungible tokens."""
     return reports.top_creators(read_table(spark, data_dir, "token_info"))
 
 
 def latest_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most recently updated token info rows."""
     return reports.latest_info(read_table(spark, data_dir, "token_info"))
 
 
 def source_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-file processing history from checkpoints, with the fetch success rate."""
     return reports.source_history(read_table(spark, data_dir, "processed_sources"))
 
 
 def session_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duration, records per second and fetch success of every sync session."""
     return reports.session_performance(read_table(spark, data_dir, "sync_sessions"))
 
 
 def active_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions still running, with their processing rate so far."""
     return reports.active_sessions(read_table(spark, data_dir, "sync_sessions"))
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-of-run report of finished sessions: counters, records per second and success rates."""
     return reports.run_summary(read_table(spark, data_dir, "sync_sessions"))
 
 
@@ -349,58 +376,72 @@ def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def progress_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent, records and rate of every progress line of the main logs."""
     return logs.progress_samples(_lines(spark, data_dir))
 
 
 def operation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success and failure counts and rates of fetch, SQL and validation lines."""
     return logs.operation_outcomes(_lines(spark, data_dir))
 
 
 def bulk_insert_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time and row count of every completed bulk insert."""
     return logs.bulk_insert_events(_lines(spark, data_dir))
 
 
 def error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error and critical lines of the main logs by the first keyword in the line."""
     return logs.error_patterns(_lines(spark, data_dir))
 
 
 def error_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error events of the last 24 hours with the stack-trace lines that follow them."""
     return logs.error_timeline(_lines(spark, data_dir))
 
 
 def errors_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent error events counted by type, from keywords in the message."""
     return logs.errors_by_type(logs.error_events(_lines(spark, data_dir)))
 
 
 def errors_by_component(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five components with the most recent error events."""
     return logs.errors_by_component(logs.error_events(_lines(spark, data_dir)))
 
 
 def top_error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent error events counted by the first 100 characters of their message."""
     return logs.top_error_messages(logs.error_events(_lines(spark, data_dir)))
 
 
 def correlation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent error events grouped by correlation id, in log order."""
     return logs.correlation_chains(logs.error_events(_lines(spark, data_dir)))
 
 
 def hourly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, minimum and maximum processing rate per clock hour of the main logs."""
     return logs.hourly_rates(logs.progress_samples(_lines(spark, data_dir)))
 
 
 def log_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log summary: totals, success rates, error rate and four warning flags."""
     return logs.health_report(_lines(spark, data_dir))
 
 
 def latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per machine and day: last progress line, last session start, completed sources and latest rate."""
     return logs.latest_status(_lines(spark, data_dir))
 
 
 def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per error log: line count, last five lines and the three most frequent error signatures."""
     return logs.error_signatures(_lines(spark, data_dir))
 
 
 def recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of each main log's last 50 lines, the last ten that match the activity pattern."""
     return logs.recent_activity(_lines(spark, data_dir))
 
 
