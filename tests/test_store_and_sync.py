@@ -1,6 +1,8 @@
 """The versioned store and the end-to-end sync runs."""
 
+import contextlib
 import datetime as dt
+import io
 
 from pyspark.sql import functions as F
 
@@ -110,3 +112,38 @@ def test_approximate_inventory_within_five_percent(spark, data_root):
     assert set(exact) == set(approx)
     for node, n in exact.items():
         assert abs(approx[node] - n) <= 0.05 * n
+
+
+def test_partition_commits_replace_only_their_scope(spark, scratch):
+    schema = "source_ip string, node_name string, token_id string, v int"
+    store = TableStore(spark, f"{scratch}/layers", {"t": spark.createDataFrame([], schema).schema})
+    base = spark.createDataFrame([("m1", n, f"Q{i}", 0) for n in ("n1", "n2", "n3") for i in range(3)], schema)
+    store.commit("t", base, partition_by=["source_ip", "node_name"])
+    scope = spark.createDataFrame([("m1", "n2")], "source_ip string, node_name string")
+    store.commit_partitions("t", spark.createDataFrame([("m1", "n2", "Q9", 1)], schema), scope, ["source_ip", "node_name"])
+    got = sorted((r.node_name, r.token_id, r.v) for r in store.read("t").collect())
+    assert got == sorted([("n1", f"Q{i}", 0) for i in range(3)] + [("n3", f"Q{i}", 0) for i in range(3)] + [("n2", "Q9", 1)])
+    empty_scope = spark.createDataFrame([], "source_ip string, node_name string")
+    v = store.commit_partitions("t", spark.createDataFrame([], schema), empty_scope, ["source_ip", "node_name"], tag="x")
+    assert store.has_tag("t", "x") and store.version("t") == v and store.read("t").count() == 7
+    # A node replaced by nothing disappears; later layers win over earlier ones.
+    gone = spark.createDataFrame([("m1", "n3")], "source_ip string, node_name string")
+    store.commit_partitions("t", spark.createDataFrame([], schema), gone, ["source_ip", "node_name"])
+    assert sorted({r.node_name for r in store.read("t").collect()}) == ["n1", "n2"]
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        store.read("t").explain("formatted")
+    assert "PartitionFilters: [NOT" in buf.getvalue()
+
+
+def test_partition_commits_compact_after_many_layers(spark, scratch, monkeypatch):
+    from tokenfleet.sources import store as store_mod
+    monkeypatch.setattr(store_mod, "MAX_LAYERS", 3)
+    schema = "source_ip string, node_name string, v int"
+    store = TableStore(spark, f"{scratch}/compact", {"t": spark.createDataFrame([], schema).schema})
+    store.commit("t", spark.createDataFrame([("m1", "n1", 0), ("m1", "n2", 0)], schema), partition_by=["source_ip", "node_name"])
+    for i in range(1, 5):
+        scope = spark.createDataFrame([("m1", "n2")], "source_ip string, node_name string")
+        store.commit_partitions("t", spark.createDataFrame([("m1", "n2", i)], schema), scope, ["source_ip", "node_name"])
+    assert len(store._layers(store._head("t"))) <= 3
+    assert sorted((r.node_name, r.v) for r in store.read("t").collect()) == [("n1", 0), ("n2", 4)]

@@ -19,6 +19,9 @@ NEWER_UPDATES = ("did", "updated_at", "token_status", "parent_token_id", "token_
                  "ipfs_error", "db_last_modified", "validation_errors")
 
 
+SCOPE = ("source_ip", "node_name")
+
+
 def merge_newer(target: DataFrame, source: DataFrame, key=RECORD_KEY, order: str = "id",
                 updates=NEWER_UPDATES, null_is_oldest: bool = False) -> DataFrame:
     """Upsert ``source`` into ``target`` by ``key``, applying source rows in ``order``.
@@ -29,8 +32,23 @@ def merge_newer(target: DataFrame, source: DataFrame, key=RECORD_KEY, order: str
     ``null_is_oldest`` lets a dated winner replace an undated row.  A NULL ``token_id`` never matches, so
     such source rows are always inserted.
     """
+    scoped, scope = merge_newer_in_scope(target, source, key, order, updates, null_is_oldest)
+    # Rows of nodes the source does not touch cannot match any of its keys and pass through unchanged.
+    return scoped.unionByName(target.join(scope, list(SCOPE), "left_anti"))
+
+
+def merge_newer_in_scope(target: DataFrame, source: DataFrame, key=RECORD_KEY, order: str = "id",
+                         updates=NEWER_UPDATES, null_is_oldest: bool = False):
+    """:func:`merge_newer` restricted to the nodes the source touches.
+
+    Returns ``(rows, scope)``: the complete new content of every (machine, node) in ``scope``, the distinct
+    nodes of ``source`` (one row per node).  Only those nodes' target rows are shuffled; a store can commit
+    ``rows`` as a replacement of just those partitions.
+    """
     cols = target.columns
     k0 = key[0]
+    scope = source.select(*SCOPE).distinct()
+    in_scope = target.join(scope, list(SCOPE), "left_semi")
     keyed = source.where(F.col(k0).isNotNull())
     dated = F.col("updated_at").isNotNull()
     per_key = keyed.groupBy(*key).agg(
@@ -38,15 +56,6 @@ def merge_newer(target: DataFrame, source: DataFrame, key=RECORD_KEY, order: str
         F.max_by(F.when(dated, F.struct(*updates)), F.when(dated, F.struct(F.col("updated_at"), -F.col(order))))
         .alias("__win"))
 
-    # Rows of nodes the source does not touch cannot match any of its keys: they bypass the join, so each
-    # sync shuffles only the touched nodes' rows.  The touched set has one row per node.
-    scope = [c for c in ("source_ip", "node_name") if c in key]
-    touched = keyed.select(*scope).distinct()
-    in_scope = target.where(F.col(k0).isNotNull()).join(touched, scope, "left_semi")
-    bypass = target.where(F.col(k0).isNotNull()).join(touched, scope, "left_anti")
-    # Existing rows take the winner through a left join, which AQE can split when one key has many target
-    # rows; new keys come from an anti join against the target's distinct keys.  No full outer join, whose
-    # skewed partitions AQE cannot split.
     def apply(frame, base):
         newer = F.col("__win.updated_at") > base["updated_at"]
         if null_is_oldest:
@@ -56,14 +65,18 @@ def merge_newer(target: DataFrame, source: DataFrame, key=RECORD_KEY, order: str
                               (F.when(newer, F.col(f"__win.{c}")).otherwise(base[c]) if c in updates else base[c]).alias(c)
                               for c in cols])
 
-    existing = in_scope.join(per_key.select(*key, "__win"), list(key), "left")
+    # Existing rows take the winner through a left join, which AQE can split when one key has many target
+    # rows; new keys come from an anti join against the target's distinct keys.  No full outer join, whose
+    # skewed partitions AQE cannot split.
+    in_scope_keyed = in_scope.where(F.col(k0).isNotNull())
+    existing = in_scope_keyed.join(per_key.select(*key, "__win"), list(key), "left")
     updated = apply(existing, {c: F.col(c) for c in cols})
-    new_keys = per_key.join(in_scope.select(*key).distinct(), list(key), "left_anti")
+    new_keys = per_key.join(in_scope_keyed.select(*key).distinct(), list(key), "left_anti")
     inserted = apply(new_keys, {c: F.col(f"__first.{c}") for c in cols})
-    merged = updated.unionByName(inserted)
-    untouched = target.where(F.col(k0).isNull())
-    inserted_null = source.where(F.col(k0).isNull()).select(*cols)
-    return merged.unionByName(bypass).unionByName(untouched).unionByName(inserted_null)
+    rows = (updated.unionByName(inserted)
+            .unionByName(in_scope.where(F.col(k0).isNull()))
+            .unionByName(source.where(F.col(k0).isNull()).select(*cols)))
+    return rows, scope
 
 
 def merge_essential(target: DataFrame, source: DataFrame, now=DEFAULT_NOW,

@@ -164,7 +164,9 @@ def run_incremental(store: TableStore, fleet: Fleet, now=DEFAULT_NOW, full: bool
     if not store.has_tag("token_records", tag):
         records = store.read("token_records")
         good = assign_ids(staged.where(~F.col("quarantined")), records)
-        store.commit("token_records", merge.merge_newer(records, to_records(good), null_is_oldest=True), tag=tag)
+        rows, scope = merge.merge_newer_in_scope(records, to_records(good), null_is_oldest=True)
+        # Only the touched nodes' partitions are written; the rest of the table is reused as it is.
+        store.commit_partitions("token_records", rows, scope, merge.SCOPE, tag=tag)
         bad = staged.where(F.col("quarantined"))
         if not bad.isEmpty():
             store.commit("quarantine", bad.select(*RECORD_COLUMNS[1:], "violations"), tag=tag)

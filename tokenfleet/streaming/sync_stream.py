@@ -18,12 +18,20 @@ from ..sources.store import TableStore
 from .common import run_available
 
 
-def merged_records(records: DataFrame, fleet: sync.Fleet, now=DEFAULT_NOW) -> DataFrame:
-    """Records after merging the token rows in ``fleet.tokens`` (one micro-batch, or a whole table)."""
+def _good_rows(records: DataFrame, fleet: sync.Fleet, now) -> DataFrame:
     files = enrich.resolve_stores(enrich.database_files(fleet.sources), fleet.store_dirs)
     built = clean.quarantine_split(sync.build_records(sync.source_rows(fleet, files), fleet, now))
-    good = assign_ids(built.where(~F.col("quarantined")), records)
-    return merge.merge_newer(records, sync.to_records(good), null_is_oldest=True)
+    return sync.to_records(assign_ids(built.where(~F.col("quarantined")), records))
+
+
+def merged_records(records: DataFrame, fleet: sync.Fleet, now=DEFAULT_NOW) -> DataFrame:
+    """Records after merging the token rows in ``fleet.tokens`` (one micro-batch, or a whole table)."""
+    return merge.merge_newer(records, _good_rows(records, fleet, now), null_is_oldest=True)
+
+
+def merged_in_scope(records: DataFrame, fleet: sync.Fleet, now=DEFAULT_NOW):
+    """The new content of the nodes the rows touch, and those nodes (see ``merge_newer_in_scope``)."""
+    return merge.merge_newer_in_scope(records, _good_rows(records, fleet, now), null_is_oldest=True)
 
 
 def apply_batch(store: TableStore, static: sync.Fleet, rows: DataFrame, batch_id: int, now=DEFAULT_NOW) -> None:
@@ -31,7 +39,9 @@ def apply_batch(store: TableStore, static: sync.Fleet, rows: DataFrame, batch_id
     if store.has_tag("token_records", tag):
         return
     fleet = sync.Fleet(static.sources, rows, static.store_dirs, static.objects)
-    store.commit("token_records", merged_records(store.read("token_records"), fleet, now), tag=tag)
+    records = store.read("token_records")
+    scoped, scope = merged_in_scope(records, fleet, now)
+    store.commit_partitions("token_records", scoped, scope, merge.SCOPE, tag=tag)
 
 
 def start(token_stream: DataFrame, store: TableStore, static: sync.Fleet, checkpoint: str, now=DEFAULT_NOW):
