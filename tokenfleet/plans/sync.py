@@ -156,6 +156,8 @@ def run_incremental(store: TableStore, fleet: Fleet, now=DEFAULT_NOW, full: bool
     files = enrich.database_files(fleet.sources)
     checkpoints = store.read("processed_sources")
     changed, todo, tagged = _built(fleet, files, checkpoints, now)
+    # One row per changed file: cached, as the staging, the checkpoints and the warnings all use them.
+    changed, todo = changed.cache(), todo.cache()
     store.commit("sync_staging", tagged, tag=session_id)
     staged = store.read("sync_staging")
     missing_store = enrich.sources_without_store(todo).count()
@@ -168,9 +170,10 @@ def run_incremental(store: TableStore, fleet: Fleet, now=DEFAULT_NOW, full: bool
         # Only the touched nodes' partitions are written; the rest of the table is reused as it is.
         store.commit_partitions("token_records", rows, scope, merge.SCOPE, tag=tag)
         bad = staged.where(F.col("quarantined"))
-        if not bad.isEmpty():
+        quarantined = bad.count()
+        if quarantined:
             store.commit("quarantine", bad.select(*RECORD_COLUMNS[1:], "violations"), tag=tag)
-            log.warning("%d rows broke the records table's limits and were quarantined", store.read("quarantine").count())
+            log.warning("%d rows broke the records table's limits and were quarantined", quarantined)
     committed = store.read("token_records")
     store.commit("processed_sources",
                  merge.upsert_checkpoints(checkpoints, todo, committed.join(changed, "db_path", "left_semi"), now))
@@ -178,6 +181,8 @@ def run_incremental(store: TableStore, fleet: Fleet, now=DEFAULT_NOW, full: bool
     sessions = store.read("sync_sessions")
     store.commit("sync_sessions", sessions.join(session.select("session_id"), "session_id", "left_anti")
                  .unionByName(session))
+    changed.unpersist()
+    todo.unpersist()
     return store.read("sync_sessions").where(F.col("session_id") == session_id)
 
 
