@@ -67,3 +67,12 @@ def test_dedup_and_purge_runs_report_removed_rows(spark, data_root, scratch):
     assert maintenance.run_dedup(store) == records.count() - merge.dedup_latest(records).count()
     sessions = read_table(spark, data, "sync_sessions")
     assert maintenance.run_purge_sessions(store) == sessions.count() - merge.purge_sessions(sessions).count()
+
+
+def test_command_line_runs_a_job_and_the_log_report(spark, data_root, scratch, capsys):
+    from tokenfleet.__main__ import main
+    main(["run", "duplicate_summary", "--tables", f"{data_root}/sf0.01", "--out", f"{scratch}/dup", "--format", "json"])
+    assert spark.read.json(f"{scratch}/dup").count() == 1
+    main(["logs", "--tables", f"{data_root}/sf0.01", "--out", f"{scratch}/logs", "--now", "2024-06-01T00:00:00"])
+    assert "total_records" in capsys.readouterr().out
+    assert os.path.isdir(f"{scratch}/logs/summary.txt")

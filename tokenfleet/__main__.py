@@ -4,6 +4,8 @@
     python -m tokenfleet run content_conflicts --tables /data/fleet --out /data/reports/conflicts --format parquet
     python -m tokenfleet sync --tables /data/fleet --store /data/store [--full]
     python -m tokenfleet repair --store /data/store
+    python -m tokenfleet logs --tables /data/fleet --out /data/reports/logs [--hours 24]
+    python -m tokenfleet info --tables /data/fleet --store /data/store
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import json
 from pyspark.sql import SparkSession
 
 from . import jobs
-from .plans import maintenance, sync
+from .plans import log_report, maintenance, sync
 from .sources.store import TableStore, store_from_tables
 from .tables import read_table
 
@@ -27,6 +29,10 @@ def _job_names():
                   and list(inspect.signature(f).parameters)[:2] == ["spark", "data_dir"])
 
 
+def _now(text):
+    return dt.datetime.fromisoformat(text) if text else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="tokenfleet")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -43,6 +49,15 @@ def main(argv=None) -> None:
     s.add_argument("--now", help="reference time of the run, ISO text in UTC; defaults to the current time")
     r = sub.add_parser("repair")
     r.add_argument("--store", required=True)
+    lg = sub.add_parser("logs")
+    lg.add_argument("--tables", required=True)
+    lg.add_argument("--out", required=True)
+    lg.add_argument("--hours", type=float, default=24)
+    lg.add_argument("--now", help="end of the error window, ISO text in UTC; defaults to the current time")
+    inf = sub.add_parser("info")
+    inf.add_argument("--tables", required=True)
+    inf.add_argument("--store", required=True)
+    inf.add_argument("--now", help="time stamped on updated rows, ISO text in UTC; defaults to the current time")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -62,8 +77,17 @@ def main(argv=None) -> None:
         store = store_from_tables(spark, args.store, args.tables)
         fleet = sync.Fleet(*[read_table(spark, args.tables, n)
                              for n in ("node_sources", "node_tokens", "store_dirs", "store_objects")])
-        now = dt.datetime.fromisoformat(args.now) if args.now else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        print(json.dumps(sync.run_incremental(store, fleet, now=now, full=args.full).first().asDict(), default=str))
+        print(json.dumps(sync.run_incremental(store, fleet, now=_now(args.now), full=args.full).first().asDict(),
+                         default=str))
+    elif args.command == "logs":
+        report = log_report.write_log_report(read_table(spark, args.tables, "log_lines"), args.out, _now(args.now),
+                                             args.hours)
+        print(json.dumps(report, default=str))
+    elif args.command == "info":
+        store = store_from_tables(spark, args.store, args.tables)
+        counts = sync.run_info(store, read_table(spark, args.tables, "node_ft_ids"),
+                               read_table(spark, args.tables, "store_objects"), _now(args.now))
+        print(json.dumps(counts.first().asDict()))
     elif args.command == "repair":
         report = maintenance.run_repair(TableStore(spark, args.store))
         print(json.dumps([r.asDict() for r in report["counts"]]))
