@@ -90,6 +90,7 @@ PAIRS = {
     "stale_checkpoints": audit.STALE_CHECKPOINTS_SQL,
     "progress_throttle": throttle.PROGRESS_THROTTLE_SQL,
     "node_divergence": reports.NODE_DIVERGENCE_SQL,
+    "fetch_latency_by_store": audit.FETCH_LATENCY_BY_STORE_SQL,
     "token_info_sync": sync.TOKEN_INFO_SYNC_SQL,
     "essential_sync": sync.ESSENTIAL_SYNC_SQL,
     "repair_store": maintenance.REPAIR_STORE_SQL,

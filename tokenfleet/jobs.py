@@ -550,3 +550,8 @@ def stale_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def node_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per node, conflicted tokens it holds and those where it disagrees with the majority payload."""
     return reports.node_divergence(_records(spark, data_dir))
+
+
+def fetch_latency_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per content store, retried keys and the time between first and final fetch attempts."""
+    return audit.fetch_latency_by_store(read_table(spark, data_dir, "store_objects"))

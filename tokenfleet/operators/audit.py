@@ -148,3 +148,25 @@ FROM processed_sources p JOIN node_sources s ON s.path = p.db_path
 WHERE regexp_extract(s.path, '([^/]*)$', 1) = 'tokens.db'
   AND p.last_processed < TIMESTAMP '2024-06-01 00:00:00' - INTERVAL 7 DAY AND s.modification_time > p.last_modified
 """
+
+
+def fetch_latency_by_store(objects: DataFrame) -> DataFrame:
+    """Per content store: keys fetched, keys that needed more than one attempt, and the mean and largest time
+    in seconds between a key's first and final attempt, to find slow or overloaded stores."""
+    per_key = (objects.groupBy("source_ip", "ipfs_path", "token_id")
+               .agg(F.min("fetched_at").alias("__first"), F.max_by("fetched_at", "attempt").alias("__final"),
+                    F.max("attempt").alias("__attempts")))
+    span = seconds_between(F.col("__first"), F.col("__final"))
+    return (per_key.groupBy("source_ip", "ipfs_path")
+            .agg(F.count(F.lit(1)).alias("keys"), F.count_if(F.col("__attempts") > 1).alias("retried_keys"),
+                 F.avg(span).alias("mean_span_seconds"), F.max(span).alias("max_span_seconds")))
+
+
+FETCH_LATENCY_BY_STORE_SQL = """
+WITH k AS (SELECT source_ip, ipfs_path, token_id, min(fetched_at) AS first_at, arg_max(fetched_at, attempt) AS final_at,
+                  max(attempt) AS attempts FROM store_objects GROUP BY ALL)
+SELECT source_ip, ipfs_path, count(*) AS keys, count(*) FILTER (WHERE attempts > 1) AS retried_keys,
+       avg((epoch_us(final_at) - epoch_us(first_at)) / 1e6) AS mean_span_seconds,
+       max((epoch_us(final_at) - epoch_us(first_at)) / 1e6) AS max_span_seconds
+FROM k GROUP BY ALL
+"""
