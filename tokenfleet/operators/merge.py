@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import DEFAULT_NOW, ts_literal
-from ..schemas import (ESSENTIAL_ERROR, ESSENTIAL_STATUS, PROCESSED_SOURCES, RECORD_COLUMNS, RECORD_KEY)
+from ..schemas import ESSENTIAL_ERROR, ESSENTIAL_STATUS, PROCESSED_SOURCES, RECORD_KEY
 
 # Columns an update by a strictly newer source row replaces; the rest of a record stays.
 NEWER_UPDATES = ("did", "updated_at", "token_status", "parent_token_id", "token_value", "ipfs_data", "ipfs_fetched",
