@@ -147,3 +147,14 @@ def test_partition_commits_compact_after_many_layers(spark, scratch, monkeypatch
         store.commit_partitions("t", spark.createDataFrame([("m1", "n2", i)], schema), scope, ["source_ip", "node_name"])
     assert len(store._layers(store._head("t"))) <= 3
     assert sorted((r.node_name, r.v) for r in store.read("t").collect()) == [("n1", 0), ("n2", 4)]
+
+
+def test_scoped_commits_equal_whole_table_results(spark, data_root, scratch):
+    data = f"{data_root}/odd"
+    records = read_table(spark, data, "token_records")
+    store = store_from_tables(spark, f"{scratch}/store", data)
+    sync.run_essential(store, _fleet(spark, data))
+    assert rows_of(store.read("token_records")) == rows_of(sync.plan_essential(records, _fleet(spark, data)))
+    store2 = store_from_tables(spark, f"{scratch}/store2", data)
+    maintenance.run_lock_cleanup(store2)
+    assert rows_of(store2.read("token_records")) == rows_of(merge.purge_for_retry(records))

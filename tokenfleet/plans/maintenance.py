@@ -50,7 +50,10 @@ def run_lock_cleanup(store: TableStore, pattern: str = "repo.lock") -> int:
     to_remove = locked.count()
     if to_remove:
         paths = locked.select("db_path").distinct()
-        store.commit("token_records", merge.purge_for_retry(records, pattern))
+        # Rewrite only the nodes that lose rows.
+        scope = locked.select(*merge.SCOPE).distinct()
+        in_scope = records.join(scope, list(merge.SCOPE), "left_semi")
+        store.commit_partitions("token_records", merge.purge_for_retry(in_scope, pattern), scope, merge.SCOPE)
         store.commit("processed_sources", merge.drop_checkpoints(store.read("processed_sources"), paths))
     return to_remove
 

@@ -224,8 +224,12 @@ def plan_essential(records: DataFrame, fleet: Fleet, now=DEFAULT_NOW) -> DataFra
 def run_essential(store: TableStore, fleet: Fleet, now=DEFAULT_NOW) -> DataFrame:
     """Metadata-only sync ignoring checkpoints; commits records and a session row, returns the records."""
     store.ensure()
-    merged = plan_essential(store.read("token_records"), fleet, now)
-    store.commit("token_records", merged)
+    records = store.read("token_records")
+    source = assign_ids(essential_source(fleet), records)
+    scope = source.select(*merge.SCOPE).distinct()
+    # Only the nodes of the scanned files can change, so only their partitions are rewritten.
+    in_scope = records.join(scope, list(merge.SCOPE), "left_semi")
+    store.commit_partitions("token_records", merge.merge_essential(in_scope, source, now), scope, merge.SCOPE)
     session = store.spark.createDataFrame(
         [(str(uuid.uuid4()), None, None, "fleet", "COMPLETED", "[]")],
         "session_id string, start_time timestamp_ntz, end_time timestamp_ntz, source_ip string, status string, "
