@@ -168,3 +168,13 @@ def test_error_types_use_message_keywords(spark):
 def test_first_timestamp_rejects_invalid(spark):
     df = spark.createDataFrame([("x 2024-02-30 10:00:00 y 2024-01-01 00:00:00",), ("none",)], "line string")
     assert [r.t for r in df.select(LF.first_timestamp(F.col("line")).alias("t")).collect()] == [None, None]
+
+
+def test_recent_records_can_include_unfetched_rows(spark):
+    from tokenfleet.operators import reports
+    recs = [_record(spark, id=1, synced_at=T(2024, 5, 31, 23, 30), ipfs_fetched=True),
+            _record(spark, id=2, synced_at=T(2024, 5, 31, 23, 30), ipfs_fetched=False),
+            _record(spark, id=3, synced_at=T(2024, 5, 31, 22, 0), ipfs_fetched=True)]
+    df = spark.createDataFrame(recs, TOKEN_RECORDS)
+    assert [r.id for r in reports.recent_records(df).collect()] == [1]
+    assert sorted(r.id for r in reports.recent_records(df, fetched_only=False).collect()) == [1, 2]

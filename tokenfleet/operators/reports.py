@@ -445,9 +445,10 @@ SELECT * FROM token_info ORDER BY last_updated DESC NULLS LAST, token_id ASC LIM
 """
 
 
-def recent_records(records: DataFrame, now=DEFAULT_NOW, hours: float = 1) -> DataFrame:
-    """Fetched records synced after ``now - hours`` (no limit)."""
-    return records.where(F.col("ipfs_fetched") & (F.col("synced_at") > minus_hours(now, hours)))
+def recent_records(records: DataFrame, now=DEFAULT_NOW, hours: float = 1, fetched_only: bool = True) -> DataFrame:
+    """Records synced after ``now - hours`` (no limit), by default only those with a fetched payload."""
+    recent = records.where(F.col("synced_at") > minus_hours(now, hours))
+    return recent.where(F.col("ipfs_fetched")) if fetched_only else recent
 
 
 RECENT_RECORDS_SQL = """
