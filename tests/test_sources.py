@@ -94,3 +94,32 @@ def test_sync_from_node_files(spark, scratch):
     assert set(records) == {("n1", "Qa"), ("n2", "Qa")}
     assert records[("n1", "Qa")].ipfs_data == "TRI 7 did:x" and records[("n1", "Qa")].ipfs_fetched
     assert records[("n2", "Qa")].ipfs_error == "No IPFS path found"
+
+
+def scripted_fetcher(key, attempt, timeout):
+    """A made-up store: each token id names how its fetches go."""
+    from tokenfleet.sources.fetch import FetchResult
+    kind = key["token_id"]
+    if kind == "Qslow":
+        return FetchResult(False, error="timeout", timed_out=True)
+    if kind == "Qlocked":
+        return FetchResult(False, error="lock held: repo.lock")
+    if kind == "Qbroken":
+        return FetchResult(False, error="bad block")
+    if kind == "Qlate":
+        return FetchResult(attempt == 3, data="TRI 1 did:x" if attempt == 3 else None,
+                           error=None if attempt == 3 else "timeout", timed_out=attempt < 3)
+    return FetchResult(True, data="TRI 2 did:y")
+
+
+def test_fetch_stage_follows_retry_policy(spark):
+    from tokenfleet.operators.enrich import final_attempts
+    from tokenfleet.sources.fetch import fetch_content
+    keys = spark.createDataFrame([("m", "/s/.ipfs", t) for t in ("Qslow", "Qlocked", "Qbroken", "Qlate", "Qok", "Qok")]
+                                 + [("m", None, "Qnostore"), ("m", "/s/.ipfs", None)],
+                                 "source_ip string, ipfs_path string, token_id string")
+    attempts = fetch_content(keys, scripted_fetcher)
+    tries = {r.token_id: r["max(attempt)"] for r in attempts.groupBy("token_id").agg({"attempt": "max"}).collect()}
+    assert tries == {"Qslow": 5, "Qlocked": 3, "Qbroken": 1, "Qlate": 3, "Qok": 1}
+    finals = {r.token_id: (r.ok, r.data) for r in final_attempts(attempts).collect()}
+    assert finals["Qlate"] == (True, "TRI 1 did:x") and finals["Qslow"][0] is False
