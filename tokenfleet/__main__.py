@@ -35,6 +35,7 @@ def _now(text):
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="tokenfleet")
+    parser.add_argument("--ui", action="store_true", help="keep Spark's web UI on for this run (off by default)")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list")
     run = sub.add_parser("run")
@@ -63,7 +64,8 @@ def main(argv=None) -> None:
     if args.command == "list":
         print("\n".join(_job_names()))
         return
-    spark = SparkSession.builder.appName(f"tokenfleet-{args.command}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"tokenfleet-{args.command}")
+             .config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate())
     if args.command == "run":
         df = getattr(jobs, args.job)(spark, args.tables)
         if args.out:
