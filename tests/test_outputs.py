@@ -76,3 +76,20 @@ def test_command_line_runs_a_job_and_the_log_report(spark, data_root, scratch, c
     main(["logs", "--tables", f"{data_root}/sf0.01", "--out", f"{scratch}/logs", "--now", "2024-06-01T00:00:00"])
     assert "total_records" in capsys.readouterr().out
     assert os.path.isdir(f"{scratch}/logs/summary.txt")
+
+
+def test_command_line_syncs_from_node_files(spark, data_root, scratch, capsys):
+    import sqlite3
+    from tokenfleet.__main__ import main
+    os.makedirs(f"{scratch}/nodes/n1/db")
+    con = sqlite3.connect(f"{scratch}/nodes/n1/db/tokens.db")  # a made-up node database
+    con.execute("CREATE TABLE TokensTable (did, token_id, token_status)")
+    con.execute("INSERT INTO TokensTable (rowid, did, token_id, token_status) VALUES (1, 'did:zzzzzzzzzz', 'Qz', '1')")
+    con.commit()
+    con.close()
+    main(["sync", "--nodes", f"{scratch}/nodes", "--machine", "10.9.9.9", "--tables", f"{data_root}/sf0.01",
+          "--store", f"{scratch}/store", "--now", "2024-06-01T00:00:00"])
+    assert '"status": "COMPLETED"' in capsys.readouterr().out
+    from tokenfleet.sources.store import store_from_tables
+    store = store_from_tables(spark, f"{scratch}/store", f"{data_root}/sf0.01")
+    assert store.read("token_records").where(F.col("token_id") == "Qz").count() == 1

@@ -3,6 +3,7 @@
     python -m tokenfleet list
     python -m tokenfleet run content_conflicts --tables /data/fleet --out /data/reports/conflicts --format parquet
     python -m tokenfleet sync --tables /data/fleet --store /data/store [--full]
+    python -m tokenfleet sync --nodes /srv/fleet/host1 --machine 10.0.0.1 --tables /data/fleet --store /data/store
     python -m tokenfleet repair --store /data/store
     python -m tokenfleet logs --tables /data/fleet --out /data/reports/logs [--hours 24]
     python -m tokenfleet info --tables /data/fleet --store /data/store
@@ -47,6 +48,8 @@ def main(argv=None) -> None:
     s.add_argument("--tables", required=True)
     s.add_argument("--store", required=True)
     s.add_argument("--full", action="store_true")
+    s.add_argument("--nodes", help="folder of node databases to scan instead of the node_sources/node_tokens tables")
+    s.add_argument("--machine", help="source_ip recorded for files found under --nodes")
     s.add_argument("--now", help="reference time of the run, ISO text in UTC; defaults to the current time")
     r = sub.add_parser("repair")
     r.add_argument("--store", required=True)
@@ -77,8 +80,12 @@ def main(argv=None) -> None:
             df.show(50, truncate=False)
     elif args.command == "sync":
         store = store_from_tables(spark, args.store, args.tables)
-        fleet = sync.Fleet(*[read_table(spark, args.tables, n)
-                             for n in ("node_sources", "node_tokens", "store_dirs", "store_objects")])
+        if args.nodes:
+            fleet, _ = sync.scan_fleet(spark, args.nodes, args.machine, read_table(spark, args.tables, "store_dirs"),
+                                       read_table(spark, args.tables, "store_objects"))
+        else:
+            fleet = sync.Fleet(*[read_table(spark, args.tables, n)
+                                 for n in ("node_sources", "node_tokens", "store_dirs", "store_objects")])
         print(json.dumps(sync.run_incremental(store, fleet, now=_now(args.now), full=args.full).first().asDict(),
                          default=str))
     elif args.command == "logs":
