@@ -158,3 +158,6 @@ def test_scoped_commits_equal_whole_table_results(spark, data_root, scratch):
     store2 = store_from_tables(spark, f"{scratch}/store2", data)
     maintenance.run_lock_cleanup(store2)
     assert rows_of(store2.read("token_records")) == rows_of(merge.purge_for_retry(records))
+    store3 = store_from_tables(spark, f"{scratch}/store3", data)
+    maintenance.run_dedup(store3)
+    assert rows_of(store3.read("token_records")) == rows_of(merge.dedup_latest(records))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import clean, merge, reports
+from ..schemas import RECORD_KEY
 from ..sources.store import TableStore
 from .sync import reset_tables
 
@@ -33,7 +34,7 @@ def run_repair(store: TableStore) -> dict:
     records = store.read("token_records")
     before_summary = reports.duplicate_summary(records).collect()
     counts = repair_counts(records, store.read("processed_sources"), store.read("sync_sessions")).collect()
-    store.commit("token_records", merge.dedup_latest(records))
+    _dedup_commit(store, records)
     store.empty("processed_sources")
     store.commit("sync_sessions", merge.purge_sessions(store.read("sync_sessions")))
     repaired = store.read("token_records")
@@ -74,11 +75,20 @@ def reset_report(tables: dict, which: str = "records") -> DataFrame:
     return out
 
 
+def _dedup_commit(store: TableStore, records: DataFrame) -> None:
+    """Commit ``records`` deduplicated by key, rewriting only the nodes that hold duplicates.  Finding them
+    shuffles the three key columns only; the full rows of other nodes are neither shuffled nor rewritten."""
+    dup_nodes = (records.groupBy(*RECORD_KEY).count().where(F.col("count") > 1)
+                 .select(*merge.SCOPE).distinct())
+    in_scope = records.join(dup_nodes, list(merge.SCOPE), "left_semi")
+    store.commit_partitions("token_records", merge.dedup_latest(in_scope), dup_nodes, merge.SCOPE)
+
+
 def run_dedup(store: TableStore) -> int:
     """Keep the latest row of each record key; returns the number of rows removed."""
     records = store.read("token_records")
     before = records.count()
-    store.commit("token_records", merge.dedup_latest(records))
+    _dedup_commit(store, records)
     return before - store.read("token_records").count()
 
 
