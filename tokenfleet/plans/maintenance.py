@@ -13,7 +13,9 @@ from .sync import reset_tables
 
 def repair_counts(records: DataFrame, checkpoints: DataFrame, sessions: DataFrame) -> DataFrame:
     """Rows before and after the three repairs, computed without writing anything."""
-    after = {"token_records": merge.dedup_latest(records), "processed_sources": checkpoints.limit(0),
+    # Dedup keeps exactly one row per key, so its row count is the number of distinct keys: three columns
+    # are shuffled instead of whole rows.
+    after = {"token_records": records.select(*RECORD_KEY).distinct(), "processed_sources": checkpoints.limit(0),
              "sync_sessions": merge.purge_sessions(sessions)}
     before = {"token_records": records, "processed_sources": checkpoints, "sync_sessions": sessions}
     parts = [before[n].agg(F.count(F.lit(1)).alias("rows_before"))
@@ -28,8 +30,8 @@ def repair_counts(records: DataFrame, checkpoints: DataFrame, sessions: DataFram
 def run_repair(store: TableStore) -> dict:
     """Dedup records by key, empty checkpoints and drop failed or interrupted sessions, committing each.
 
-    Returns the row counts per table and the duplicate summaries and node inventory before and after, as
-    DataFrames read back from the committed versions.
+    Returns the row counts per table and the duplicate summaries before and after (collected rows), and the
+    per-node inventory after the repair as a DataFrame over the committed records.
     """
     records = store.read("token_records")
     before_summary = reports.duplicate_summary(records).collect()
