@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tokenfleet.functions import logfields as LF
+from tokenfleet.functions.text import int32_or_null
 from tokenfleet.operators import clean, enrich, logs, merge, windows
 from tokenfleet.schemas import MISSING_COLUMN, TOKEN_RECORDS
 
@@ -178,3 +179,13 @@ def test_recent_records_can_include_unfetched_rows(spark):
     df = spark.createDataFrame(recs, TOKEN_RECORDS)
     assert [r.id for r in reports.recent_records(df).collect()] == [1]
     assert sorted(r.id for r in reports.recent_records(df, fetched_only=False).collect()) == [1, 2]
+
+
+def test_one_bad_value_never_stops_a_job(spark):
+    values = [("2024-03-01 10:00:00\n", "text"), (str(1709287200000000), "integer"), ("inf", "real"), ("-inf", "real"), ("nan", "real"), ("1e300", "real"),
+              ("-99999999999999", "integer"), ("2024-03-01 10:00:00", "text"), ("1709287200", "integer")]
+    df = spark.createDataFrame([(i, v, k) for i, (v, k) in enumerate(values)], "i int, created_at string, created_at_type string")
+    out = [r.created_at for r in clean.normalize_timestamps(df, ["created_at"]).orderBy("i").collect()]
+    assert out[:7] == [None] * 7 and out[7] == dt.datetime(2024, 3, 1, 10) == out[8]
+    numbers = spark.createDataFrame([("7\n",), ("7",), ("+7",)], "v string")
+    assert [r.n for r in numbers.select(int32_or_null(F.col("v")).alias("n")).collect()] == [None, 7, 7]

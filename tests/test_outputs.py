@@ -19,7 +19,11 @@ def test_log_report_writes_text_csv_and_json(spark, data_root, scratch):
     assert any(r.value.startswith("total_records: ") for r in text)
     csv = spark.read.option("header", True).csv(f"{scratch}/report/hourly_rates.csv")
     assert csv.count() == logs.hourly_rates(logs.progress_samples(lines)).count()
-    assert spark.read.json(f"{scratch}/report/error_analysis.json").count() == 1
+    analysis = spark.read.json(f"{scratch}/report/error_analysis.json")
+    events = logs.error_events(lines)
+    counts = {r.section: r["total"] for r in analysis.groupBy("section").agg(F.sum("count").alias("total")).collect()}
+    assert counts["type"] == counts["component"] == counts["message"] == events.count()
+    assert analysis.where("section = 'message'").count() == logs.top_error_messages(events).count()
     assert values["errors"] >= 0
 
 
@@ -45,6 +49,7 @@ def test_quarantine_keeps_bad_rows_apart(spark, data_root, scratch):
     assert maintenance.append_with_quarantine(store, batch) == bad
     assert store.read("token_records").count() == before + batch.count() - bad
     assert store.read("quarantine").where(F.array_contains("violations", "node_name")).count() == bad
+    assert maintenance.append_with_quarantine(store, batch) == bad and store.read("quarantine").count() == 2 * bad
 
 
 def test_sessions_upsert_by_session_id(spark, data_root, scratch):

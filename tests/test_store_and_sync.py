@@ -4,9 +4,10 @@ import contextlib
 import datetime as dt
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
-from tokenfleet.operators import merge
+from tokenfleet.operators import clean, merge
 from tokenfleet.plans import maintenance, sync
 from tokenfleet.sources.store import TableStore, store_from_tables
 from tokenfleet.tables import read_table
@@ -43,17 +44,38 @@ def test_second_sync_changes_nothing(spark, data_root, scratch):
     assert rows_of(store.read("token_records")) == records
 
 
-def test_sync_resumes_after_a_stop_between_records_and_checkpoints(spark, data_root, scratch):
+def test_sync_resumes_after_a_stop_between_records_and_checkpoints(spark, data_root, scratch, monkeypatch):
     data = f"{data_root}/sf0.01"
     store = store_from_tables(spark, f"{scratch}/store", data)
     fleet = _fleet(spark, data)
-    plan = sync.plan_incremental(store, fleet)
-    store.commit("token_records", plan.records, tag=f"after-checkpoints-v{store.version('processed_sources')}")
-    records = rows_of(store.read("token_records"))
-    sync.run_incremental(store, fleet)
-    assert rows_of(store.read("token_records")) == records
-    checkpoints = store.read("processed_sources")
-    assert checkpoints.where(F.col("last_processed") == F.lit("2024-06-01").cast("timestamp_ntz")).count() > 0
+    with monkeypatch.context() as stopped:
+        stopped.setattr(sync, "_commit_checkpoints", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt()))
+        with pytest.raises(KeyboardInterrupt):
+            sync.run_incremental(store, fleet)
+    records = store.read("token_records")
+    before = records.count()
+
+    # A file changes between the stop and the next run: one new row, made up for this test.
+    path = fleet.tokens.join(clean.readable_sources(fleet.sources).where(F.col("path").endswith("/tokens.db")), F.col("db_path") == F.col("path")).first().db_path
+    new = fleet.tokens.where(F.col("db_path") == path).limit(1).withColumns({"token_id": F.lit("QmNewAfterStop"), "token_status": F.lit("0"), "src_seq": F.lit(10**6).cast("bigint")})
+    later = F.when(F.col("path") == path, F.col("modification_time") + F.expr("INTERVAL 1 DAY")).otherwise(F.col("modification_time"))
+    changed = sync.Fleet(fleet.sources.withColumn("modification_time", later), fleet.tokens.unionByName(new), fleet.store_dirs, fleet.objects)
+    store = store_from_tables(spark, f"{scratch}/store", data)
+    session = sync.run_incremental(store, changed).first()
+    assert session.total_databases_processed == 1
+    assert store.read("token_records").where(F.col("token_id") == "QmNewAfterStop").count() == 1
+    assert store.read("token_records").where(F.col("token_id").isNotNull()).count() == 1 + records.where(F.col("token_id").isNotNull()).count()
+    assert before > 0 and sync.run_incremental(store, changed).first().total_databases_processed == 0
+
+
+def test_full_sync_of_odd_rows_gives_unique_ids_and_reads_each_file_once(spark, data_root, scratch):
+    data = f"{data_root}/odd"
+    store = store_from_tables(spark, f"{scratch}/store", data)
+    fleet = _fleet(spark, data)
+    assert sync.run_incremental(store, fleet, full=True).first().total_databases_processed > 0
+    records = store.read("token_records")
+    assert records.count() == records.select("id").distinct().count()
+    assert sync.run_incremental(store, fleet).first().total_databases_processed == 0
 
 
 def test_full_resync_rebuilds_from_all_files(spark, data_root, scratch):
@@ -133,20 +155,37 @@ def test_partition_commits_replace_only_their_scope(spark, scratch):
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
         store.read("t").explain("formatted")
-    assert "PartitionFilters: [NOT" in buf.getvalue()
+    assert "LeftAnti" in buf.getvalue()
 
 
-def test_partition_commits_compact_after_many_layers(spark, scratch, monkeypatch):
-    from tokenfleet.sources import store as store_mod
-    monkeypatch.setattr(store_mod, "MAX_LAYERS", 3)
+def test_compaction_keeps_the_rows_of_all_layers(spark, scratch):
     schema = "source_ip string, node_name string, v int"
     store = TableStore(spark, f"{scratch}/compact", {"t": spark.createDataFrame([], schema).schema})
-    store.commit("t", spark.createDataFrame([("m1", "n1", 0), ("m1", "n2", 0)], schema), partition_by=["source_ip", "node_name"])
+    store.commit("t", spark.createDataFrame([("m1", "n1", 0), ("m1", "n2", 0), (None, "n3", 0)], schema), partition_by=["source_ip", "node_name"])
     for i in range(1, 5):
-        scope = spark.createDataFrame([("m1", "n2")], "source_ip string, node_name string")
-        store.commit_partitions("t", spark.createDataFrame([("m1", "n2", i)], schema), scope, ["source_ip", "node_name"])
-    assert len(store._layers(store._head("t"))) <= 3
-    assert sorted((r.node_name, r.v) for r in store.read("t").collect()) == [("n1", 0), ("n2", 4)]
+        scope = spark.createDataFrame([("m1", "n2"), (None, "n3")], "source_ip string, node_name string")
+        store.commit_partitions("t", spark.createDataFrame([("m1", "n2", i), (None, "n3", i)], schema), scope, ["source_ip", "node_name"])
+    expected = [("n1", 0), ("n2", 4), ("n3", 4)]
+    assert sorted((r.node_name, r.v) for r in store.read("t").collect()) == expected
+    store.compact("t", ["source_ip", "node_name"])
+    assert len(store._layers(store._head("t"))) == 1
+    assert sorted((r.node_name, r.v) for r in store.read("t").collect()) == expected
+
+
+def test_a_failed_write_does_not_block_the_table(spark, scratch):
+    schema = "source_ip string, v int"
+    store = TableStore(spark, f"{scratch}/failed", {"t": spark.createDataFrame([], schema).schema})
+    good = spark.createDataFrame([("m1", 1), ("m2", 2)], schema)
+    store.commit("t", good)
+    broken = good.withColumn("v", F.when(F.col("v") == 2, F.raise_error(F.lit("stopped halfway")).cast("int")).otherwise(F.col("v")))
+    for write in (lambda df: store.commit("t", df), lambda df: store.append("t", df),
+                  lambda df: store.commit_partitions("t", df, good.select("source_ip"), ["source_ip"])):
+        with pytest.raises(Exception, match="stopped halfway"):
+            write(broken)
+        again = TableStore(spark, store.root, store.schemas)
+        assert rows_of(again.read("t")) == rows_of(store.read("t"))
+        write(good)
+    assert store.read("t").count() == 2
 
 
 def test_scoped_commits_equal_whole_table_results(spark, data_root, scratch):

@@ -31,7 +31,7 @@ def is_blank(col: Column) -> Column:
 
 def int32_or_null(col: Column) -> Column:
     """Parse an optional sign followed by ASCII digits into an int when it fits 32 bits, else NULL."""
-    return F.when(col.rlike(r"^[+-]?[0-9]+$"), col.try_cast("int"))
+    return F.when(col.rlike(r"^[+-]?[0-9]+\z"), col.try_cast("int"))
 
 
 def split_ws_fields(col: Column) -> Column:

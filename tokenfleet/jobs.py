@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from .operators import audit, clean, enrich, logs, merge, reports, windows
 from .plans import audit as audit_plan
 from .plans import maintenance, sync
-from .sources.store import FolderTables, TableStore, store_from_tables
+from .sources.store import TableStore, store_from_tables
 from .streaming import alerts, rates, sync_stream, throttle
 from .streaming.common import read_stream, run_available
 from .functions.time import DEFAULT_NOW
@@ -346,16 +346,13 @@ def store_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sync_run(spark, data_dir, full):
-    root = work_dir(spark)
-    if root is None:
-        return sync.plan_incremental(FolderTables(spark, data_dir), _fleet(spark, data_dir), full=full).session
-    store = store_from_tables(spark, f"{root.rstrip('/')}/tokenfleet-sync-{uuid.uuid4().hex}", data_dir)
+    store = store_from_tables(spark, f"{work_dir(spark).rstrip('/')}/tokenfleet-sync-{uuid.uuid4().hex}", data_dir)
     return sync.run_incremental(store, _fleet(spark, data_dir), full=full)
 
 
 def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync changed node files into the records table and return the run's session row.  With
-    ``spark.checkpoint.dir`` set the run commits into a store there; otherwise it only plans."""
+    """Sync changed node files into the records table and return the run's session row.  The run commits into a
+    store under ``spark.checkpoint.dir`` that starts from the tables of ``data_dir``."""
     return _sync_run(spark, data_dir, full=False)
 
 
@@ -480,17 +477,13 @@ def recent_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streams ---------------------------------------------------------------------------------------------
 
 def _stream_base(spark, name):
-    root = work_dir(spark)
-    return None if root is None else f"{root.rstrip('/')}/tokenfleet-{name}-{uuid.uuid4().hex}"
+    return f"{work_dir(spark).rstrip('/')}/tokenfleet-{name}-{uuid.uuid4().hex}"
 
 
 def stream_hourly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly rate statistics per machine from log lines read as a stream.  Without
-    ``spark.checkpoint.dir`` there is nowhere to keep the stream's checkpoint, so the batch twin runs."""
+    """Hourly rate statistics per machine from log lines read as a stream."""
     lines = _lines(spark, data_dir)
     base = _stream_base(spark, "hourly-rates")
-    if base is None:
-        return rates.batch_rates(lines)
     stream = read_stream(spark, data_dir, lines.schema, "log_lines.parquet")
     return rates.start(stream, TableStore(spark, f"{base}/store"), f"{base}/checkpoint")
 
@@ -499,8 +492,6 @@ def progress_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Progress events passed on per machine at most once every 300 s of event time."""
     events = read_table(spark, data_dir, "run_events")
     base = _stream_base(spark, "throttle")
-    if base is None:
-        return throttle.throttle_batch(events)
     stream = read_stream(spark, data_dir, events.schema, "run_events.parquet")
     out = f"{base}/emitted"
     run_available(throttle.throttle_stream(stream).writeStream.format("parquet").option("path", out),
@@ -512,8 +503,6 @@ def run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert rows from the run event stream, written to a sink table that survives restarts."""
     events = read_table(spark, data_dir, "run_events")
     base = _stream_base(spark, "alerts")
-    if base is None:
-        return alerts.alerts_batch(events)
     stream = read_stream(spark, data_dir, events.schema, "run_events.parquet")
     return alerts.start(stream, TableStore(spark, f"{base}/store"), f"{base}/checkpoint")
 
@@ -522,8 +511,6 @@ def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records table after syncing node rows that arrive as a stream, one committed batch at a time."""
     fleet = _fleet(spark, data_dir)
     base = _stream_base(spark, "sync")
-    if base is None:
-        return sync_stream.merged_records(_records(spark, data_dir), fleet)
     store = store_from_tables(spark, f"{base}/store", data_dir)
     stream = read_stream(spark, data_dir, fleet.tokens.schema, "node_tokens.parquet")
     return sync_stream.start(stream, store, fleet, f"{base}/checkpoint")

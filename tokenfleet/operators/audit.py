@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import parse_payload_columns
-from ..functions.time import minus_hours, seconds_between, ts_literal
+from ..functions.time import epoch_seconds_floor, minus_hours, seconds_between, ts_literal
 from .enrich import STORE_KEY, final_attempts
 
 
@@ -123,11 +123,11 @@ def fetch_attempt_profile(objects: DataFrame) -> DataFrame:
 
 def stale_checkpoints(checkpoints: DataFrame, files: DataFrame, now, days: float = 7) -> DataFrame:
     """Checkpoints processed more than ``days`` before ``now`` whose file has changed since: the files a
-    scheduled sync keeps missing."""
+    scheduled sync keeps missing.  Stored times may be cut to whole seconds, so only those count."""
 
     joined = checkpoints.join(files.select("db_path", F.col("db_last_modified").alias("modification_time")), "db_path")
     return (joined.where((F.col("last_processed") < minus_hours(now, days * 24))
-                         & (F.col("modification_time") > F.col("last_modified")))
+                         & (epoch_seconds_floor(F.col("modification_time")) > epoch_seconds_floor(F.col("last_modified"))))
             .select("db_path", "last_modified", "modification_time", "last_processed",
                     (seconds_between(F.col("last_processed"), ts_literal(now)) / F.lit(86400.0)).alias("age_days")))
 
@@ -146,7 +146,7 @@ SELECT p.db_path, p.last_modified, s.modification_time, p.last_processed,
        (epoch_us(TIMESTAMP '2024-06-01 00:00:00') - epoch_us(p.last_processed)) / 1e6 / 86400.0 AS age_days
 FROM processed_sources p JOIN node_sources s ON s.path = p.db_path
 WHERE regexp_extract(s.path, '([^/]*)$', 1) = 'tokens.db'
-  AND p.last_processed < TIMESTAMP '2024-06-01 00:00:00' - INTERVAL 7 DAY AND s.modification_time > p.last_modified
+  AND p.last_processed < TIMESTAMP '2024-06-01 00:00:00' - INTERVAL 7 DAY AND date_trunc('second', s.modification_time) > date_trunc('second', p.last_modified)
 """
 
 

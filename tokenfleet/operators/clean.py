@@ -50,7 +50,7 @@ def conform_columns(tokens: DataFrame, columns=TOKEN_COLUMNS, fill: str = MISSIN
 def status_code_synced(status: Column, codes=SYNCED_STATUS_CODES) -> Column:
     """True when the stripped status is a base-10 integer among ``codes``; NULL, words and others are false."""
     text = strip_ws(status)
-    value = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("decimal(38,0)"))
+    value = F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("decimal(38,0)"))
     return F.coalesce(value.isin(*codes), F.lit(False))
 
 
@@ -69,10 +69,14 @@ def normalize_strings(df: DataFrame, columns) -> DataFrame:
     return df.withColumns({c: blank_to_null(F.col(c).cast("string")) for c in columns})
 
 
+# Seconds since 1970 at the start of the years 1 and 10000.
+FIRST_EPOCH_SECOND, END_EPOCH_SECOND = -62135596800.0, 253402300800.0
+
+
 # --- timestamps ------------------------------------------------------------------------------------------
 
 _TEXT_TS = (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ T]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
-            r"(\.([0-9]{1,6}))?$")
+            r"(\.([0-9]{1,6}))?\z")
 
 
 def _cleaned_text(text: Column) -> Column:
@@ -99,11 +103,12 @@ def parse_text_timestamp(text: Column) -> Column:
 
 
 def epoch_seconds_to_ts(value: Column) -> Column:
-    """Epoch seconds (integer or real) to UTC, the fraction rounded half-even to the microsecond."""
-    d = value.try_cast("double")
+    """Epoch seconds (integer or real) to UTC, the fraction rounded half-even to the microsecond; NULL outside the years 1 to 9999."""
+    number = value.try_cast("double")
+    d = F.when((number >= FIRST_EPOCH_SECOND) & (number < END_EPOCH_SECOND), number)
     whole = F.floor(d)
     micros = whole.cast("bigint") * F.lit(MICROS_PER_SECOND) + F.bround((d - whole) * F.lit(1e6)).cast("bigint")
-    return F.when(F.isnan(d) | F.isnull(d), F.lit(None)).otherwise(from_epoch_micros(micros))
+    return F.when(d.isNotNull(), from_epoch_micros(micros))
 
 
 def normalize_timestamp(value: Column, storage_class: Column) -> Column:

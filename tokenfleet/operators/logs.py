@@ -105,9 +105,12 @@ def errors_by_type(events: DataFrame) -> DataFrame:
             .groupBy("error_type").agg(F.count(F.lit(1)).alias("count")))
 
 
+def component_counts(events: DataFrame) -> DataFrame:
+    return events.groupBy("component").agg(F.count(F.lit(1)).alias("count"))
+
+
 def errors_by_component(events: DataFrame, n: int = 5) -> DataFrame:
-    return (events.groupBy("component").agg(F.count(F.lit(1)).alias("count"))
-            .orderBy(F.col("count").desc(), F.col("component").asc_nulls_last()).limit(n))
+    return component_counts(events).orderBy(F.col("count").desc(), F.col("component").asc_nulls_last()).limit(n)
 
 
 def top_error_messages(events: DataFrame) -> DataFrame:

@@ -147,11 +147,14 @@ def checkpoint_stats(records: DataFrame) -> DataFrame:
 
 
 def upsert_checkpoints(checkpoints: DataFrame, files: DataFrame, records: DataFrame, now=DEFAULT_NOW,
-                       durations: DataFrame | None = None) -> DataFrame:
+                       durations: DataFrame | None = None, empty_files: bool = False) -> DataFrame:
     """Replace the checkpoint of every listed file that has loaded records with its current mtime, ``now``
-    and counts taken from the records; other checkpoints stay."""
+    and counts taken from the records; other checkpoints stay.  With ``empty_files`` a listed file without records gets a
+    checkpoint with counts of 0, so that it is not read again until it changes."""
     stats = checkpoint_stats(records)
-    fresh = (files.select("db_path", F.col("db_last_modified").alias("last_modified")).join(stats, "db_path", "inner")
+    joined = (files.select("db_path", F.col("db_last_modified").alias("last_modified"))
+              .join(stats, "db_path", "left" if empty_files else "inner"))
+    fresh = (joined.fillna(0, [c for c in stats.columns if c != "db_path"])
              .select("db_path", "last_modified", ts_literal(now).alias("last_processed"), "record_count",
                      "ipfs_success_count", "ipfs_fail_count", "validation_error_count",
                      F.lit(None).cast("double").alias("processing_duration_seconds")))

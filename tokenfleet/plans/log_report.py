@@ -11,14 +11,20 @@ from ..sources.sinks import export_csv, export_json, export_text
 
 
 def error_analysis(lines: DataFrame, now=DEFAULT_NOW, hours: float = 24) -> DataFrame:
-    """One row holding the recent errors by type, the top components, the top messages and the chains."""
+    """All recent errors counted by type, component and message, and every correlation chain with its messages.
+
+    One row for each group, named by ``section`` (``type``, ``component``, ``message`` or ``chain``) and ``name``; the last three columns are
+    those of a chain."""
     events = logs.error_events(lines, now, hours)
-    as_list = lambda df, name: df.agg(F.collect_list(F.struct(*df.columns)).alias(name))
-    return (as_list(logs.errors_by_type(events), "errors_by_type")
-            .crossJoin(as_list(logs.errors_by_component(events), "top_components"))
-            .crossJoin(as_list(logs.top_error_messages(events).orderBy(F.col("count").desc()).limit(10), "top_messages"))
-            .crossJoin(as_list(logs.correlation_chains(events).select("correlation_id", "error_count", "first_line",
-                                                                       "last_line"), "chains")))
+    none = [F.lit(None).cast("string").alias("first_line"), F.lit(None).cast("string").alias("last_line"),
+            F.lit(None).cast("array<string>").alias("messages")]
+    counted = [(logs.errors_by_type(events), "type", "error_type"), (logs.component_counts(events), "component", "component"),
+               (logs.top_error_messages(events), "message", "message_prefix")]
+    out = logs.correlation_chains(events).select(F.lit("chain").alias("section"), F.col("correlation_id").alias("name"),
+                                                 F.col("error_count").alias("count"), "first_line", "last_line", "messages")
+    for df, section, name in counted:
+        out = out.unionByName(df.select(F.lit(section).alias("section"), F.col(name).alias("name"), "count", *none))
+    return out
 
 
 def write_log_report(lines: DataFrame, out_dir: str, now=DEFAULT_NOW, hours: float = 24) -> dict:
@@ -28,5 +34,5 @@ def write_log_report(lines: DataFrame, out_dir: str, now=DEFAULT_NOW, hours: flo
     text = [f"{k}: {v}" for k, v in report.items()]
     export_text(lines.sparkSession, text, f"{out_dir}/summary.txt")
     export_csv(logs.hourly_rates(logs.progress_samples(lines)).orderBy("hour"), f"{out_dir}/hourly_rates.csv")
-    export_json(error_analysis(lines, now, hours), f"{out_dir}/error_analysis.json")
+    export_json(error_analysis(lines, now, hours), f"{out_dir}/error_analysis.json", single_file=False)
     return report

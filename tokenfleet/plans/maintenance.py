@@ -56,8 +56,9 @@ def run_lock_cleanup(store: TableStore, pattern: str = "repo.lock") -> int:
         # Rewrite only the nodes that lose rows.
         scope = locked.select(*merge.SCOPE).distinct()
         in_scope = records.join(scope, list(merge.SCOPE), "left_semi")
-        store.commit_partitions("token_records", merge.purge_for_retry(in_scope, pattern), scope, merge.SCOPE)
+        # Checkpoints go first: if the run stops between the two, the rows are still there and a rerun finds them.
         store.commit("processed_sources", merge.drop_checkpoints(store.read("processed_sources"), paths))
+        store.commit_partitions("token_records", merge.purge_for_retry(in_scope, pattern), scope, merge.SCOPE)
     return to_remove
 
 
@@ -109,13 +110,15 @@ def append_with_quarantine(store: TableStore, batch: DataFrame, target: str = "t
     tagged = clean.quarantine_split(batch)
     good = tagged.where(~F.col("quarantined")).drop("violations", "quarantined")
     bad = tagged.where(F.col("quarantined")).drop("quarantined")
-    store.commit(target, store.read(target).unionByName(good.select(*store.read(target).columns)))
-    store.commit(quarantine, bad)
-    return store.read(quarantine).count()
+    count = bad.count()
+    store.append(target, good.select(*store.read(target).columns))
+    if count:
+        store.append(quarantine, bad)
+    return count
 
 
 def record_sessions(store: TableStore, events: DataFrame) -> DataFrame:
-    """Upsert one session row per run built from its events into ``sync_sessions``."""
+    """Upsert one session row per run built from its events into ``sync_sessions``; what the events do not tell keeps its stored value."""
     built = merge.sessions_from_events(events)
     rows = built.select(
         "session_id", "start_time", "end_time", F.col("machine").alias("source_ip"), "total_databases_found",
@@ -123,7 +126,11 @@ def record_sessions(store: TableStore, events: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("total_ipfs_failures"), F.lit(None).cast("bigint").alias("total_sql_inserts"),
         "total_sql_errors", F.lit(None).cast("bigint").alias("total_validation_errors"), "status",
         F.to_json("last_errors").alias("error_summary"))
-    store.commit("sync_sessions", merge.upsert_by_key(store.read("sync_sessions"), rows, ["session_id"]))
+    stored = store.read("sync_sessions")
+    held = stored.dropDuplicates(["session_id"]).select("session_id", F.struct(*[c for c in stored.columns if c != "session_id"]).alias("__held"))
+    rows = rows.join(held, "session_id", "left").select(
+        "session_id", *[F.coalesce(F.col(c), F.col("__held")[c]).alias(c) for c in rows.columns if c != "session_id"])
+    store.commit("sync_sessions", merge.upsert_by_key(stored, rows, ["session_id"]))
     return store.read("sync_sessions")
 
 

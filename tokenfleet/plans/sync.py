@@ -138,54 +138,63 @@ def plan_incremental(store, fleet: Fleet, now=DEFAULT_NOW, full: bool = False,
                       _session_row(session_id, now, files, changed, tagged))
 
 
+def _commit_checkpoints(store: TableStore, now) -> None:
+    """Write the checkpoints of the files that the last records commit covered, with counts from the rows staged for it."""
+    files, staged = store.read("sync_files"), store.read("sync_staging")
+    store.commit("processed_sources", merge.upsert_checkpoints(store.read("processed_sources"), files, staged.where(~F.col("quarantined")),
+                                                               now, empty_files=True))
+
+
 def run_incremental(store: TableStore, fleet: Fleet, now=DEFAULT_NOW, full: bool = False) -> DataFrame:
     """Sync changed node files into the store and return the run's session row.
 
-    The built rows (cleaned, enriched, validated) are first written as a staging table, which cuts their
-    lineage: the merge, the quarantine and the session counters all read the staged rows instead of fetching
-    and joining again, and a lost executor costs a re-read rather than a recomputation.  Commit order is
-    records, then checkpoints, then the session.  The records commit is tagged with the checkpoint version it
-    was planned from; when a run stopped after committing records but before the checkpoints, the rerun finds
-    the tag, skips the merge and only writes the checkpoints.
+    The built rows (cleaned, enriched, validated) are first written as a staging table, beside the list of their files.  That
+    cuts their lineage: the merge, the quarantine, the checkpoints and the session counters all read the staged rows, and a lost
+    executor costs a re-read rather than a recomputation.  Commit order is records, quarantine, checkpoints, session.  The
+    records commit is tagged with the checkpoint version it was planned from.  When a run stopped before its
+    checkpoints, the next one finds the tag, writes the checkpoints of the files and times which that commit covered, and then
+    syncs whatever has changed since.
     """
     store.ensure()
+    tag = f"after-checkpoints-v{store.version('processed_sources')}"
+    if store.has_tag("token_records", tag):
+        _quarantine(store, tag)
+        _commit_checkpoints(store, now)
     if full:
         reset_tables(store, "records")
     session_id = str(uuid.uuid4())
     tag = f"after-checkpoints-v{store.version('processed_sources')}"
     files = enrich.database_files(fleet.sources)
-    checkpoints = store.read("processed_sources")
-    changed, todo, tagged = _built(fleet, files, checkpoints, now)
-    # One row per changed file: cached, as the staging, the checkpoints and the warnings all use them.
-    changed, todo = changed.cache(), todo.cache()
+    changed, todo, tagged = _built(fleet, files, store.read("processed_sources"), now)
+    store.commit("sync_files", todo, tag=session_id)
     store.commit("sync_staging", tagged, tag=session_id)
-    staged = store.read("sync_staging")
+    todo, staged = store.read("sync_files"), store.read("sync_staging")
     missing_store = enrich.sources_without_store(todo).count()
     if missing_store:
         log.warning("%d changed node files have no content store; their rows are synced unfetched", missing_store)
-    if not store.has_tag("token_records", tag):
-        records = store.read("token_records")
-        good = assign_ids(staged.where(~F.col("quarantined")), records)
-        rows, scope = merge.merge_newer_in_scope(records, to_records(good), null_is_oldest=True)
-        # Only the touched nodes' partitions are written; the rest of the table is reused as it is.
-        store.commit_partitions("token_records", rows, scope, merge.SCOPE, tag=tag)
-        bad = staged.where(F.col("quarantined"))
-        quarantined = bad.count()
-        if quarantined:
-            store.commit("quarantine", bad.select(*RECORD_COLUMNS[1:], "violations"), tag=tag)
-            log.warning("%d rows broke the records table's limits and were quarantined", quarantined)
-    committed = store.read("token_records")
-    store.commit("processed_sources",
-                 merge.upsert_checkpoints(checkpoints, todo, committed.join(changed, "db_path", "left_semi"), now))
-    session = _session_row(session_id, now, files, changed, staged)
+    records = store.read("token_records")
+    good = assign_ids(staged.where(~F.col("quarantined")), records)
+    rows, scope = merge.merge_newer_in_scope(records, to_records(good), null_is_oldest=True)
+    # Only the touched nodes' partitions are written; the rest of the table is reused as it is.
+    store.commit_partitions("token_records", rows, scope, merge.SCOPE, tag=tag)
+    _quarantine(store, tag)
+    _commit_checkpoints(store, now)
+    session = _session_row(session_id, now, files, todo, staged)
     sessions = store.read("sync_sessions")
     store.commit("sync_sessions", sessions.join(session.select("session_id"), "session_id", "left_anti")
                  .unionByName(session))
-    changed.unpersist()
-    todo.unpersist()
     return store.read("sync_sessions").where(F.col("session_id") == session_id)
 
 
+def _quarantine(store: TableStore, tag: str) -> None:
+    """Add the staged rows that break the table's limits to the quarantine table, once for each records commit."""
+    bad = store.read("sync_staging").where(F.col("quarantined")).select(*RECORD_COLUMNS[1:], "violations")
+    count = 0 if store.has_tag("quarantine", tag) else bad.count()
+    if count:
+        store.append("quarantine", bad, tag=tag)
+        log.warning("%d rows broke the records table's limits and were quarantined", count)
+
+
 def reset_tables(store: TableStore, which: str = "records") -> DataFrame:
     """Empty records and checkpoints ('records'), checkpoints only ('checkpoints') or all three tables
     ('all'); returns one row per emptied table with the rows it lost."""

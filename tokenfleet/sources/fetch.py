@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from ..functions.shipping import ship_by_value
+from ..schemas import TIMEOUT_ERROR
 from ..operators.enrich import STORE_KEY
 
 ship_by_value(__name__)
@@ -52,7 +53,7 @@ def ipfs_cli_fetcher(binary: str = "ipfs"):
         try:
             done = subprocess.run([binary, "cat", key["token_id"]], capture_output=True, timeout=timeout, env=env)
         except subprocess.TimeoutExpired:
-            return FetchResult(False, error="timeout", timed_out=True)
+            return FetchResult(False, error=TIMEOUT_ERROR, timed_out=True)
         except OSError as exc:
             return FetchResult(False, error=str(exc))
         if done.returncode == 0:
@@ -68,7 +69,7 @@ def _attempts(key: dict, fetcher, policy: FetchPolicy):
         try:
             res = fetcher(key, attempt, policy.timeout_seconds)
         except TimeoutError:
-            res = FetchResult(False, error="timeout", timed_out=True)
+            res = FetchResult(False, error=TIMEOUT_ERROR, timed_out=True)
         stamp = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         rows.append((key["source_ip"], key["ipfs_path"], key["token_id"], attempt, bool(res.ok), res.data, res.error,
                      stamp))

@@ -14,14 +14,18 @@ from ..functions.time import DEFAULT_NOW
 from ..operators import clean, enrich, merge
 from ..plans import sync
 from ..plans.ids import assign_ids
+from ..schemas import RECORD_COLUMNS
 from ..sources.store import TableStore
 from .common import run_available
 
 
-def _good_rows(records: DataFrame, fleet: sync.Fleet, now) -> DataFrame:
+def _built_rows(fleet: sync.Fleet, now) -> DataFrame:
     files = enrich.resolve_stores(enrich.database_files(fleet.sources), fleet.store_dirs)
-    built = clean.quarantine_split(sync.build_records(sync.source_rows(fleet, files), fleet, now))
-    return sync.to_records(assign_ids(built.where(~F.col("quarantined")), records))
+    return clean.quarantine_split(sync.build_records(sync.source_rows(fleet, files), fleet, now))
+
+
+def _good_rows(records: DataFrame, fleet: sync.Fleet, now) -> DataFrame:
+    return sync.to_records(assign_ids(_built_rows(fleet, now).where(~F.col("quarantined")), records))
 
 
 def merged_records(records: DataFrame, fleet: sync.Fleet, now=DEFAULT_NOW) -> DataFrame:
@@ -35,10 +39,14 @@ def merged_in_scope(records: DataFrame, fleet: sync.Fleet, now=DEFAULT_NOW):
 
 
 def apply_batch(store: TableStore, static: sync.Fleet, rows: DataFrame, batch_id: int, now=DEFAULT_NOW) -> None:
+    """Merge one micro-batch; its rows that break the table's limits go to the ``quarantine`` table first."""
     tag = f"stream-batch-{batch_id}"
     if store.has_tag("token_records", tag):
         return
     fleet = sync.Fleet(static.sources, rows, static.store_dirs, static.objects)
+    bad = _built_rows(fleet, now).where(F.col("quarantined")).select(*RECORD_COLUMNS[1:], "violations")
+    if not store.has_tag("quarantine", tag) and not bad.isEmpty():
+        store.append("quarantine", bad, tag=tag)
     records = store.read("token_records")
     scoped, scope = merged_in_scope(records, fleet, now)
     store.commit_partitions("token_records", scoped, scope, merge.SCOPE, tag=tag)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -10,8 +12,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def work_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``, or None when it is unset."""
+def work_dir(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    A session without that setting is a local one: it gets a new temporary folder, which then serves the whole session."""
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         try:
@@ -19,4 +23,8 @@ def work_dir(spark: SparkSession) -> str | None:
         except Exception:
             # Sessions without a local SparkContext (Spark Connect) only expose the configuration.
             value = None
-    return value or None
+    if not value:
+        value = tempfile.mkdtemp(prefix="tokenfleet-")
+        spark.sparkContext.setCheckpointDir(value)
+        value = spark.sparkContext.getCheckpointDir()
+    return value
