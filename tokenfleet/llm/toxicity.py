@@ -24,9 +24,9 @@ from .words import Words, ngrams, span_hashes, text_slices, words_of
 
 # Documents that the model is fitted on: three quarters give the scores of stems, the rest the calibration.
 LABELLED_DOCUMENTS = 16000
-# Bytes of a word that count, and how many standard errors a stem's log-odds must be from 0.  The prior gives every stem
-# PRIOR_EACH pseudo-counts and spreads PRIOR more by the share of documents that hold it.
-STEM_BYTES, SIGNIFICANT, PRIOR, PRIOR_EACH = 6, 3.0, 50.0, 0.5
+# Bytes of a word that count.  The prior gives every stem PRIOR_EACH pseudo-counts and spreads PRIOR more by the share of
+# documents that hold it.
+STEM_BYTES, PRIOR, PRIOR_EACH = 6, 50.0, 0.5
 # What a word without a score of its own adds to a segment.
 DRIFT = -0.05
 PREDICTED_FROM = 0.3
@@ -169,7 +169,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCU
     prior = PRIOR_EACH + F.lit(PRIOR / (toxic + clean)) * (F.col("toxic") + F.col("clean"))
     one, two = F.col("toxic") + prior, F.col("clean") + prior
     odds = F.log(one / (toxic + PRIOR - one)) - F.log(two / (clean + PRIOR - two))
-    rows = counts.select("stem", odds.alias("odds"), F.sqrt(1 / one + 1 / two).alias("error"), "clean").where(F.abs("odds") > SIGNIFICANT * F.col("error")).collect()
+    rows = counts.select("stem", odds.alias("odds"), F.sqrt(1 / one + 1 / two).alias("error"), "clean").where(F.abs("odds") > significance(toxic + clean) * F.col("error")).collect()
     rows.sort(key=lambda r: r["stem"] & (1 << 64) - 1)
     model = ToxicityModel(np.array([r["stem"] for r in rows], np.int64).view(np.uint64), np.array([r["odds"] for r in rows]))
 
@@ -187,6 +187,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCU
     return model
 
 
+def significance(documents: int) -> float:
+    """How many standard errors from 0 a stem's log-odds must be.  More documents hold more stems, of which some look toxic by chance: the
+    bar is about the largest of a third as many standard normal values."""
+    return math.sqrt(2 * math.log(max(3.0, documents / 3)))
+
+
 def _decay(scores: np.ndarray, share: np.ndarray) -> float:
     """The positive root of ``sum(share * exp(x * scores)) = 1``; 1 if the mean score is not negative or none is positive."""
     if share @ scores >= 0 or scores.max() <= 0:
