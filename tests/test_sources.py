@@ -101,7 +101,7 @@ def scripted_fetcher(key, attempt, timeout):
     from tokenfleet.sources.fetch import FetchResult
     kind = key["token_id"]
     if kind == "Qslow":
-        return FetchResult(False, error="timeout", timed_out=True)
+        return FetchResult(False, error="IPFS timeout", timed_out=True)
     if kind == "Qlocked":
         return FetchResult(False, error="lock held: repo.lock")
     if kind == "Qbroken":
@@ -123,3 +123,66 @@ def test_fetch_stage_follows_retry_policy(spark):
     assert tries == {"Qslow": 5, "Qlocked": 3, "Qbroken": 1, "Qlate": 3, "Qok": 1}
     finals = {r.token_id: (r.ok, r.data) for r in final_attempts(attempts).collect()}
     assert finals["Qlate"] == (True, "TRI 1 did:x") and finals["Qslow"][0] is False
+
+
+def test_sparse_row_ids_give_few_ranges():
+    starts, ends = sqlite_scan._ranges(1, 2**62, pages=10, rows_per_task=250_000)
+    assert len(starts) <= 2 and ends[-1] == 2**62
+    assert sqlite_scan._ranges(-5, 4, pages=1, rows_per_task=4) == ([-5], [4])
+    starts, ends = sqlite_scan._ranges(1, 1000, pages=10_000, rows_per_task=300)
+    assert starts == [1, 301, 601, 901] and ends == [300, 600, 900, 1000]
+
+
+def test_sync_opens_only_changed_files_and_retries_unreadable_ones(spark, scratch):
+    from tokenfleet.plans import sync
+    from tokenfleet.sources.store import TableStore
+    columns = ["did", "token_id"]
+    for node, token in (("n1", "Qa"), ("n2", "Qb")):
+        _make_db(f"{scratch}/fleet/{node}/db/tokens.db", columns, [(1, ["did:aaaaaaaaaa", token]), (2**61, ["did:aaaaaaaaaa", token + "far"])])
+    with open(f"{scratch}/fleet/n2/db/tokens.db", "r+b") as fh:
+        whole = fh.read()
+        fh.seek(0)
+        fh.write(b"damaged made-up header")
+    dirs = spark.createDataFrame([], "source_ip string, dir_path string, entries array<string>")
+    store = TableStore(spark, f"{scratch}/store")
+    store.ensure()
+
+    def run():
+        fleet, report = sync.scan_fleet(spark, f"{scratch}/fleet", "10.0.0.9", dirs, store.read("store_objects"), checkpoints=store.read("processed_sources"))
+        return fleet, {r.db_path.split("/")[-3]: r.status for r in report.collect()}, sync.run_incremental(store, fleet).first()
+
+    _, report, session = run()
+    assert report == {"n2": "unreadable"} and session.total_databases_processed == 1 and session.total_databases_found == 2
+    assert {r.token_id for r in store.read("token_records").collect()} == {"Qa", "Qafar"}
+    with open(f"{scratch}/fleet/n2/db/tokens.db", "r+b") as fh:
+        fh.write(whole)
+    fleet, report, session = run()
+    assert report == {} and {r.db_path.split("/")[-3] for r in fleet.tokens.collect()} == {"n2"}
+    assert session.total_databases_processed == 1 and store.read("token_records").count() == 4
+    assert run()[2].total_databases_processed == 0
+
+
+def test_sync_fetches_missing_payloads_and_keeps_every_attempt(spark, scratch):
+    from tokenfleet.operators.audit import refetch_backlog
+    from tokenfleet.plans import sync
+    from tokenfleet.sources.store import TableStore
+    tokens = ["Qok", "Qslow", "Qheld", "Qagain"]
+    _make_db(f"{scratch}/fleet/n1/db/tokens.db", ["did", "token_id"], [(i + 1, ["did:aaaaaaaaaa", t]) for i, t in enumerate(tokens)])
+    shop = f"{scratch}/fleet/n1/.ipfs"
+    dirs = spark.createDataFrame([("10.0.0.9", shop, ["config"])], "source_ip string, dir_path string, entries array<string>")
+    store = TableStore(spark, f"{scratch}/store")
+    store.ensure()
+    old = [("10.0.0.9", shop, "Qheld", 1, True, "OLD 1 did:z", None, None), ("10.0.0.9", shop, "Qagain", 5, False, None, "IPFS timeout", None)]
+    store.commit("store_objects", spark.createDataFrame(old, store.schemas["store_objects"]))
+    fleet, _ = sync.scan_fleet(spark, f"{scratch}/fleet", "10.0.0.9", dirs, store.read("store_objects"))
+    sync.run_incremental(store, fleet, fetcher=scripted_fetcher)
+    records = {r.token_id: r for r in store.read("token_records").collect()}
+    assert records["Qheld"].ipfs_data == "OLD 1 did:z" and records["Qok"].ipfs_data == records["Qagain"].ipfs_data == "TRI 2 did:y"
+    assert records["Qslow"].ipfs_error == "IPFS timeout"
+    attempts = store.read("store_objects")
+    assert {(r.token_id, r.attempt) for r in attempts.collect()} == {("Qok", 1), ("Qheld", 1), ("Qagain", 5), ("Qagain", 6), *(("Qslow", i) for i in range(1, 6))}
+    assert [r.token_id for r in refetch_backlog(store.read("token_records"), attempts).collect()] == ["Qslow"]
+
+    ids = spark.createDataFrame([(f"{scratch}/fleet/n1/db/tokens.db", t) for t in ("Qinfo", "Qok", " ")], "db_path string, token_id string")
+    stores = spark.createDataFrame([(f"{scratch}/fleet/n1/db/tokens.db", "10.0.0.9", shop)], "db_path string, source_ip string, ipfs_path string")
+    assert sync.run_info(store, ids, attempts, stores=stores, fetcher=scripted_fetcher).first().parsed == 2

@@ -3,6 +3,7 @@
 import contextlib
 import datetime as dt
 import io
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,7 @@ def test_sync_resumes_after_a_stop_between_records_and_checkpoints(spark, data_r
         stopped.setattr(sync, "_commit_checkpoints", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt()))
         with pytest.raises(KeyboardInterrupt):
             sync.run_incremental(store, fleet)
+    assert store.read("sync_sessions").where("status = 'INTERRUPTED' AND start_time >= '2024-06-01'").count() == 1
     records = store.read("token_records")
     before = records.count()
 
@@ -68,6 +70,21 @@ def test_sync_resumes_after_a_stop_between_records_and_checkpoints(spark, data_r
     assert before > 0 and sync.run_incremental(store, changed).first().total_databases_processed == 0
 
 
+def test_a_failed_run_leaves_its_session_and_errors(spark, data_root, scratch):
+    data = f"{data_root}/sf0.01"
+    store = store_from_tables(spark, f"{scratch}/store", data)
+    fleet = _fleet(spark, data)
+    broken = sync.Fleet(fleet.sources, fleet.tokens.withColumn("did", F.raise_error(F.lit("made-up failure")).cast("string")), fleet.store_dirs, fleet.objects)
+    before = store.read("sync_sessions").count()
+    with pytest.raises(Exception, match="made-up failure"):
+        sync.run_incremental(store, broken)
+    sessions = store.read("sync_sessions")
+    row = sessions.where(F.col("error_summary").contains("made-up failure")).first()
+    assert row.status == "FAILED" and row.end_time >= row.start_time and row.total_databases_found > 0
+    assert sessions.count() == before + 1
+    assert 0 < len(json.loads(row.error_summary)) <= 10
+
+
 def test_full_sync_of_odd_rows_gives_unique_ids_and_reads_each_file_once(spark, data_root, scratch):
     data = f"{data_root}/odd"
     store = store_from_tables(spark, f"{scratch}/store", data)

@@ -7,9 +7,13 @@ the same files on the next run and the newer-wins merge leaves the records as th
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import logging
+import time
 import uuid
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +22,11 @@ from ..functions.paths import node_name
 from ..functions.text import blank_to_null
 from ..functions.time import DEFAULT_NOW, epoch_micros, ts_literal
 from ..operators import clean, enrich, merge
-from ..schemas import MISSING_COLUMN, RECORD_COLUMNS, TOKEN_RECORDS
+from ..schemas import MISSING_COLUMN, RECORD_COLUMNS, STORE_OBJECTS, SYNC_SESSIONS, TOKEN_RECORDS
 from ..sources import listing, sqlite_scan
+from ..sources.fetch import FetchPolicy, fetch_content
 from ..sources.store import TableStore
+from ..tables import stored_once
 from .ids import assign_ids
 
 log = logging.getLogger("tokenfleet.sync")
@@ -36,29 +42,38 @@ class Fleet:
 
 
 def scan_fleet(spark, root: str, source_ip: str, store_dirs: DataFrame, objects: DataFrame,
-               file_name: str = "tokens.db") -> tuple[Fleet, DataFrame]:
+               file_name: str = "tokens.db", checkpoints: DataFrame | None = None) -> tuple[Fleet, DataFrame]:
     """Build a sync's inputs from node database files under ``root`` on one machine.
 
-    The listing's ``table_columns`` comes from probing each file (empty for a file without a token table,
-    NULL for an unreadable one), and the token rows from the SQLite reader.  Returns the fleet and the scan
-    report of files that yielded no rows; each of those is logged.
+    With ``checkpoints`` only files that changed since theirs are opened.  The listing's ``table_columns`` comes from probing
+    each opened file: empty for a file without a token table, NULL for one that could not be read or was not opened.
+    Returns the fleet and the scan report of opened files that yielded no rows.
     """
     files = listing.list_files(spark, root, file_name, source_ip)
-    probed = sqlite_scan.probe_files(files.select(F.col("path").alias("db_path")))
-    sources = files.join(probed.select(F.col("db_path").alias("path"), "table_columns"), "path", "left")
-    manifest = files.select(F.col("path").alias("db_path"), "source_ip",
-                            F.col("modification_time").alias("db_last_modified"),
-                            node_name(F.col("path")).alias("node_name"))
-    rows, report = sqlite_scan.scan_sources(manifest)
+    manifest = enrich.database_files(files, file_name)
+    if checkpoints is not None:
+        manifest = manifest.join(enrich.changed_sources(manifest, checkpoints).select("db_path"), "db_path")
+    probed = stored_once(sqlite_scan.probe_files(manifest))
+    rows, report = sqlite_scan.read_probed(probed)
+    opened = (probed.select("db_path", "table_columns")
+              .join(report.where(F.col("status") == "unreadable").select("db_path"), "db_path", "left_anti"))
+    sources = files.join(opened.withColumnRenamed("db_path", "path"), "path", "left")
     tokens = rows.select("db_path", "src_seq", "did", "token_id", "created_at", "created_at_type", "updated_at",
                          "updated_at_type", "token_status", "parent_token_id", "token_value")
     tokens = tokens.withColumns({f"{c}_type": F.coalesce(F.col(f"{c}_type"), F.lit("null"))
                                  for c in ("created_at", "updated_at")})
-    for bad in report.collect():
-        log.warning("node file %s yielded no rows: %s %s", bad.db_path, bad.status, bad.error or "")
+    log_report(report)
     return Fleet(sources, tokens, store_dirs, objects), report
 
 
+def log_report(report: DataFrame, examples: int = 20) -> None:
+    """Log how many files yielded no rows, with some of them; the report itself lists all."""
+    for found in report.groupBy("status").count().collect():
+        log.warning("%d node files yielded no rows: %s", found["count"], found.status)
+    for bad in report.limit(examples).collect():
+        log.warning("node file %s yielded no rows: %s %s", bad.db_path, bad.status, bad.error or "")
+
+
 def source_rows(fleet: Fleet, files: DataFrame) -> DataFrame:
     """Token rows of the given files, conformed, status-filtered, cleaned and tagged with their source."""
     listing = (clean.readable_sources(fleet.sources).select(F.col("path").alias("db_path"), "table_columns")
@@ -93,7 +108,7 @@ class SyncResult:
     session: DataFrame
 
 
-def _session_row(session_id: str, now, files: DataFrame, changed: DataFrame, tagged: DataFrame) -> DataFrame:
+def _session_row(session_id: str, start, end, files: DataFrame, changed: DataFrame, tagged: DataFrame) -> DataFrame:
     stats = tagged.agg(
         F.count(F.lit(1)).alias("total_records_processed"),
         F.count_if(F.col("ipfs_fetched")).alias("total_ipfs_success"),
@@ -101,21 +116,85 @@ def _session_row(session_id: str, now, files: DataFrame, changed: DataFrame, tag
         F.count_if(~F.col("quarantined")).alias("total_sql_inserts"),
         F.count_if(F.col("quarantined")).alias("total_sql_errors"),
         F.count_if(F.col("validation_errors").isNotNull()).alias("total_validation_errors"))
-    counts = files.agg(F.count(F.lit(1)).alias("total_databases_found"),
-                       F.array_join(F.array_sort(F.collect_set("source_ip")), ",").alias("source_ip")).crossJoin(
-        changed.agg(F.count(F.lit(1)).alias("total_databases_processed")))
+    counts = _found(files).crossJoin(changed.agg(F.count(F.lit(1)).alias("total_databases_processed")))
     return (counts.crossJoin(stats)
-            .select(F.lit(session_id).alias("session_id"), ts_literal(now).alias("start_time"),
-                    ts_literal(now).alias("end_time"), "source_ip", "total_databases_found",
+            .select(F.lit(session_id).alias("session_id"), ts_literal(start).alias("start_time"),
+                    ts_literal(end).alias("end_time"), "source_ip", "total_databases_found",
                     "total_databases_processed", "total_records_processed", "total_ipfs_success",
                     "total_ipfs_failures", "total_sql_inserts", "total_sql_errors", "total_validation_errors",
                     F.lit("COMPLETED").alias("status"), F.lit("[]").alias("error_summary")))
 
 
-def _built(fleet: Fleet, files: DataFrame, checkpoints: DataFrame, now):
+def _found(files: DataFrame) -> DataFrame:
+    return files.agg(F.count(F.lit(1)).alias("total_databases_found"),
+                     F.array_join(F.array_sort(F.collect_set("source_ip")), ",").alias("source_ip"))
+
+
+def _save_session(store: TableStore, row: DataFrame) -> None:
+    """Write one session row in place of the one with its id."""
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in SYNC_SESSIONS.fields if f.name not in row.columns}
+    store.commit("sync_sessions", merge.upsert_by_key(store.read("sync_sessions"), row.withColumns(missing), ["session_id"]))
+
+
+def _errors(stop: BaseException | None, when, most: int = 10) -> str:
+    """The last ``most`` errors behind a stopped run, the cause first, as a JSON list."""
+    found = []
+    while stop is not None:
+        found.append({"timestamp": when.isoformat(sep=" "), "type": type(stop).__name__, "message": str(stop)[:500]})
+        stop = stop.__cause__ or stop.__context__
+    return json.dumps(found[:most][::-1])
+
+
+@contextmanager
+def recorded_run(store: TableStore, files: DataFrame, session_id: str, now):
+    """Keep a session row for the enclosed run: ``RUNNING`` from its start, then ``FAILED`` or, when stopped by hand, ``INTERRUPTED``
+    with its errors.  The run itself writes the row of its success.  Yields a function that tells the run's present time."""
+    began = time.monotonic()
+    start = dt.datetime.fromisoformat(now) if isinstance(now, str) else now
+
+    def present() -> dt.datetime:
+        return start + dt.timedelta(seconds=time.monotonic() - began)
+
+    opened = _found(files).select(F.lit(session_id).alias("session_id"), ts_literal(start).alias("start_time"), "source_ip",
+                                  "total_databases_found", F.lit("RUNNING").alias("status"), F.lit("[]").alias("error_summary"))
+    _save_session(store, opened)
+    try:
+        yield present
+    except BaseException as stop:
+        status = "FAILED" if isinstance(stop, Exception) else "INTERRUPTED"
+        try:
+            held = store.read("sync_sessions").where(F.col("session_id") == session_id)
+            _save_session(store, held.withColumns({"end_time": ts_literal(present()), "status": F.lit(status),
+                                                   "error_summary": F.lit(_errors(stop, present()))}))
+        except Exception:
+            log.exception("the session row of the stopped run could not be written")
+        raise
+
+
+def _todo(fleet: Fleet, checkpoints: DataFrame) -> DataFrame:
+    """Changed files with their content store.  Unreadable files are left out, so they get no checkpoint and are tried again."""
+    files = enrich.database_files(fleet.sources.where(F.col("table_columns").isNotNull()))
     changed = enrich.changed_sources(files, checkpoints).select("db_path")
-    todo = enrich.resolve_stores(files.join(changed, "db_path", "inner"), fleet.store_dirs)
-    return changed, todo, clean.quarantine_split(build_records(source_rows(fleet, todo), fleet, now))
+    return enrich.resolve_stores(files.join(changed, "db_path", "inner"), fleet.store_dirs)
+
+
+def _built(fleet: Fleet, todo: DataFrame, now) -> DataFrame:
+    return clean.quarantine_split(build_records(source_rows(fleet, todo), fleet, now))
+
+
+def fetch_missing(store: TableStore, keys: DataFrame, fetcher, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+    """Fetch the payloads of ``keys (source_ip, ipfs_path, token_id)`` that no recorded attempt has fetched yet.
+
+    Every attempt is added to the store's ``store_objects`` table, numbered after the key's earlier ones; returns that table."""
+    key = list(enrich.STORE_KEY)
+    tried = (enrich.final_attempts(store.read("store_objects"))
+             .select(*key, F.col("ok").alias("__ok"), F.col("attempt").alias("__tried")))
+    missing = (keys.select(*key).dropna().distinct().join(tried, key, "left")
+               .where(~F.coalesce(F.col("__ok"), F.lit(False))).select(*key))
+    attempts = fetch_content(missing, fetcher, policy).join(tried.drop("__ok"), key, "left")
+    numbered = attempts.withColumn("attempt", (F.col("attempt") + F.coalesce("__tried", F.lit(0))).cast("int"))
+    store.append("store_objects", numbered.select(*STORE_OBJECTS.fieldNames()))
+    return store.read("store_objects")
 
 
 def plan_incremental(store, fleet: Fleet, now=DEFAULT_NOW, full: bool = False,
@@ -128,14 +207,15 @@ def plan_incremental(store, fleet: Fleet, now=DEFAULT_NOW, full: bool = False,
     if full:
         checkpoints = checkpoints.limit(0)
         records = records.limit(0)
-    changed, todo, tagged = _built(fleet, files, checkpoints, now)
+    todo = _todo(fleet, checkpoints)
+    tagged = _built(fleet, todo, now)
     good = assign_ids(tagged.where(~F.col("quarantined")), records)
     merged = merge.merge_newer(records, to_records(good), null_is_oldest=True)
-    loaded = merged.join(changed, "db_path", "left_semi")
+    loaded = merged.join(todo.select("db_path"), "db_path", "left_semi")
     new_checkpoints = merge.upsert_checkpoints(checkpoints, todo, loaded, now)
     quarantined = tagged.where(F.col("quarantined")).select(*RECORD_COLUMNS[1:], "violations")
     return SyncResult(session_id, merged, quarantined, new_checkpoints,
-                      _session_row(session_id, now, files, changed, tagged))
+                      _session_row(session_id, now, now, files, todo, tagged))
 
 
 def _commit_checkpoints(store: TableStore, now) -> None:
@@ -145,9 +225,13 @@ def _commit_checkpoints(store: TableStore, now) -> None:
                                                                now, empty_files=True))
 
 
-def run_incremental(store: TableStore, fleet: Fleet, now=DEFAULT_NOW, full: bool = False) -> DataFrame:
+def run_incremental(store: TableStore, fleet: Fleet, now=DEFAULT_NOW, full: bool = False, fetcher=None,
+                    policy: FetchPolicy = FetchPolicy()) -> DataFrame:
     """Sync changed node files into the store and return the run's session row.
 
+    Payloads come from the recorded attempts in ``fleet.objects``.  With a ``fetcher`` (see :mod:`tokenfleet.sources.fetch`) they come from
+    the store's own ``store_objects`` table, after those still missing there have been fetched.
+
     The built rows (cleaned, enriched, validated) are first written as a staging table, beside the list of their files.  That
     cuts their lineage: the merge, the quarantine, the checkpoints and the session counters all read the staged rows, and a lost
     executor costs a re-read rather than a recomputation.  Commit order is records, quarantine, checkpoints, session.  The
@@ -156,33 +240,33 @@ def run_incremental(store: TableStore, fleet: Fleet, now=DEFAULT_NOW, full: bool
     syncs whatever has changed since.
     """
     store.ensure()
-    tag = f"after-checkpoints-v{store.version('processed_sources')}"
-    if store.has_tag("token_records", tag):
-        _quarantine(store, tag)
-        _commit_checkpoints(store, now)
-    if full:
-        reset_tables(store, "records")
     session_id = str(uuid.uuid4())
-    tag = f"after-checkpoints-v{store.version('processed_sources')}"
     files = enrich.database_files(fleet.sources)
-    changed, todo, tagged = _built(fleet, files, store.read("processed_sources"), now)
-    store.commit("sync_files", todo, tag=session_id)
-    store.commit("sync_staging", tagged, tag=session_id)
-    todo, staged = store.read("sync_files"), store.read("sync_staging")
-    missing_store = enrich.sources_without_store(todo).count()
-    if missing_store:
-        log.warning("%d changed node files have no content store; their rows are synced unfetched", missing_store)
-    records = store.read("token_records")
-    good = assign_ids(staged.where(~F.col("quarantined")), records)
-    rows, scope = merge.merge_newer_in_scope(records, to_records(good), null_is_oldest=True)
-    # Only the touched nodes' partitions are written; the rest of the table is reused as it is.
-    store.commit_partitions("token_records", rows, scope, merge.SCOPE, tag=tag)
-    _quarantine(store, tag)
-    _commit_checkpoints(store, now)
-    session = _session_row(session_id, now, files, todo, staged)
-    sessions = store.read("sync_sessions")
-    store.commit("sync_sessions", sessions.join(session.select("session_id"), "session_id", "left_anti")
-                 .unionByName(session))
+    with recorded_run(store, files, session_id, now) as present:
+        tag = f"after-checkpoints-v{store.version('processed_sources')}"
+        if store.has_tag("token_records", tag):
+            _quarantine(store, tag)
+            _commit_checkpoints(store, now)
+        if full:
+            reset_tables(store, "records")
+        tag = f"after-checkpoints-v{store.version('processed_sources')}"
+        store.commit("sync_files", _todo(fleet, store.read("processed_sources")), tag=session_id)
+        todo = store.read("sync_files")
+        if fetcher is not None:
+            fleet = replace(fleet, objects=fetch_missing(store, source_rows(fleet, todo), fetcher, policy))
+        store.commit("sync_staging", _built(fleet, todo, now), tag=session_id)
+        staged = store.read("sync_staging")
+        missing_store = enrich.sources_without_store(todo).count()
+        if missing_store:
+            log.warning("%d changed node files have no content store; their rows are synced unfetched", missing_store)
+        records = store.read("token_records")
+        good = assign_ids(staged.where(~F.col("quarantined")), records)
+        rows, scope = merge.merge_newer_in_scope(records, to_records(good), null_is_oldest=True)
+        # Only the touched nodes' partitions are written; the rest of the table is reused as it is.
+        store.commit_partitions("token_records", rows, scope, merge.SCOPE, tag=tag)
+        _quarantine(store, tag)
+        _commit_checkpoints(store, now)
+        _save_session(store, _session_row(session_id, now, present(), files, todo, staged))
     return store.read("sync_sessions").where(F.col("session_id") == session_id)
 
 
@@ -233,18 +317,16 @@ def plan_essential(records: DataFrame, fleet: Fleet, now=DEFAULT_NOW) -> DataFra
 def run_essential(store: TableStore, fleet: Fleet, now=DEFAULT_NOW) -> DataFrame:
     """Metadata-only sync ignoring checkpoints; commits records and a session row, returns the records."""
     store.ensure()
-    records = store.read("token_records")
-    source = assign_ids(essential_source(fleet), records)
-    scope = source.select(*merge.SCOPE).distinct()
-    # Only the nodes of the scanned files can change, so only their partitions are rewritten.
-    in_scope = records.join(scope, list(merge.SCOPE), "left_semi")
-    store.commit_partitions("token_records", merge.merge_essential(in_scope, source, now), scope, merge.SCOPE)
-    session = store.spark.createDataFrame(
-        [(str(uuid.uuid4()), None, None, "fleet", "COMPLETED", "[]")],
-        "session_id string, start_time timestamp_ntz, end_time timestamp_ntz, source_ip string, status string, "
-        "error_summary string").withColumns({"start_time": ts_literal(now), "end_time": ts_literal(now)})
-    sessions = store.read("sync_sessions")
-    store.commit("sync_sessions", sessions.unionByName(session, allowMissingColumns=True))
+    session_id = str(uuid.uuid4())
+    with recorded_run(store, enrich.database_files(fleet.sources), session_id, now) as present:
+        records = store.read("token_records")
+        source = assign_ids(essential_source(fleet), records)
+        scope = source.select(*merge.SCOPE).distinct()
+        # Only the nodes of the scanned files can change, so only their partitions are rewritten.
+        in_scope = records.join(scope, list(merge.SCOPE), "left_semi")
+        store.commit_partitions("token_records", merge.merge_essential(in_scope, source, now), scope, merge.SCOPE)
+        held = store.read("sync_sessions").where(F.col("session_id") == session_id)
+        _save_session(store, held.withColumns({"end_time": ts_literal(present()), "status": F.lit("COMPLETED")}))
     return store.read("token_records")
 
 
@@ -268,15 +350,21 @@ def plan_info(info: DataFrame, ft_ids: DataFrame, objects: DataFrame, now=DEFAUL
     return merge.upsert_info(info, parsed, now)
 
 
-def run_info(store: TableStore, ft_ids: DataFrame, objects: DataFrame, now=DEFAULT_NOW) -> DataFrame:
-    """Fetch, parse and upsert token info; returns the counts of ids parsed and rejected."""
+def run_info(store: TableStore, ft_ids: DataFrame, objects: DataFrame, now=DEFAULT_NOW, stores: DataFrame | None = None,
+             fetcher=None, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+    """Parse and upsert token info; returns the counts of ids parsed and rejected.
+
+    Payloads come from the recorded attempts in ``objects``.  With a ``fetcher`` those still missing are fetched first, from the content store
+    that ``stores (db_path, source_ip, ipfs_path)`` names for each id's file."""
     store.ensure(["token_info"])
+    if fetcher is not None:
+        keys = ft_ids.withColumn("token_id", blank_to_null(F.col("token_id"))).join(stores.select("db_path", "source_ip", "ipfs_path"), "db_path")
+        objects = fetch_missing(store, keys, fetcher, policy)
     parsed = parsed_info(ft_ids, objects)
     store.commit("token_info", merge.upsert_info(store.read("token_info"), parsed.where(F.col("accepted")), now))
     return parsed.agg(F.count_if(F.col("accepted")).alias("parsed"), F.count_if(~F.col("accepted")).alias("rejected"))
 
 
-
 # --- expected-result SQL -----------------------------------------------------------------------------
 
 _WS = r"[\pZ\t\n\x0b\x0c\r\x1c-\x1f\x85]"

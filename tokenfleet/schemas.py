@@ -92,12 +92,25 @@ TOKEN_INFO = T.StructType([
     T.StructField("last_updated", T.TimestampNTZType()),
 ])
 
+# Every attempt to fetch a payload from a content store.
+STORE_OBJECTS = T.StructType([
+    T.StructField("source_ip", T.StringType()),
+    T.StructField("ipfs_path", T.StringType()),
+    T.StructField("token_id", T.StringType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("ok", T.BooleanType()),
+    T.StructField("data", T.StringType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
+])
+
 # Target tables of a store and their schemas.
 STORE_TABLES = {
     "token_records": TOKEN_RECORDS,
     "processed_sources": PROCESSED_SOURCES,
     "sync_sessions": SYNC_SESSIONS,
     "token_info": TOKEN_INFO,
+    "store_objects": STORE_OBJECTS,
 }
 
 # Not-null and length limits of the central records table: (column, may be NULL, maximum characters).

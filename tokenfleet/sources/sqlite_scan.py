@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_by_value
 from ..schemas import TOKEN_COLUMNS
+from ..tables import stored_once
 
 ship_by_value(__name__)
 
@@ -25,43 +26,56 @@ TOKEN_TABLE = "TokensTable"
 ID_TABLE = "FTTokenTable"
 
 PROBE_SCHEMA = ("db_path string, location string, status string, table_columns array<string>, "
-                "min_rowid bigint, max_rowid bigint, error string")
+                "starts array<bigint>, ends array<bigint>, error string")
+_PROBED = ["db_path", "location", "status", "table_columns", "starts", "ends", "error"]
+# A rowid range covers at least this many of the file's pages, so a few very large row ids make no long list of ranges.
+PAGES_PER_RANGE = 64
 
 
 def _connect(location: str) -> sqlite3.Connection:
     return sqlite3.connect(f"file:{location}?mode=ro", uri=True, timeout=30)
 
 
-def _probe_one(db_path: str, location: str, table: str):
+def _ranges(low: int, high: int, pages: int, rows_per_task: int) -> tuple[list[int], list[int]]:
+    """First and last row ids of the ranges that cover ``low`` to ``high``."""
+    step = max(rows_per_task, (high - low) // (pages // PAGES_PER_RANGE + 1) + 1)
+    starts = list(range(low, high + 1, step))
+    return starts, [*(s - 1 for s in starts[1:]), high]
+
+
+def _probe_one(db_path: str, location: str, table: str, rows_per_task: int):
     try:
         con = _connect(location)
         try:
             found = con.execute("SELECT name FROM sqlite_master WHERE type = 'table' AND name = ?", (table,)).fetchone()
             if found is None:
-                return (db_path, location, "no_table", [], None, None, None)
+                return (db_path, location, "no_table", [], [], [], None)
             cols = [r[1] for r in con.execute(f'PRAGMA table_info("{table}")').fetchall()]
-            lo, hi = con.execute(f'SELECT min(rowid), max(rowid) FROM "{table}"').fetchone()
-            return (db_path, location, "ok", cols, lo, hi, None)
+            # Two statements: each looks up one end of the table, while a joint one would read all of it.
+            low, high = (con.execute(f'SELECT {end}(rowid) FROM "{table}"').fetchone()[0] for end in ("min", "max"))
+            pages = con.execute("PRAGMA page_count").fetchone()[0]
+            starts, ends = ([], []) if low is None else _ranges(low, high, pages, rows_per_task)
+            return (db_path, location, "ok", cols, starts, ends, None)
         finally:
             con.close()
     except sqlite3.Error as exc:
         return (db_path, location, "unreadable", None, None, None, str(exc)[:500])
 
 
-def _probe_batches(table: str):
+def _tasks(df: DataFrame) -> int:
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
+
+
+def probe_files(manifest: DataFrame, table: str = TOKEN_TABLE, rows_per_task: int = 250_000) -> DataFrame:
+    """One row per file: status ('ok', 'no_table' or 'unreadable'), the table's columns and the rowid ranges to read it in."""
     def probe(batches):
         for pdf in batches:
-            rows = [_probe_one(p, loc, table) for p, loc in zip(pdf["db_path"], pdf["location"])]
-            yield pd.DataFrame(rows, columns=["db_path", "location", "status", "table_columns", "min_rowid",
-                                              "max_rowid", "error"])
-    return probe
-
+            yield pd.DataFrame([_probe_one(p, loc, table, rows_per_task) for p, loc in zip(pdf["db_path"], pdf["location"])], columns=_PROBED)
 
-def probe_files(manifest: DataFrame, table: str = TOKEN_TABLE) -> DataFrame:
-    """One row per file: status ('ok', 'no_table' or 'unreadable'), the table's columns and rowid span."""
     location = F.coalesce(F.col("location"), F.col("db_path")) if "location" in manifest.columns else F.col("db_path")
     files = manifest.select("db_path", location.alias("location")).distinct()
-    return files.mapInPandas(_probe_batches(table), PROBE_SCHEMA)
+    # A fixed number of tasks: the rows are tiny, but each one opens a file.
+    return files.repartition(_tasks(files)).mapInPandas(probe, PROBE_SCHEMA)
 
 
 def _render(value):
@@ -72,35 +86,50 @@ def _render(value):
     return str(value)
 
 
-def _read_batches(table: str, columns):
-    names = ["db_path", "src_seq"] + [c for col in columns for c in (col, f"{col}_type")]
+def _read_batches(table: str, columns, rows_per_batch: int = 20_000):
+    names = ["db_path", "src_seq"] + [c for col in columns for c in (col, f"{col}_type")] + ["error"]
+
+    def line(db_path, present, rec):
+        values = dict(zip(present, zip(rec[1::2], rec[2::2])))
+        out = [db_path, rec[0]]
+        for c in columns:
+            value, kind = values.get(c, (None, None))
+            out += [_render(value), kind]
+        return out + [None]
 
     def read(batches):
         for pdf in batches:
-            out = []
             for row in pdf.itertuples(index=False):
                 present = [c for c in columns if c in set(row.table_columns)]
                 select = ", ".join(["rowid"] + [f'"{c}", typeof("{c}")' for c in present])
                 try:
                     con = _connect(row.location)
                     try:
-                        cur = con.execute(f'SELECT {select} FROM "{table}" WHERE rowid BETWEEN ? AND ?',
-                                          (int(row.lo), int(row.hi)))
-                        for rec in cur:
-                            values = dict(zip(present, zip(rec[1::2], rec[2::2])))
-                            line = [row.db_path, rec[0]]
-                            for c in columns:
-                                v, t = values.get(c, (None, None))
-                                line += [_render(v), t]
-                            out.append(line)
+                        cur = con.execute(f'SELECT {select} FROM "{table}" WHERE rowid BETWEEN ? AND ?', (int(row.lo), int(row.hi)))
+                        while found := cur.fetchmany(rows_per_batch):
+                            yield pd.DataFrame([line(row.db_path, present, rec) for rec in found], columns=names)
                     finally:
                         con.close()
-                except sqlite3.Error:
-                    continue
-            yield pd.DataFrame(out, columns=names)
+                except sqlite3.Error as exc:
+                    yield pd.DataFrame([[row.db_path] + [None] * (len(names) - 2) + [str(exc)[:500]]], columns=names)
     return read
 
 
+def read_probed(probed: DataFrame, table: str = TOKEN_TABLE, columns=TOKEN_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """Read ``table`` from the files that :func:`probe_files` found readable; returns ``(rows, report)`` as :func:`scan_tables` does.
+
+    The files are read once, into the session's checkpoint folder.  A file of which any part could not be read, such as a locked
+    one, is reported as unreadable and gives no rows."""
+    ranges = (probed.where(F.col("status") == "ok").withColumn("range", F.explode(F.arrays_zip("starts", "ends")))
+              .select("db_path", "location", "table_columns", F.col("range.starts").alias("lo"), F.col("range.ends").alias("hi")))
+    schema = "db_path string, src_seq bigint, " + ", ".join(f"{c} string, {c}_type string" for c in columns) + ", error string"
+    read = stored_once(ranges.repartition(_tasks(ranges)).mapInPandas(_read_batches(table, list(columns)), schema))
+    failed = (read.where(F.col("error").isNotNull()).groupBy("db_path").agg(F.min("error").alias("error"))
+              .select("db_path", F.lit("unreadable").alias("status"), "error"))
+    rows = read.where(F.col("error").isNull()).drop("error").join(failed.select("db_path"), "db_path", "left_anti")
+    return rows, probed.where(F.col("status") != "ok").select("db_path", "status", "error").unionByName(failed)
+
+
 def scan_tables(manifest: DataFrame, table: str = TOKEN_TABLE, columns=TOKEN_COLUMNS,
                 rows_per_task: int = 250_000) -> tuple[DataFrame, DataFrame]:
     """Read ``table`` from every manifest file.
@@ -109,17 +138,7 @@ def scan_tables(manifest: DataFrame, table: str = TOKEN_TABLE, columns=TOKEN_COL
     when the file lacks it) and ``<column>_type`` with its storage class; the report lists every file that
     was unreadable or had no such table.
     """
-    probed = probe_files(manifest, table)
-    readable = probed.where(F.col("status") == "ok").where(F.col("min_rowid").isNotNull())
-    ranges = (readable.withColumn("lo", F.explode(F.sequence(F.col("min_rowid"), F.col("max_rowid"),
-                                                             F.lit(rows_per_task).cast("bigint"))))
-              .withColumn("hi", F.col("lo") + F.lit(rows_per_task - 1))
-              .select("db_path", "location", "table_columns", "lo", "hi"))
-    schema = "db_path string, src_seq bigint, " + ", ".join(f"{c} string, {c}_type string" for c in columns)
-    n = max(1, int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
-    rows = ranges.repartition(n).mapInPandas(_read_batches(table, list(columns)), schema)
-    report = probed.where(F.col("status") != "ok").select("db_path", "status", "error")
-    return rows, report
+    return read_probed(stored_once(probe_files(manifest, table, rows_per_task)), table, columns)
 
 
 def scan_sources(manifest: DataFrame, table: str = TOKEN_TABLE, columns=TOKEN_COLUMNS) -> tuple[DataFrame, DataFrame]:

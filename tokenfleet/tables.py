@@ -28,3 +28,11 @@ def work_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(value)
         value = spark.sparkContext.getCheckpointDir()
     return value
+
+
+def stored_once(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and return it read from the shared checkpoint folder, so that later steps never repeat the work behind it."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(work_dir(df.sparkSession))
+    return df.checkpoint()
