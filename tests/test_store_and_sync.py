@@ -185,10 +185,20 @@ def test_compaction_keeps_the_rows_of_all_layers(spark, scratch):
     expected = [("n1", 0), ("n2", 4), ("n3", 4)]
     assert sorted((r.node_name, r.v) for r in store.read("t").collect()) == expected
     store.compact("t", ["source_ip", "node_name"])
-    assert len(store._layers(store._head("t"))) == 1
+    assert len(store.layers("t")) == 1
     assert sorted((r.node_name, r.v) for r in store.read("t").collect()) == expected
 
 
+def test_a_layer_on_an_existing_table_is_read_without_its_folder_name(spark, scratch):
+    schema = "v int"
+    spark.createDataFrame([(1,)], schema).write.parquet(f"{scratch}/base/t.parquet")
+    schemas = {"t": spark.createDataFrame([], schema).schema}
+    TableStore(spark, f"{scratch}/store", schemas, base_dir=f"{scratch}/base").append("t", spark.createDataFrame([(2,)], schema))
+    later = TableStore(spark, f"{scratch}/store", schemas)
+    later.append("t", spark.createDataFrame([(3,)], schema))
+    assert sorted(r.v for r in TableStore(spark, f"{scratch}/store", schemas).read("t").collect()) == [1, 2, 3]
+
+
 def test_a_failed_write_does_not_block_the_table(spark, scratch):
     schema = "source_ip string, v int"
     store = TableStore(spark, f"{scratch}/failed", {"t": spark.createDataFrame([], schema).schema})

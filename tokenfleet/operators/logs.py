@@ -130,14 +130,25 @@ def correlation_chains(events: DataFrame) -> DataFrame:
                          at(F.col("__last")).alias("last_line"), F.transform("__m", lambda s: s["message"]).alias("messages"))
 
 
+# Lines of a log file that one task puts in order.
+LINES_PER_CHUNK = 1 << 16
+
+
 def error_timeline(lines: DataFrame, now=DEFAULT_NOW, hours: float = 24) -> DataFrame:
     """Error events of the error logs since the cutoff, each with the stack-trace lines that follow it."""
     parsed = parse_logs(error_lines(lines))
     kept = parsed.where(~F.coalesce(F.col("timestamp") < minus_hours(now, hours), F.lit(False)))
     is_event = F.coalesce(F.col("level").isin("ERROR", "CRITICAL"), F.lit(False))
-    w = Window.partitionBy("file_path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = kept.withColumn("__event", F.sum(is_event.cast("int")).over(w)).withColumn("__is_event", is_event)
-    traces = (numbered.where(~F.col("__is_event") & (F.col("__event") > 0) & F.col("raw_line").contains("Stack Trace:"))
+    # A line belongs to the last event up to it: the last one in its chunk of the file, else the last of the chunks before.
+    marked = (kept.withColumn("__is_event", is_event).withColumn("__chunk", F.floor(F.col("line_no") / F.lit(LINES_PER_CHUNK)))
+              .withColumn("__at", F.when(is_event, F.col("line_no"))))
+    inside = Window.partitionBy("file_path", "__chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("file_path").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (marked.groupBy("file_path", "__chunk").agg(F.max("__at").alias("__last"))
+               .select("file_path", "__chunk", F.max("__last").over(before).alias("__carried")))
+    numbered = (marked.withColumn("__own", F.max("__at").over(inside)).join(carried, ["file_path", "__chunk"])
+                .withColumn("__event", F.coalesce("__own", "__carried")))
+    traces = (numbered.where(~F.col("__is_event") & F.col("__event").isNotNull() & F.col("raw_line").contains("Stack Trace:"))
               .groupBy("file_path", "__event")
               .agg(F.array_sort(F.collect_list(F.struct("line_no", F.col("raw_line").alias("t")))).alias("__t")))
     events = numbered.where(F.col("__is_event"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.paths import node_name
+from ..operators.windows import rank_within
 
 
 def list_files(spark: SparkSession, root: str, glob: str = "*", source_ip: str | None = None) -> DataFrame:
@@ -33,12 +34,10 @@ def read_log_files(spark: SparkSession, root: str, glob: str = "*.log") -> DataF
     """Lines of the log files under ``root`` as ``file_path``, 1-based ``line_no`` and ``line``.
 
     Text files carry no row index, so order is taken at the scan: the split's start offset within its file,
-    then the row's position within its task.  Line numbers come from a window per file, which log rotation
-    keeps to a bounded size.
+    then the row's position within its task.  Each split is numbered on its own and moved by the lines of earlier ones.
     """
     raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root)
            .select(F.regexp_replace(F.col("_metadata.file_path"), "^file:", "").alias("file_path"),
                    F.col("_metadata.file_block_start").alias("__start"),
                    F.monotonically_increasing_id().alias("__pos"), F.col("value").alias("line")))
-    w = Window.partitionBy("file_path").orderBy("__start", "__pos")
-    return raw.withColumn("line_no", F.row_number().over(w).cast("bigint")).select("file_path", "line_no", "line")
+    return rank_within(raw, ["file_path"], [F.col("__pos")], F.col("__start"), "line_no").select("file_path", "line_no", "line")
