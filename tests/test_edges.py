@@ -12,6 +12,8 @@ from tokenfleet.functions.text import int32_or_null
 from tokenfleet.operators import clean, enrich, logs, merge, windows
 from tokenfleet.schemas import MISSING_COLUMN, TOKEN_RECORDS
 
+from .conftest import rows_of
+
 T = dt.datetime
 
 
@@ -189,3 +191,10 @@ def test_one_bad_value_never_stops_a_job(spark):
     assert out[:7] == [None] * 7 and out[7] == dt.datetime(2024, 3, 1, 10) == out[8]
     numbers = spark.createDataFrame([("7\n",), ("7",), ("+7",)], "v string")
     assert [r.n for r in numbers.select(int32_or_null(F.col("v")).alias("n")).collect()] == [None, 7, 7]
+
+
+def test_stack_traces_find_their_event_across_chunks(spark, data_root, monkeypatch):
+    lines = spark.read.parquet(f"{data_root}/sf0.01/log_lines.parquet")
+    whole = rows_of(logs.error_timeline(lines))
+    monkeypatch.setattr(logs, "LINES_PER_CHUNK", 2)
+    assert any(row[-1] for row in whole) and rows_of(logs.error_timeline(lines)) == whole

@@ -205,10 +205,12 @@ def record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful fetches parsed into token name, number and creator, with a flag for rejected payloads."""
-    fetched = read_table(spark, data_dir, "store_objects").where(F.col("ok")).dropDuplicates()
-    return clean.parse_payloads(fetched).select("source_ip", "ipfs_path", "token_id", "attempt", "token_name",
-                                                "token_number", "creator_did", "accepted")
+    """Successful fetches parsed into token name, number and creator, with a flag for rejected payloads, whose count the run
+    reports as the observed metric ``payloads.rejected``."""
+    parsed = clean.parse_payloads(read_table(spark, data_dir, "store_objects").where(F.col("ok")))
+    # Repeats go after parsing, so that no payload text is shuffled.
+    return (parsed.select("source_ip", "ipfs_path", "token_id", "attempt", "token_name", "token_number", "creator_did", "accepted")
+            .distinct().observe("payloads", F.count_if(~F.col("accepted")).alias("rejected")))
 
 
 def retryable_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.paths import last_segment, node_name
 from ..functions.text import blank_to_null, contains_any, parse_payload_columns, strip_ws
 from ..functions.time import MICROS_PER_SECOND, from_epoch_micros
 from ..schemas import (KNOWN_STATUS_WORDS, MISSING_COLUMN, RECORD_LIMITS, SYNCED_STATUS_CODES, TOKEN_COLUMNS)
@@ -95,13 +94,6 @@ def _timestamp_from_clean(cleaned: Column, parts: Column) -> Column:
                                            field(4).cast("int"), field(5).cast("int"), seconds))
 
 
-def parse_text_timestamp(text: Column) -> Column:
-    """Accept ``date[ T]time[.1-6 digits]`` after deleting every ``Z`` and ``+00:00``; other offsets, bare
-    dates, 7+ fraction digits, digits-only or empty text give NULL."""
-    cleaned = _cleaned_text(text)
-    return _timestamp_from_clean(cleaned, F.split(cleaned, "[-: T.]"))
-
-
 def epoch_seconds_to_ts(value: Column) -> Column:
     """Epoch seconds (integer or real) to UTC, the fraction rounded half-even to the microsecond; NULL outside the years 1 to 9999."""
     number = value.try_cast("double")
@@ -111,13 +103,6 @@ def epoch_seconds_to_ts(value: Column) -> Column:
     return F.when(d.isNotNull(), from_epoch_micros(micros))
 
 
-def normalize_timestamp(value: Column, storage_class: Column) -> Column:
-    """Read a stored timestamp according to its storage class; anything not accepted is NULL."""
-    return (F.when(storage_class.isin("integer", "real"), epoch_seconds_to_ts(value))
-            .when(storage_class == "text", parse_text_timestamp(value))
-            .otherwise(F.lit(None).cast("timestamp_ntz")))
-
-
 def normalize_timestamps(tokens: DataFrame, columns=("created_at", "updated_at")) -> DataFrame:
     """Replace each raw timestamp column with its UTC ``timestamp_ntz`` using ``<column>_type``.
 
@@ -205,20 +190,6 @@ def quarantine_split(batch: DataFrame, limits=RECORD_LIMITS) -> DataFrame:
             .withColumn("quarantined", F.size("violations") > 0))
 
 
-def project_essential(tokens: DataFrame) -> DataFrame:
-    """Metadata-only view of source rows: ``did`` and ``token_id`` stripped, blank replaced by the
-    missing-column text, node name from the path."""
-    return tokens.withColumns({
-        "did": F.coalesce(blank_to_null(F.col("did")), F.lit(MISSING_COLUMN)),
-        "token_id": F.coalesce(blank_to_null(F.col("token_id")), F.lit(MISSING_COLUMN)),
-        "node_name": node_name(F.col("db_path")),
-    })
-
-
-def is_database_file(path: Column, file_name: str = "tokens.db") -> Column:
-    return last_segment(path) == F.lit(file_name)
-
-
 # --- expected-result SQL -----------------------------------------------------------------------------
 
 # White space as Python's str.strip sees it, for the expected-result SQL.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.paths import ancestor_folders, last_segment, node_name
 from ..functions.text import strip_ws
 from ..functions.time import epoch_seconds_floor, seconds_between
-from ..schemas import DEFAULT_STORE_FALLBACKS, NO_STORE_ERROR, STORE_MARKERS, TIMEOUT_ERROR, UNKNOWN_ERROR
+from ..schemas import DEFAULT_STORE_FALLBACKS, NO_STORE_ERROR, STORE_MARKERS, UNKNOWN_ERROR
 
 STORE_KEY = ("source_ip", "ipfs_path", "token_id")
 
@@ -115,12 +115,6 @@ def enrich_content(records: DataFrame, finals: DataFrame) -> DataFrame:
                          data.alias("ipfs_data"), fetched.alias("ipfs_fetched"), error.cast("string").alias("ipfs_error"))
 
 
-def fetch_outcome_error(timed_out, message):
-    """Error text of a failed fetch: a fixed text for timeouts, else the first 500 characters or a default."""
-    return F.when(timed_out, F.lit(TIMEOUT_ERROR)).otherwise(F.coalesce(F.substring(message, 1, 500),
-                                                                        F.lit(UNKNOWN_ERROR)))
-
-
 def conflicting_payloads(rows: DataFrame) -> DataFrame:
     """Tokens with more than one distinct payload among rows that have one; nodes counted over those rows."""
     with_payload = rows.where(F.col("payload").isNotNull())

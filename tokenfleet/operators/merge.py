@@ -279,8 +279,3 @@ GROUP BY e.session_id
 def upsert_by_key(target: DataFrame, rows: DataFrame, key) -> DataFrame:
     """Replace target rows whose key occurs in ``rows`` and add the new keys."""
     return target.join(rows.select(*key).distinct(), list(key), "left_anti").unionByName(rows.select(*target.columns))
-
-
-def rejected_count(parsed: DataFrame) -> int:
-    """Number of payloads that did not parse (``accepted`` false)."""
-    return parsed.where(~F.col("accepted")).count()
