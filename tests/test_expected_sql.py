@@ -5,9 +5,9 @@ import os
 import pytest
 
 from tokenfleet import jobs
-from tokenfleet.operators import audit, clean, enrich, logs, merge, reports, windows
+from tokenfleet.operators import audit, clean, enrich, ledger, logs, merge, reports, windows
 from tokenfleet.plans import audit as audit_plan
-from tokenfleet.plans import maintenance, sync
+from tokenfleet.plans import log_report, maintenance, sync
 from tokenfleet.streaming import alerts, rates, throttle
 
 from .conftest import duck, rows_of, sql_rows
@@ -95,7 +95,16 @@ PAIRS = {
     "essential_sync": sync.ESSENTIAL_SYNC_SQL,
     "repair_store": maintenance.REPAIR_STORE_SQL,
     "store_reset": maintenance.STORE_RESET_SQL,
+    "central_gaps": ledger.CENTRAL_GAPS_SQL,
+    "ownership_conflicts": ledger.OWNERSHIP_CONFLICTS_SQL,
+    "token_families": ledger.TOKEN_FAMILIES_SQL,
+    "unsynced_changes": ledger.UNSYNCED_CHANGES_SQL,
+    "log_report_sections": log_report.LOG_REPORT_SECTIONS_SQL,
+    "close_stale_sessions": merge.CLOSE_STALE_SESSIONS_SQL,
+    "forced_refetch": enrich.FORCED_REFETCH_SQL,
 }
+# Columns that these jobs also return and their SQL leaves out: texts that have tests of their own.
+LEFT_OUT = {"close_stale_sessions": "error_summary", "forced_refetch": "validation_errors"}
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -111,7 +120,7 @@ def folder(request, data_root):
 @pytest.mark.parametrize("name", sorted(PAIRS))
 def test_job_matches_expected_sql(spark, folder, name):
     path, con = folder
-    df = getattr(jobs, name)(spark, path)
+    df = getattr(jobs, name)(spark, path).drop(LEFT_OUT.get(name, ""))
     cols, expected = sql_rows(con, PAIRS[name])
     assert df.columns == cols
     assert rows_of(df) == expected

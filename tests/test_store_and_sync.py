@@ -4,12 +4,14 @@ import contextlib
 import datetime as dt
 import io
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
-from tokenfleet.operators import clean, merge
+from tokenfleet.operators import clean, enrich, ledger, merge
 from tokenfleet.plans import maintenance, sync
+from tokenfleet.sources.fetch import FetchResult
 from tokenfleet.sources.store import TableStore, store_from_tables
 from tokenfleet.tables import read_table
 
@@ -227,3 +229,96 @@ def test_scoped_commits_equal_whole_table_results(spark, data_root, scratch):
     store3 = store_from_tables(spark, f"{scratch}/store3", data)
     maintenance.run_dedup(store3)
     assert rows_of(store3.read("token_records")) == rows_of(merge.dedup_latest(records))
+
+
+def test_writers_at_the_same_time_lose_nothing(spark, scratch):
+    schema = "source_ip string, node_name string, token_id string"
+    stores = [TableStore(spark, f"{scratch}/shared", {"t": spark.createDataFrame([], schema).schema}) for _ in range(3)]
+    key = ["source_ip", "node_name"]
+    stores[0].commit("t", spark.createDataFrame([("m0", "n", "old"), ("m1", "n", "old"), ("m2", "n", "old")], schema))
+    for store in stores:
+        store.refresh()
+        assert store.version("t") == 1
+
+    def write(i):
+        rows = spark.createDataFrame([(f"m{i}", "n", f"new{i}")], schema)
+        stores[i].commit_partitions("t", rows, rows.select(*key), key)
+
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(write, range(3)))
+    expected = [(f"m{i}", "n", f"new{i}") for i in range(3)]
+    assert rows_of(TableStore(spark, f"{scratch}/shared", stores[0].schemas).read("t")) == expected
+    # This store has seen only its own layer; what it merges must not hide the layers of the others.
+    stores[0].compact("t")
+    assert rows_of(TableStore(spark, f"{scratch}/shared", stores[0].schemas).read("t")) == expected
+
+
+def test_replaced_rows_by_key(spark, scratch):
+    store = TableStore(spark, f"{scratch}/keys", {"t": spark.createDataFrame([], "k string, v int").schema})
+    store.commit("t", spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], "k string, v int"))
+    store.replace_rows("t", spark.createDataFrame([("b", 2), ("c", 2), (None, 2)], "k string, v int"), ["k"])
+    store.replace_rows("t", spark.createDataFrame([("c", 3)], "k string, v int"), ["k"])
+    assert rows_of(store.read("t")) == [("a", 1), ("b", 2), ("c", 3), (None, 2)]
+
+
+def test_a_merge_made_again_after_a_failure_counts_once(spark, data_root, scratch):
+    rows = read_table(spark, f"{data_root}/sf0.001", "token_records")
+    for _ in range(2):
+        sync.merge_records(TableStore(spark, f"{scratch}/merged"), rows, "first merge")
+    records = TableStore(spark, f"{scratch}/merged").read("token_records")
+    assert records.where("token_id IS NULL").count() == rows.where("token_id IS NULL").count()
+    assert records.select("id").distinct().count() == records.count()
+
+
+def test_machines_sync_their_files_into_one_store_with_ids_of_their_own(spark, data_root, scratch):
+    data = f"{data_root}/sf0.001"
+    fleet = _fleet(spark, data)
+    machines = sorted(r[0] for r in fleet.sources.select("source_ip").distinct().collect())[:2]
+
+    def run(machine):
+        own = sync.Fleet(fleet.sources.where(F.col("source_ip") == machine), fleet.tokens, fleet.store_dirs, fleet.objects)
+        return sync.run_incremental(TableStore(spark, f"{scratch}/fleet"), own, machine=machine).first()
+
+    TableStore(spark, f"{scratch}/fleet").ensure()
+    with ThreadPoolExecutor(2) as pool:
+        sessions = list(pool.map(run, machines))
+    store = TableStore(spark, f"{scratch}/fleet")
+    records = store.read("token_records")
+    assert records.select("id").distinct().count() == records.count() > 0
+    assert {r.session_id for r in store.read("sync_sessions").collect()} == {s.session_id for s in sessions}
+    files = fleet.sources.where(F.col("source_ip").isin(machines) & F.col("path").endswith("/tokens.db") & F.col("table_columns").isNotNull())
+    assert store.read("processed_sources").count() == files.count()
+
+
+def test_refetch_validates_again_and_counts_outcomes(spark, data_root, scratch):
+    store = store_from_tables(spark, f"{scratch}/refetch", f"{data_root}/sf0.001")
+    before = store.read("token_records").count()
+
+    # A made-up store that delivers payloads too long for a record.
+    def long_payloads(key, attempt, timeout):
+        return FetchResult(True, data="x" * 50001)
+
+    counts = sync.run_refetch(store, long_payloads)
+    records = store.read("token_records")
+    assert records.count() == before and counts["succeeded"] > 0 and counts["failed"] == 0
+    fetched = records.where("token_id IS NOT NULL AND ipfs_path IS NOT NULL")
+    assert fetched.where("ipfs_fetched AND array_contains(validation_errors, 'IPFS data exceeds size limit (50KB)')").count() == fetched.count()
+
+
+def test_pending_payloads_are_fetched_once(spark, data_root, scratch):
+    data = f"{data_root}/sf0.001"
+    store, fleet = store_from_tables(spark, f"{scratch}/pending", data), _fleet(spark, data)
+
+    # A made-up store: one key always times out, all others deliver.
+    def fetcher(key, attempt, timeout):
+        if key["token_id"] == late:
+            raise TimeoutError
+        return FetchResult(True, data="NAME 1 owner")
+
+    late = None
+    files = clean.readable_sources(fleet.sources).select(F.col("path").alias("db_path"), "source_ip")
+    due = enrich.pending_content(ledger.offered_tokens(fleet.tokens, fleet.sources), enrich.resolve_stores(files, fleet.store_dirs), fleet.objects)
+    late = due.agg(F.min("token_id")).first()[0]
+    assert sync.run_fetch_pending(store, fleet, fetcher).count() == due.count() > 1
+    again = sync.run_fetch_pending(store, fleet, fetcher).collect()
+    assert {(r.token_id, r.last_error) for r in again} == {(late, "IPFS timeout")}

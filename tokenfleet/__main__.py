@@ -11,6 +11,8 @@
     python -m tokenfleet compact --store /data/store --table token_records
     python -m tokenfleet logs --tables /data/fleet --out /data/reports/logs [--hours 24]
     python -m tokenfleet info --tables /data/fleet --store /data/store
+    python -m tokenfleet fetch --tables /data/fleet --store /data/store --fetch ipfs [--again]
+    python -m tokenfleet close-sessions --tables /data/fleet --store /data/store
 
 ``sync`` and ``info`` use recorded payloads; ``--fetch BINARY`` first fetches those still missing with that content-store tool.
 """
@@ -73,6 +75,14 @@ def main(argv=None) -> None:
     es.add_argument("--tables", required=True)
     es.add_argument("--store", required=True)
     es.add_argument("--now", help="reference time of the run, ISO text in UTC; defaults to the current time")
+    ft = sub.add_parser("fetch", help="fetch the payloads that the content stores have not delivered yet")
+    ft.add_argument("--tables", required=True)
+    ft.add_argument("--store", required=True)
+    ft.add_argument("--fetch", metavar="BINARY", default="ipfs", help="content-store tool to fetch with")
+    ft.add_argument("--again", action="store_true", help="fetch the payload of every record again, even where one is stored")
+    cs = sub.add_parser("close-sessions", help="close the sessions of runs that stopped without doing so")
+    cs.add_argument("--tables", required=True)
+    cs.add_argument("--store", required=True)
     for name, text in (("repair", "drop duplicate records, all checkpoints and failed sessions"),
                        ("unlock", "remove records whose fetch failed on a store lock, so that the next sync fetches them again"),
                        ("reset", "empty tables"), ("compact", "merge the layers of a table")):
@@ -119,11 +129,20 @@ def main(argv=None) -> None:
             store.commit("scan_report", report)
         else:
             fleet = _fleet(spark, args.tables)
-        session = sync.run_incremental(store, fleet, now=_now(args.now), full=args.full, fetcher=_fetcher(args.fetch))
+        session = sync.run_incremental(store, fleet, now=_now(args.now), full=args.full, fetcher=_fetcher(args.fetch), machine=args.machine or "")
         print(json.dumps(session.first().asDict(), default=str))
     elif args.command == "essential":
         records = sync.run_essential(store_from_tables(spark, args.store, args.tables), _fleet(spark, args.tables), _now(args.now))
         print(json.dumps({"records": records.count()}))
+    elif args.command == "fetch":
+        store, fleet = store_from_tables(spark, args.store, args.tables), _fleet(spark, args.tables)
+        if args.again:
+            print(json.dumps(sync.run_refetch(store, _fetcher(args.fetch), sources=fleet.sources)))
+        else:
+            print(json.dumps({"due": sync.run_fetch_pending(store, fleet, _fetcher(args.fetch)).count()}))
+    elif args.command == "close-sessions":
+        sessions = maintenance.run_close_stale(store_from_tables(spark, args.store, args.tables), read_table(spark, args.tables, "run_events"))
+        print(json.dumps({"running": sessions.where("status = 'RUNNING'").count()}))
     elif args.command == "logs":
         report = log_report.write_log_report(read_table(spark, args.tables, "log_lines"), args.out, _now(args.now),
                                              args.hours)

@@ -8,9 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import audit, clean, enrich, logs, merge, reports, windows
+from .operators import audit, clean, enrich, ledger, logs, merge, reports, windows
 from .plans import audit as audit_plan
-from .plans import maintenance, sync
+from .plans import log_report, maintenance, sync
 from .sources.store import TableStore, store_from_tables
 from .streaming import alerts, rates, sync_stream, throttle
 from .streaming.common import read_stream, run_available
@@ -290,6 +290,30 @@ def info_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.info_drift(read_table(spark, data_dir, "token_info"), _records(spark, data_dir))
 
 
+def _offered(spark, data_dir, *columns):
+    return ledger.offered_tokens(read_table(spark, data_dir, "node_tokens"), read_table(spark, data_dir, "node_sources"), *columns)
+
+
+def central_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens that the central table lacks, and records whose node no longer offers the token."""
+    return ledger.central_gaps(_offered(spark, data_dir), _records(spark, data_dir))
+
+
+def ownership_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens that the nodes report as held by more than one owner."""
+    return ledger.ownership_conflicts(_offered(spark, data_dir, "did"))
+
+
+def token_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token with the family it belongs to through parent references."""
+    return ledger.token_families(read_table(spark, data_dir, "node_tokens"))
+
+
+def unsynced_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Node files that changed after every sync of their rows."""
+    return ledger.unsynced_changes(_files(spark, data_dir), _records(spark, data_dir))
+
+
 # --- merges, maintenance and sync runs -------------------------------------------------------------------
 
 def _fleet(spark, data_dir) -> sync.Fleet:
@@ -347,9 +371,24 @@ def store_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.reset_report(tables, "records")
 
 
+def _new_store(spark, data_dir):
+    return store_from_tables(spark, f"{work_dir(spark).rstrip('/')}/tokenfleet-sync-{uuid.uuid4().hex}", data_dir)
+
+
 def _sync_run(spark, data_dir, full):
-    store = store_from_tables(spark, f"{work_dir(spark).rstrip('/')}/tokenfleet-sync-{uuid.uuid4().hex}", data_dir)
-    return sync.run_incremental(store, _fleet(spark, data_dir), full=full)
+    return sync.run_incremental(_new_store(spark, data_dir), _fleet(spark, data_dir), full=full)
+
+
+def forced_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records table after every payload has been fetched again, with the recorded attempts as the stores' answers."""
+    store = _new_store(spark, data_dir)
+    sync.run_refetch(store)
+    return store.read("token_records")
+
+
+def close_stale_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sync sessions after closing those whose run stopped without closing its row."""
+    return maintenance.run_close_stale(_new_store(spark, data_dir), read_table(spark, data_dir, "run_events"))
 
 
 def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -429,6 +468,11 @@ def log_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.health_report(_lines(spark, data_dir))
 
 
+def log_report_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation pass rate, top error types and components, and hourly rates of the logs, in one table."""
+    return log_report.report_sections(_lines(spark, data_dir))
+
+
 def latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per machine and day: last progress line, last session start, completed sources and latest rate."""
     return logs.latest_status(_lines(spark, data_dir))

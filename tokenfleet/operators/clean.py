@@ -147,12 +147,14 @@ def validation_messages(known_paths_col: str = "__path_known", status_words=KNOW
     return errors, warnings
 
 
-def validate_records(records: DataFrame, sources: DataFrame) -> DataFrame:
+def validate_records(records: DataFrame, sources: DataFrame | None) -> DataFrame:
     """Add ``validation_errors``, ``warnings`` and ``is_valid`` to every record; invalid rows are kept.
 
     A record's path must be a listed file; the listing is reduced to its distinct paths before the left join,
-    so each record matches at most once.
+    so each record matches at most once.  Without a listing any path will do.
     """
+    if sources is None:
+        sources = records.select(F.col("db_path").alias("path"))
     paths = sources.select(F.col("path").alias("__path"), F.lit(True).alias("__path_known")).distinct()
     joined = records.join(paths, records["db_path"] == paths["__path"], "left")
     errors, warnings = validation_messages()

@@ -115,6 +115,32 @@ def enrich_content(records: DataFrame, finals: DataFrame) -> DataFrame:
                          data.alias("ipfs_data"), fetched.alias("ipfs_fetched"), error.cast("string").alias("ipfs_error"))
 
 
+def refresh_content(records: DataFrame, finals: DataFrame) -> DataFrame:
+    """Records after their payloads have been fetched once more, with the outcomes in ``finals``.
+
+    A failed fetch never costs a stored payload: a record that was fetched before then stays as it is, and any other keeps its data and
+    gets the new error."""
+    held = F.struct("ipfs_data", "ipfs_fetched", "ipfs_error")
+    fresh = enrich_content(records.withColumn("held", held), finals)
+    ok, stays = F.col("ipfs_fetched"), ~F.col("ipfs_fetched") & F.coalesce("held.ipfs_fetched", F.lit(False))
+    return (fresh.withColumns({"ipfs_data": F.when(ok, F.col("ipfs_data")).otherwise(F.col("held.ipfs_data")),
+                               "ipfs_fetched": ok | stays,
+                               "ipfs_error": F.when(stays, F.col("held.ipfs_error")).otherwise(F.col("ipfs_error"))})
+            .select(*records.columns))
+
+
+def pending_content(tokens: DataFrame, stores: DataFrame, objects: DataFrame) -> DataFrame:
+    """Store keys of ``tokens (token_id, db_path)`` that no fetch has delivered yet, with the attempts made and the last error.
+
+    ``stores (db_path, source_ip, ipfs_path)`` names each file's content store; tokens of files without one are left out."""
+    keys = tokens.select("token_id", "db_path").join(stores.where(F.col("ipfs_path").isNotNull()).select("db_path", "source_ip", "ipfs_path"), "db_path")
+    tried = objects.groupBy(*STORE_KEY).agg(F.count_distinct("attempt").alias("attempts"),
+                                            F.max_by(F.struct("ok", "error"), "attempt").alias("__final"))
+    return (keys.select(*STORE_KEY).distinct().join(tried, list(STORE_KEY), "left")
+            .where(~F.coalesce("__final.ok", F.lit(False)))
+            .select(*STORE_KEY, F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"), F.col("__final.error").alias("last_error")))
+
+
 def conflicting_payloads(rows: DataFrame) -> DataFrame:
     """Tokens with more than one distinct payload among rows that have one; nodes counted over those rows."""
     with_payload = rows.where(F.col("payload").isNotNull())
@@ -194,3 +220,19 @@ SELECT path AS db_path, modification_time AS db_last_modified, source_ip,
        CASE WHEN len(string_split(path, '/')) >= 3 THEN string_split(path, '/')[-3] END AS node_name
 FROM node_sources WHERE regexp_extract(path, '([^/]*)$', 1) = 'tokens.db'
 """
+
+
+FORCED_REFETCH_SQL = r"""
+WITH f AS (SELECT source_ip, ipfs_path, token_id, max(attempt) AS n, arg_max(coalesce(ok, false), attempt) AS ok FROM store_objects GROUP BY ALL),
+a AS (SELECT DISTINCT f.*, o.data, o.error FROM f JOIN store_objects o USING (source_ip, ipfs_path, token_id) WHERE o.attempt = f.n),
+j AS (SELECT r.*, coalesce(a.ok, false) AS good, coalesce(r.ipfs_fetched, false) AS had, a.data, a.error
+      FROM token_records r LEFT JOIN a USING (source_ip, ipfs_path, token_id))
+SELECT id, source_ip, node_name, did, token_id, created_at, updated_at, token_status, parent_token_id, token_value,
+       CASE WHEN good THEN nullif(regexp_replace(data, '^[\pZ\t\n\x0b\x0c\r\x1c-\x1f\x85]+|[\pZ\t\n\x0b\x0c\r\x1c-\x1f\x85]+$', '', 'g'), '')
+            ELSE ipfs_data END AS ipfs_data,
+       good OR had AS ipfs_fetched,
+       CASE WHEN good THEN NULL WHEN had THEN ipfs_error WHEN ipfs_path IS NULL THEN 'No IPFS path found' WHEN token_id IS NULL THEN NULL
+            ELSE coalesce(substr(error, 1, 500), 'Unknown error') END AS ipfs_error,
+       db_path, ipfs_path, db_last_modified, synced_at
+FROM j
+"""

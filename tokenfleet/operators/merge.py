@@ -198,6 +198,28 @@ def sessions_from_events(events: DataFrame, last_errors: int = 10) -> DataFrame:
                     "error_count", errs.alias("last_errors")))
 
 
+def close_stale_sessions(sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """``sessions`` with every run that stopped without closing its row closed from the events it left.
+
+    A ``RUNNING`` session ends as ``COMPLETED`` if it emitted ``run_done``, and as ``INTERRUPTED`` if its machine has started a later run,
+    since a machine runs one sync at a time.  Its end time, larger counters and last ten errors come from the events."""
+    counters = {"total_databases_processed": "databases", "total_records_processed": "records", "total_ipfs_success": "fetched",
+                "total_sql_errors": "failed"}
+    built = sessions_from_events(events)
+    told = (built.select("session_id", F.col("end_time").alias("__done"), F.to_json("last_errors").alias("__errors"),
+                         *[F.col(c).alias(f"__{n}") for c, n in counters.items()])
+            .join(events.groupBy("session_id").agg(F.max("event_time").alias("__last")), "session_id"))
+    latest = sessions.groupBy("source_ip").agg(F.max("start_time").alias("__latest"))
+    joined = sessions.join(told, "session_id", "left").join(latest, "source_ip", "left")
+    closed = F.when(F.col("status") == "RUNNING", F.when(F.col("__done").isNotNull(), "COMPLETED")
+                    .when(F.col("__latest") > F.col("start_time"), "INTERRUPTED"))
+    new = {"end_time": F.coalesce("__done", "__last", "end_time"), "status": F.col("__closed"),
+           "error_summary": F.coalesce("__errors", "error_summary"), **{c: F.greatest(c, f"__{n}") for c, n in counters.items()}}
+    joined = joined.withColumn("__closed", closed)
+    return joined.select(*[F.when(F.col("__closed").isNotNull(), new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c)
+                           for c in sessions.columns])
+
+
 def dedup_latest(records: DataFrame, key=RECORD_KEY) -> DataFrame:
     """Keep one row per key: the latest ``synced_at`` (NULL oldest), ties to the highest ``id``.  NULL
     ``token_id`` rows group together per machine and node."""
@@ -276,6 +298,25 @@ GROUP BY e.session_id
 """
 
 
+CLOSE_STALE_SESSIONS_SQL = """
+WITH e AS (SELECT session_id, max(event_time) FILTER (WHERE kind = 'run_done') AS done, max(event_time) AS last,
+                  max(databases_completed) AS d, max(records_processed) AS r, max(ipfs_success) AS f, max(sql_errors) AS q
+           FROM run_events GROUP BY session_id),
+s AS (SELECT s.*, e.* EXCLUDE (session_id), CASE WHEN status = 'RUNNING' THEN CASE WHEN done IS NOT NULL THEN 'COMPLETED'
+             WHEN max(start_time) OVER (PARTITION BY source_ip) > start_time THEN 'INTERRUPTED' END END AS closed
+      FROM sync_sessions s LEFT JOIN e USING (session_id))
+SELECT session_id, start_time, CASE WHEN closed IS NULL THEN end_time ELSE coalesce(done, last, end_time) END AS end_time, source_ip,
+       total_databases_found,
+       CASE WHEN closed IS NULL THEN total_databases_processed ELSE greatest(total_databases_processed, d) END AS total_databases_processed,
+       CASE WHEN closed IS NULL THEN total_records_processed ELSE greatest(total_records_processed, r) END AS total_records_processed,
+       CASE WHEN closed IS NULL THEN total_ipfs_success ELSE greatest(total_ipfs_success, f) END AS total_ipfs_success,
+       total_ipfs_failures, total_sql_inserts,
+       CASE WHEN closed IS NULL THEN total_sql_errors ELSE greatest(total_sql_errors, q) END AS total_sql_errors,
+       total_validation_errors, coalesce(closed, status) AS status
+FROM s
+"""
+
+
 def upsert_by_key(target: DataFrame, rows: DataFrame, key) -> DataFrame:
     """Replace target rows whose key occurs in ``rows`` and add the new keys."""
     return target.join(rows.select(*key).distinct(), list(key), "left_anti").unionByName(rows.select(*target.columns))

@@ -134,6 +134,13 @@ def record_sessions(store: TableStore, events: DataFrame) -> DataFrame:
     return store.read("sync_sessions")
 
 
+def run_close_stale(store: TableStore, events: DataFrame) -> DataFrame:
+    """Close the runs that stopped without closing their session row, from the events they left; returns all sessions."""
+    sessions = store.read("sync_sessions")
+    store.commit("sync_sessions", merge.close_stale_sessions(sessions, events))
+    return store.read("sync_sessions")
+
+
 REPAIR_STORE_SQL = """
 SELECT 'token_records' AS table_name, (SELECT count(*) FROM token_records) AS rows_before,
        (SELECT count(*) FROM (SELECT DISTINCT token_id, source_ip, node_name FROM token_records)) AS rows_after

@@ -8,10 +8,12 @@ the same files on the next run and the newer-wins merge leaves the records as th
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import logging
 import time
 import uuid
+import zlib
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from ..functions.paths import node_name
 from ..functions.text import blank_to_null
 from ..functions.time import DEFAULT_NOW, epoch_micros, ts_literal
-from ..operators import clean, enrich, merge
+from ..operators import clean, enrich, ledger, merge
 from ..schemas import MISSING_COLUMN, RECORD_COLUMNS, STORE_OBJECTS, SYNC_SESSIONS, TOKEN_RECORDS
 from ..sources import listing, sqlite_scan
 from ..sources.fetch import FetchPolicy, fetch_content
@@ -133,7 +135,7 @@ def _found(files: DataFrame) -> DataFrame:
 def _save_session(store: TableStore, row: DataFrame) -> None:
     """Write one session row in place of the one with its id."""
     missing = {f.name: F.lit(None).cast(f.dataType) for f in SYNC_SESSIONS.fields if f.name not in row.columns}
-    store.commit("sync_sessions", merge.upsert_by_key(store.read("sync_sessions"), row.withColumns(missing), ["session_id"]))
+    store.replace_rows("sync_sessions", row.withColumns(missing), ["session_id"])
 
 
 def _errors(stop: BaseException | None, when, most: int = 10) -> str:
@@ -182,15 +184,15 @@ def _built(fleet: Fleet, todo: DataFrame, now) -> DataFrame:
     return clean.quarantine_split(build_records(source_rows(fleet, todo), fleet, now))
 
 
-def fetch_missing(store: TableStore, keys: DataFrame, fetcher, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
-    """Fetch the payloads of ``keys (source_ip, ipfs_path, token_id)`` that no recorded attempt has fetched yet.
+def fetch_missing(store: TableStore, keys: DataFrame, fetcher, policy: FetchPolicy = FetchPolicy(), again: bool = False) -> DataFrame:
+    """Fetch the payloads of ``keys (source_ip, ipfs_path, token_id)`` that no recorded attempt has fetched yet, or of all with ``again``.
 
     Every attempt is added to the store's ``store_objects`` table, numbered after the key's earlier ones; returns that table."""
     key = list(enrich.STORE_KEY)
     tried = (enrich.final_attempts(store.read("store_objects"))
              .select(*key, F.col("ok").alias("__ok"), F.col("attempt").alias("__tried")))
     missing = (keys.select(*key).dropna().distinct().join(tried, key, "left")
-               .where(~F.coalesce(F.col("__ok"), F.lit(False))).select(*key))
+               .where(F.lit(again) | ~F.coalesce(F.col("__ok"), F.lit(False))).select(*key))
     attempts = fetch_content(missing, fetcher, policy).join(tried.drop("__ok"), key, "left")
     numbered = attempts.withColumn("attempt", (F.col("attempt") + F.coalesce("__tried", F.lit(0))).cast("int"))
     store.append("store_objects", numbered.select(*STORE_OBJECTS.fieldNames()))
@@ -218,15 +220,35 @@ def plan_incremental(store, fleet: Fleet, now=DEFAULT_NOW, full: bool = False,
                       _session_row(session_id, now, now, files, todo, tagged))
 
 
-def _commit_checkpoints(store: TableStore, now) -> None:
+def _commit_checkpoints(store: TableStore, now, writer: str) -> None:
     """Write the checkpoints of the files that the last records commit covered, with counts from the rows staged for it."""
-    files, staged = store.read("sync_files"), store.read("sync_staging")
-    store.commit("processed_sources", merge.upsert_checkpoints(store.read("processed_sources"), files, staged.where(~F.col("quarantined")),
-                                                               now, empty_files=True))
+    files, staged = store.read(f"sync_files{writer}"), store.read(f"sync_staging{writer}")
+    fresh = merge.upsert_checkpoints(store.read("processed_sources").limit(0), files, staged.where(~F.col("quarantined")), now, empty_files=True)
+    store.replace_rows("processed_sources", fresh, ["db_path"], tag=f"checkpoints{writer}")
+
+
+def _records_tag(store: TableStore, writer: str) -> str:
+    """Names the records commit that follows the present checkpoints; those that other writers add meanwhile do not count."""
+    seen = [t for t in store.tags("processed_sources") if not (t or "").startswith("checkpoints") or t == f"checkpoints{writer}"]
+    return f"after-checkpoints{writer}-{len(seen)}"
+
+
+# Ids that one named writer may give out.
+WRITER_IDS = 1 << 31
+
+
+def _with_ids(rows: DataFrame, records: DataFrame, writer: str) -> DataFrame:
+    """Ids after the largest one in the table; a named writer counts in a range of its own, so that writers at work at the same time never
+    give out the same ids."""
+    if writer:
+        first = zlib.crc32(writer.encode()) * WRITER_IDS
+        largest = records.where(F.col("id").between(first, first + WRITER_IDS - 1)).agg(F.max("id")).first()[0]
+        return assign_ids(rows, first if largest is None else largest)
+    return assign_ids(rows, records.where(F.col("id") < WRITER_IDS))
 
 
 def run_incremental(store: TableStore, fleet: Fleet, now=DEFAULT_NOW, full: bool = False, fetcher=None,
-                    policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+                    policy: FetchPolicy = FetchPolicy(), machine: str = "") -> DataFrame:
     """Sync changed node files into the store and return the run's session row.
 
     Payloads come from the recorded attempts in ``fleet.objects``.  With a ``fetcher`` (see :mod:`tokenfleet.sources.fetch`) they come from
@@ -238,41 +260,54 @@ def run_incremental(store: TableStore, fleet: Fleet, now=DEFAULT_NOW, full: bool
     records commit is tagged with the checkpoint version it was planned from.  When a run stopped before its
     checkpoints, the next one finds the tag, writes the checkpoints of the files and times which that commit covered, and then
     syncs whatever has changed since.
+
+    Machines may sync their own files into one store at the same time: each names itself with ``machine`` and uses a store object of
+    its own.
     """
+    writer = f"-{hashlib.sha256(machine.encode()).hexdigest()[:12]}" if machine else ""
+    store.refresh()
     store.ensure()
     session_id = str(uuid.uuid4())
     files = enrich.database_files(fleet.sources)
     with recorded_run(store, files, session_id, now) as present:
-        tag = f"after-checkpoints-v{store.version('processed_sources')}"
+        tag = _records_tag(store, writer)
         if store.has_tag("token_records", tag):
-            _quarantine(store, tag)
-            _commit_checkpoints(store, now)
+            _quarantine(store, tag, writer)
+            _commit_checkpoints(store, now, writer)
         if full:
             reset_tables(store, "records")
-        tag = f"after-checkpoints-v{store.version('processed_sources')}"
-        store.commit("sync_files", _todo(fleet, store.read("processed_sources")), tag=session_id)
-        todo = store.read("sync_files")
+        tag = _records_tag(store, writer)
+        store.commit(f"sync_files{writer}", _todo(fleet, store.read("processed_sources")), tag=session_id)
+        todo = store.read(f"sync_files{writer}")
         if fetcher is not None:
             fleet = replace(fleet, objects=fetch_missing(store, source_rows(fleet, todo), fetcher, policy))
-        store.commit("sync_staging", _built(fleet, todo, now), tag=session_id)
-        staged = store.read("sync_staging")
+        store.commit(f"sync_staging{writer}", _built(fleet, todo, now), tag=session_id)
+        staged = store.read(f"sync_staging{writer}")
         missing_store = enrich.sources_without_store(todo).count()
         if missing_store:
             log.warning("%d changed node files have no content store; their rows are synced unfetched", missing_store)
-        records = store.read("token_records")
-        good = assign_ids(staged.where(~F.col("quarantined")), records)
-        rows, scope = merge.merge_newer_in_scope(records, to_records(good), null_is_oldest=True)
-        # Only the touched nodes' partitions are written; the rest of the table is reused as it is.
-        store.commit_partitions("token_records", rows, scope, merge.SCOPE, tag=tag)
-        _quarantine(store, tag)
-        _commit_checkpoints(store, now)
+        good = _with_ids(staged.where(~F.col("quarantined")), store.read("token_records"), writer)
+        merge_records(store, to_records(good), tag, null_is_oldest=True)
+        _quarantine(store, tag, writer)
+        _commit_checkpoints(store, now, writer)
         _save_session(store, _session_row(session_id, now, present(), files, todo, staged))
     return store.read("sync_sessions").where(F.col("session_id") == session_id)
 
 
-def _quarantine(store: TableStore, tag: str) -> None:
+def merge_records(store: TableStore, rows: DataFrame, tag: str, null_is_oldest: bool = False) -> None:
+    """Merge record-shaped ``rows`` into the central table by key, newer versions first, and commit only the nodes they touch.
+
+    Machines may call this at the same time, each for its own rows and with its own store object.  ``tag`` names the merge: one that was
+    committed before is not repeated, so after a failure the same call can simply be made again."""
+    store.refresh()
+    if not store.has_tag("token_records", tag):
+        merged, scope = merge.merge_newer_in_scope(store.read("token_records"), rows, null_is_oldest=null_is_oldest)
+        store.commit_partitions("token_records", merged, scope, merge.SCOPE, tag=tag)
+
+
+def _quarantine(store: TableStore, tag: str, writer: str) -> None:
     """Add the staged rows that break the table's limits to the quarantine table, once for each records commit."""
-    bad = store.read("sync_staging").where(F.col("quarantined")).select(*RECORD_COLUMNS[1:], "violations")
+    bad = store.read(f"sync_staging{writer}").where(F.col("quarantined")).select(*RECORD_COLUMNS[1:], "violations")
     count = 0 if store.has_tag("quarantine", tag) else bad.count()
     if count:
         store.append("quarantine", bad, tag=tag)
@@ -288,6 +323,37 @@ def reset_tables(store: TableStore, which: str = "records") -> DataFrame:
     return store.spark.createDataFrame(removed, "table_name string, rows_removed bigint")
 
 
+# --- fetching payloads outside a sync --------------------------------------------------------------------
+
+def run_fetch_pending(store: TableStore, fleet: Fleet, fetcher=None, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+    """Fetch the payload of every token on the node files that its content store has not delivered yet.
+
+    Returns the keys that were due, as they stood before the run; all attempts go to the store's ``store_objects`` table."""
+    files = clean.readable_sources(fleet.sources).select(F.col("path").alias("db_path"), "source_ip")
+    due = enrich.pending_content(ledger.offered_tokens(fleet.tokens, fleet.sources), enrich.resolve_stores(files, fleet.store_dirs),
+                                 store.read("store_objects"))
+    store.commit("fetch_queue", due)
+    fetch_missing(store, store.read("fetch_queue"), fetcher, policy)
+    return store.read("fetch_queue")
+
+
+def run_refetch(store: TableStore, fetcher=None, policy: FetchPolicy = FetchPolicy(), sources: DataFrame | None = None) -> dict:
+    """Fetch every record's payload again, even where one is stored, and validate and write the refreshed records.
+
+    With a ``fetcher`` all keys are fetched anew; without one the recorded attempts in ``store_objects`` answer.  Returns how many keys
+    succeeded and failed."""
+    records = store.read("token_records")
+    keys = records.select(*enrich.STORE_KEY).dropna().distinct()
+    answers = store.read("store_objects") if fetcher is None else fetch_missing(store, keys, fetcher, policy, again=True)
+    finals = enrich.final_attempts(answers)
+    checked = clean.validate_records(enrich.refresh_content(records, finals), sources)
+    store.commit("token_records", to_records(checked.withColumn("validation_errors", F.when(F.size("validation_errors") > 0, F.col("validation_errors")))))
+    ok = F.coalesce("ok", F.lit(False))
+    counts = keys.join(finals, list(enrich.STORE_KEY), "left").agg(F.count_if(ok).alias("succeeded"), F.count_if(~ok).alias("failed")).first().asDict()
+    log.info("refetched payloads: %(succeeded)d succeeded, %(failed)d failed", counts)
+    return counts
+
+
 # --- metadata-only sync ----------------------------------------------------------------------------------
 
 def essential_source(fleet: Fleet) -> DataFrame:
