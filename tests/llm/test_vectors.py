@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tokenfleet.llm import embedding_duplicates, nearest
-from tokenfleet.llm.components import connected_components
+from tokenfleet.operators.graph import connected_components
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 

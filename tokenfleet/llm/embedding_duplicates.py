@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.graph import connected_components
 from ..tables import read_table
-from .components import connected_components
 from .samples import bounded_sample
 from .staging import settle
 from .vectors import comparable, stack, unpack

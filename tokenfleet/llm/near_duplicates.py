@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.graph import connected_components
 from ..tables import read_table
-from .components import connected_components
 from .staging import settle
 from .words import mix, ngrams, text_slices, words_of
 
