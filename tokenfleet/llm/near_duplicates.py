@@ -2,8 +2,9 @@
 
 Documents with the same words form one class, which is compared once.  MinHash signatures are cut into bands, with
 numbers of bands and rows that find pairs at the threshold with a target recall.  Only band hashes are shuffled to
-find classes that may be alike.  The texts of those classes then meet, group by group and in bounded blocks, and every
-pair is verified on its full n-gram sets.
+find classes that may be alike.  The texts of those classes then meet in bounded blocks, and every pair is verified on its full
+n-gram sets.  Classes that share band hashes, also over several steps, form a group.  A group of true copies is cheapest to
+compare as a whole.  In a large corpus chance meetings can tie many unlike texts into one group, which is then compared one band hash at a time.
 """
 
 from __future__ import annotations
@@ -117,9 +118,10 @@ def overlaps(sets: list[np.ndarray], own: np.ndarray, other: np.ndarray) -> np.n
     return out
 
 
-def _compare(keys: list[bytes], copies: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], pair: tuple[int, int],
+def _compare(keys: list[bytes], copies: np.ndarray, blocks: np.ndarray, earlier: np.ndarray, sets: list[np.ndarray], pair: tuple[int, int],
              similarity: float) -> list[tuple[bytes, int, bytes]]:
-    """``(key, linked documents, smallest key it is connected with here)`` for the linked classes of one pair of blocks."""
+    """``(key, linked documents, smallest key it is connected with here)`` for the linked classes of one pair of blocks.  Pairs that agree in
+    a column of ``earlier`` have met before and are left out."""
     own, other = np.flatnonzero(blocks == pair[0]), np.flatnonzero(blocks == pair[1])
     if not len(own) or not len(other):
         return []
@@ -129,6 +131,8 @@ def _compare(keys: list[bytes], copies: np.ndarray, blocks: np.ndarray, sets: li
     if pair[0] == pair[1]:
         np.fill_diagonal(linked, False)
     a, b = np.nonzero(linked)
+    new = ~(earlier[own[a]] == earlier[other[b]]).any(axis=1)
+    a, b = a[new], b[new]
     links = np.zeros(len(keys), dtype=np.int64)
     np.add.at(links, own[a], copies[other[b]])
     if pair[0] != pair[1]:
@@ -152,20 +156,21 @@ def _verify(rows: DataFrame, similarity: float) -> DataFrame:
         def done(held: list[tuple]) -> pa.RecordBatch:
             found = []
             if len(held) > 1:
-                keys, copies, blocks, sets = zip(*held)
-                found = _compare(list(keys), np.array(copies), np.array(blocks), [np.frombuffer(s, np.uint64) for s in sets], pair, similarity)
+                keys, copies, blocks, earlier, sets = zip(*held)
+                bands = np.array(earlier, dtype=np.int64)
+                found = _compare(list(keys), np.array(copies), np.array(blocks), bands, [np.frombuffer(s, np.uint64) for s in sets], pair, similarity)
             key, links, root = zip(*found) if found else ([], [], [])
             return pa.record_batch([pa.array(key, pa.binary()), pa.array(links, pa.int64()), pa.array(root, pa.binary())], names=["key", "links", "root"])
 
         now, pair, held, seen = None, (0, 0), [], None
         for batch in batches:
-            for group, i, j, key, copies, block, grams in zip(*(batch[c].to_pylist() for c in ("group", "i", "j", "key", "copies", "block", "set"))):
+            for group, i, j, key, copies, block, earlier, grams in zip(*(batch[c].to_pylist() for c in ("group", "i", "j", "key", "copies", "block", "earlier", "set"))):
                 if (group, i, j) != now:
                     if len(held) > 1:
                         yield done(held)
                     now, pair, held, seen = (group, i, j), (i, j), [], None
                 if key != seen:
-                    held.append((key, copies, block, grams))
+                    held.append((key, copies, block, earlier, grams))
                     seen = key
         if len(held) > 1:
             yield done(held)
@@ -190,18 +195,31 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, similarity: float = SIMILAR
                      .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "text_hash")).alias("first"),
                           F.first("grams").alias("grams"), F.first("bands").alias("bands")))
 
-    meets = classes.select("key", F.posexplode("bands").alias("band", "value"))
-    buckets = meets.groupBy("band", "value").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    groups = connected_components(meets.join(buckets, ["band", "value"]).select(F.col("key").alias("a"), F.col("low").alias("b")))
-    alike = groups.select(F.col("node").alias("key"), F.col("root").alias("group")).join(classes.drop("bands"), "key")
-    sizes = (alike.groupBy("group").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum("grams") / BLOCK_GRAMS)).cast("int").alias("blocks")))
-    alike = (alike.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
-             .select("group", "key", "copies", "block", "blocks", F.col("first.doc_id").alias("d"), F.col("first.text_hash").alias("h")))
+    meets = classes.select("key", "grams", F.posexplode("bands").alias("band", "value"))
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum("grams") / BLOCK_GRAMS)).cast("int").alias("blocks")
+    moved = (F.count(F.lit(1)) * blocks).alias("moved")
+    buckets = (meets.groupBy("band", "value").agg(F.min("key").alias("low"), F.max("key").alias("high"), blocks, moved)
+               .where("low < high").drop("high"))
+    members = meets.select("key", "band", "value").join(buckets, ["band", "value"])
+    groups = settle(connected_components(members.select(F.col("key").alias("a"), F.col("low").alias("b")))
+                    .select(F.col("node").alias("key"), F.col("root").alias("group")).join(classes.select("key", "grams"), "key"))
+    # A group is compared as a whole or by its buckets, whichever moves fewer texts.
+    by_bucket = (buckets.select(F.col("low").alias("key"), F.col("moved").alias("m")).join(groups.select("key", "group"), "key")
+                 .groupBy("group").agg(F.sum("m").alias("in_buckets")))
+    sizes = (groups.groupBy("group").agg(blocks, moved).join(by_bucket, "group")
+             .select("group", "blocks", (F.col("in_buckets") < F.col("moved")).alias("split")))
+    placed = groups.select("key", "group").join(sizes, "group")
+    whole = placed.where(~F.col("split")).select("key", F.struct("group", F.lit(-1).alias("band"), F.lit(0).cast("bigint").alias("value")).alias("group"), "blocks")
+    split = (placed.where("split").select("key", "group").join(members, "key")
+             .select("key", F.struct("group", "band", "value").alias("group"), "blocks"))
+    alike = (whole.unionByName(split).join(classes, "key").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
+             .select("group", "key", "copies", "block", "blocks", F.slice("bands", 1, F.greatest(F.col("group.band"), F.lit(0))).alias("earlier"),
+                     F.col("first.doc_id").alias("d"), F.col("first.text_hash").alias("h")))
     found = texts.join(alike, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")))
-    sets = _gram_sets(found.select("group", "key", "copies", "block", "blocks", "text"), n)
+    sets = _gram_sets(found.select("group", "key", "copies", "block", "blocks", "earlier", "text"), n)
     partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pairs = (sets.withColumn("partner", partner).withColumns({"i": F.least("block", "partner"), "j": F.greatest("block", "partner")})
-             .select("group", "i", "j", "key", "copies", "block", "set"))
+             .select("group", "i", "j", "key", "copies", "block", "earlier", "set"))
     links = settle(_verify(pairs.repartition("group", "i", "j").sortWithinPartitions("group", "i", "j", "key"), similarity))
 
     roots = connected_components(links.select(F.col("key").alias("a"), F.col("root").alias("b")))
