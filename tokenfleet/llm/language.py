@@ -9,7 +9,8 @@ for each n-gram and language, and a batch of texts is scored by one product with
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,11 @@ PLACES = 1 << 15
 # The regression is fitted on at most this many texts of each language, and as many of them are landmarks.
 TEXTS_EACH, LANDMARKS_EACH, RIDGE = 400, 40, 1e-3
 UNKNOWN = "und"
+# A text resembles no learned language if its evidence is below MARGIN times what all but the LOWEST share of held-out texts with about as many
+# n-grams reach.  Fewer held-out texts than ENOUGH say nothing; then those with fewer n-grams count.
+LOWEST, MARGIN, ENOUGH = 0.01, 0.6, 50
+# Beginnings of held-out texts, of these lengths in bytes, stand for short texts.
+BEGINNINGS = tuple(8 << i for i in range(10))
 _ROWS = 64
 
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -67,13 +73,29 @@ def has_letter(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
+    """``least`` is the evidence that a text needs to count as one in a learned language, by the binary logarithm of its number of n-grams."""
+
     languages: list[str]
     weights: np.ndarray
+    least: np.ndarray = field(default_factory=lambda: np.full(PLACES.bit_length(), -np.inf))
 
     def scores(self, present: np.ndarray) -> np.ndarray:
         """Regression values, near 1 for a text's language and near -1 for others."""
         return present @ self.weights[:-1] / np.sqrt(np.maximum(1, present.sum(axis=1, keepdims=True))) + self.weights[-1]
 
+    def evidence(self, present: np.ndarray) -> np.ndarray:
+        """How far a text's n-grams raise the score of any language from that of a text without known n-grams (0) to that of its own texts (1)."""
+        nothing = self.weights[-1]
+        return ((self.scores(present) - nothing) / np.maximum(0.1, 1 - nothing)).max(axis=1)
+
+    def knows(self, present: np.ndarray) -> np.ndarray:
+        """Which texts resemble a learned language."""
+        return self.evidence(present) >= self.least[_size(present)]
+
+
+def _size(present: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum(1, present.sum(axis=1))).astype(np.int64)
+
 
 def fit_language_model(present: np.ndarray, languages: list[str]) -> LanguageModel:
     """Kernel ridge regression of each language against the rest on Nyström features of packed presence rows."""
@@ -100,10 +122,36 @@ def fit_language_model(present: np.ndarray, languages: list[str]) -> LanguageMod
     return LanguageModel(names, np.vstack([folded, solved[-1:].astype(np.float32)]))
 
 
+def least_evidence(present: np.ndarray, beginnings: list[bytes], languages: list[str]) -> np.ndarray:
+    """:attr:`LanguageModel.least` from texts of known language, given as packed presence rows and first bytes.  Each half of the texts is
+    judged by a model of the other half."""
+    found, size, half = [], [], np.arange(len(languages)) % 2
+    for held_out in (0, 1):
+        learned = np.flatnonzero(half != held_out)
+        if not len(learned):
+            continue
+        model = fit_language_model(present[learned], [languages[i] for i in learned])
+        rows = np.flatnonzero(half == held_out)
+        cuts = [beginnings[i][:n] for i in rows for n in BEGINNINGS if n < len(beginnings[i])]
+        whole = (np.unpackbits(present[rows[i:i + _ROWS]], axis=1).astype(np.float32) for i in range(0, len(rows), _ROWS))
+        begun = (presences(np.frombuffer(b"".join(some), np.uint8), np.cumsum([0, *map(len, some)]))
+                 for some in (cuts[i:i + _ROWS] for i in range(0, len(cuts), _ROWS)))
+        for part in chain(whole, begun):
+            found.append(model.evidence(part))
+            size.append(_size(part))
+    out, last = np.full(PLACES.bit_length(), -np.inf), -np.inf
+    for n in range(len(out) if found else 0):
+        same = np.concatenate(found)[np.concatenate(size) == n]
+        if len(same) >= ENOUGH:
+            last = MARGIN * np.quantile(same, LOWEST)
+        out[n] = last
+    return out
+
+
 def train_languages(texts: DataFrame) -> LanguageModel:
     """Fit on a bounded sample of ``texts (text, lang)``: up to :data:`TEXTS_EACH` of each language, by a hash of the text.
 
-    Tasks send back presence bits, of equal size for every text, never the texts.  Rows without a language or letters are left out."""
+    Tasks send back presence bits and the first few thousand bytes, never whole long texts.  Rows without a language or letters are left out."""
     order = Window.partitionBy("lang").orderBy("pick", "n")
     rows = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     # Only the hashes compete for a place; the texts follow by a join on them.
@@ -117,14 +165,19 @@ def train_languages(texts: DataFrame) -> LanguageModel:
                     cut = offsets[i:i + _ROWS + 1]
                     bits = np.packbits(presences(data[cut[0]:cut[-1]], cut - cut[0]).astype(bool), axis=1)
                     part = batch.slice(low + i, len(cut) - 1)
-                    yield pa.record_batch([part["lang"], part["pick"], pa.array([b.tobytes() for b in bits], pa.binary())], names=["lang", "pick", "bits"])
+                    begun = [data[a:min(b, a + BEGINNINGS[-1] + 1)].tobytes() for a, b in zip(cut[:-1], cut[1:])]
+                    yield pa.record_batch([part["lang"], part["pick"], pa.array([b.tobytes() for b in bits], pa.binary()), pa.array(begun, pa.binary())],
+                                          names=["lang", "pick", "bits", "begun"])
 
     chosen = (rows.select("lang", "text", F.xxhash64("text").alias("pick")).join(F.broadcast(picks.drop("n")), ["lang", "pick"])
-              .select("lang", "pick", "text").mapInArrow(run, "lang string, pick bigint, bits binary"))
-    found = {(r["lang"], r["pick"]): r["bits"] for r in chosen.dropDuplicates(["lang", "pick"]).collect()}
+              .select("lang", "pick", "text").mapInArrow(run, "lang string, pick bigint, bits binary, begun binary"))
+    found = {(r["lang"], r["pick"]): (r["bits"], r["begun"]) for r in chosen.dropDuplicates(["lang", "pick"]).collect()}
     keys = sorted(found)
-    bits = np.frombuffer(b"".join(found[k] for k in keys), np.uint8).reshape(len(keys), PLACES // 8)
-    return fit_language_model(bits, [k[0] for k in keys])
+    bits = np.frombuffer(b"".join(found[k][0] for k in keys), np.uint8).reshape(len(keys), PLACES // 8)
+    languages = [k[0] for k in keys]
+    model = fit_language_model(bits, languages)
+    model.least = least_evidence(bits, [found[k][1] for k in keys], languages)
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -153,11 +206,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select(*kept, "text").mapInArrow(run, schema + "lang_pred string, score double")
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel, least: float = 0.2) -> DataFrame:
-    """The rows of ``docs (text, ...)`` whose text has letters and resembles a learned language with a score of ``least`` or more.
+def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs (text, ...)`` whose text has letters and resembles a learned language as much as nearly all texts of its length
+    in these languages do.
 
-    All columns stay as they are.  Without a learned language every row with a letter stays."""
-    sent = docs.sparkSession.sparkContext.broadcast((model.languages, model.weights))
+    All columns stay as they are.  Without a learned language, or with too few texts to tell, every row with a letter stays."""
+    sent = docs.sparkSession.sparkContext.broadcast((model.languages, model.weights, model.least))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = LanguageModel(*sent.value)
@@ -166,8 +220,7 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel, least: float = 0
                 known = has_letter(data, offsets)
                 for i in range(0, high - low if model.languages else 0, _ROWS):
                     cut = offsets[i:i + _ROWS + 1]
-                    values = model.scores(presences(data[cut[0]:cut[-1]], cut - cut[0]))
-                    known[i:i + _ROWS] &= values.max(axis=1) >= 2 * least - 1
+                    known[i:i + _ROWS] &= model.knows(presences(data[cut[0]:cut[-1]], cut - cut[0]))
                 yield batch.slice(low, high - low).filter(pa.array(known))
 
     return docs.mapInArrow(run, docs.schema)
