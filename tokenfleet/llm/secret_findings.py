@@ -11,13 +11,21 @@ import string
 
 SECRET_LINES = ['token = "{}"', "api_key: {}", 'password="{}"', "export SECRET_KEY={}", "Authorization: Bearer {}", 'client_secret = "{}" # production',
                 "aws_secret_access_key = {}", "{} is the access token", 'the key = "{}" for the service', "auth_token={}", "private key {}", 'TOKEN = "{}"!!']
+# Lines in which a short string can be a secret, too.
+ASSIGNED_LINES = ['password = "{}"', "password: {}", "DB_PASSWORD={}", '"secret": "{}"', "api_key={}", "pwd = '{}'", "the password is “{}”", "token: «{}»", "密钥 key：{}。", "passwd: {}…",
+                  "postgres://admin:{}@db.example.org/main", "redis://:{}@cache:6379", "https://deploy:{}@example.org/repo.git"]
 OTHER_LINES = ["commit {} fixes the build", "see {} for details", "sha256 checksum {}", "the word {} in a sentence", "file {} was opened", "request id {}", "{} and other words",
-               "version {} released", "mail to {}", "image digest {}", "import {} from module", "a long list of {} things", 'name = "{}"', 'title: "{}"']
+               "version {} released", "mail to {}", "image digest {}", "import {} from module", "a long list of {} things", "write to {}@example.org", "clone ssh://{}@example.org/repo", "“{}”", "see {}…", 'name = "{}"', 'title: "{}"']
 SYLLABLES = "the ing tion er ent lich keit ment que ación ver sch ble over port data user page line test view name form able main item list node type read call"
 
 
 def _secret(rng: random.Random) -> str:
-    kind = rng.randrange(5)
+    kind = rng.randrange(7)
+    if kind == 5:
+        return "".join(rng.choices(rng.choice([string.ascii_lowercase, string.ascii_uppercase]), k=rng.randint(16, 40)))
+    if kind == 6:
+        sizes = rng.choice([(2, 22, 43), (36, rng.randint(40, 120), 43), (24, 6, 27)])
+        return ".".join("".join(rng.choices(string.ascii_letters + string.digits + "_-", k=k)) for k in sizes)
     if kind < 2:
         text = "".join(rng.choices("0123456789abcdef", k=rng.choice([32, 40, 40, 64])))
         return text.upper() if rng.random() < 0.25 else text
@@ -26,12 +34,24 @@ def _secret(rng: random.Random) -> str:
     return "".join(rng.choices(string.ascii_letters + string.digits + "+/_-", k=rng.randint(20, 64)))
 
 
+def _short_secret(rng: random.Random) -> str:
+    if rng.random() < 0.3:
+        return "".join(rng.choices(SYLLABLES.split()[:20], k=2)).capitalize() + str(rng.randint(10, 9999)) + rng.choice(["", "!", "#", "$"])
+    return "".join(rng.choices(string.ascii_letters + string.digits + rng.choice(["", "#$%*_-"]), k=rng.randint(7, 15))) + rng.choice(string.digits)
+
+
 def _harmless(rng: random.Random) -> str:
     parts = [s for s in SYLLABLES.split() if s.isascii()]
     words = ["".join(rng.choices(parts, k=rng.randint(2, 4))) for _ in range(5)]
-    kind = rng.randrange(6)
+    kind = rng.randrange(9)
     if kind == 0:
         return "".join(rng.choices(parts, k=rng.randint(4, 9))).capitalize()
+    if kind == 6:
+        return rng.choice([str.lower, str.upper])("".join(rng.choices(parts, k=rng.randint(4, 9))))
+    if kind == 7:
+        return ".".join(words[:rng.randint(3, 5)]) + rng.choice(["", ".com", ".org/" + words[0], ".py"])
+    if kind == 8:
+        return rng.choice(["required", "None", "string", "invalid", "missing", "expired", "optional", "your_password", "process.env.TOKEN", "<hidden>", "********", words[0]])
     if kind == 1:
         return "_".join(words[:rng.randint(3, 5)])
     if kind == 2:
@@ -43,21 +63,22 @@ def _harmless(rng: random.Random) -> str:
     return "".join(rng.choices("0123456789", k=rng.randint(16, 24)))
 
 
-def labelled_findings(count: int = 2000, seed: int = 7) -> list[tuple[str, str, int]]:
+def labelled_findings(count: int = 4000, seed: int = 7) -> list[tuple[str, str, int]]:
     """``count`` findings as ``(line, candidate, is_secret)``, half of them secrets; the same on every call.
 
     Harmless lines also hold random strings (digests and commit ids), and harmless strings also stand after names of secrets."""
     rng, out = random.Random(seed), []
     for i in range(count):
         if i % 2:
-            candidate = _secret(rng)
-            line = rng.choice(SECRET_LINES)
+            short = rng.random() < 0.25
+            candidate = _short_secret(rng) if short else _secret(rng)
+            line = rng.choice(ASSIGNED_LINES if short else SECRET_LINES + ASSIGNED_LINES)
         elif rng.random() < 0.25:
             candidate = "".join(rng.choices("0123456789abcdef", k=rng.choice([32, 40, 64])))
             line = rng.choice([x for x in OTHER_LINES if x.split()[0] in ("commit", "sha256", "image", "request")])
         else:
             candidate = _harmless(rng)
-            line = rng.choice(OTHER_LINES + SECRET_LINES[:4])
+            line = rng.choice(OTHER_LINES + SECRET_LINES[:4] + ASSIGNED_LINES[:5])
         around = [" ".join("".join(rng.choices(SYLLABLES.split(), k=2)) for _ in range(rng.randint(0, 5))) for _ in range(2)]
         out.append((f"{around[0]} {line.format(candidate)} {around[1]}", candidate, i % 2))
     return out

@@ -1,7 +1,8 @@
 """Secrets in texts: candidates by their form, false positives removed by a random forest.
 
-Every long run of key characters is a candidate.  The forest judges it by its length, the transitions between its characters, how much of it
-common words cover, whether it is part of a path, and the words beside it.  It is trained from labelled findings.
+Every long run of key characters is a candidate, also with dots inside, and so are shorter strings after the name of a secret and the user part
+of a URL.  The forest judges it by its length, the transitions between its characters, how much of it common words cover, whether it is part of
+a path, and the words beside it.  It is trained from labelled findings.
 """
 
 from __future__ import annotations
@@ -19,7 +20,15 @@ from ..tables import read_table
 from .forest import Tree, fit_forest, forest_scores
 from .secret_findings import labelled_findings
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.@-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9@]|[^\x00-\x7f])")
+RUN = re.compile(r"(?<![A-Za-z0-9+/_.@-])[A-Za-z0-9+/_.-]{16,}+(?:={1,2}(?![A-Za-z0-9=]))?")
+PART = re.compile(r"[A-Za-z0-9+/_-]{16,}=*")
+# Tokens of three parts or more, such as signed web tokens.
+DOTTED = re.compile(r"[^.]+(?:\.[^.]+){2,}")
+SECRET_WORDS = ("token", "secret", "passw", "passphrase", "pwd", "key", "credential", "bearer")
+# What is assigned to the name of a secret, in quotes or not.
+NAMED = re.compile(rf"(?:{'|'.join(SECRET_WORDS)})" r"[\w-]{0,24}[\"'\]]{0,2}(?:\s{0,4}(?::=|=>|[=:：]|\bis\b)\s{0,4}|\s)"
+                   r"(?:([\"'`])([!#-&(-_a-~]{4,}?)\1|[“„«‘]?([!#-&*+./0-9:=?@A-Z^_a-z~|-]{4,}))", re.I)
+URL_USER = re.compile(r"://(?:[^\s/:@]{0,64}:)?([^\s/@\"'<>]{4,})@")
 # A candidate is a secret from this score on; so many characters on each side are seen with it.
 SECRET_FROM, AROUND = 0.5, 48
 SECRET_NAMES = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer|\bkey\b", re.I)
@@ -41,17 +50,25 @@ def features(candidate: str, before: str, after: str) -> list[float]:
     return [float(n), changes, kinds.count("d") / n, float(-(codes * np.log2(codes)).sum()), turns, covered, longest / n,
             float(candidate.count("/") + before.endswith(("/", "://"))), float(all(c in "0123456789abcdefABCDEF" for c in candidate)),
             float(bool(SECRET_NAMES.search(before[-24:]) or SECRET_NAMES.search(after[:24]))), float(bool(HARMLESS_NAMES.search(before[-24:]))),
-            float(bool(re.search(r"[=:]\s*[\"']?$", before)))]
+            float(bool(re.search(r"[=:：]\s*[\"'“„«]?$", before))), float(bool(re.search(r"://[^\s/@]*:$", before))), float(after.startswith("@")),
+            float(candidate.count(".")), kinds.count("s") / n]
 
 
 def candidates(text: str) -> Iterator[tuple[int, str, list[float]]]:
-    """``(start, candidate, features)`` of every candidate in a text.  A candidate holds at least one digit or both cases, or is not
-    letters alone; plain words are left out."""
-    for m in CANDIDATE.finditer(text):
-        found = m.group()
-        if found.isalpha() and (found.islower() or found.isupper() or found.istitle()):
-            continue
-        yield m.start(), found, features(found, text[max(0, m.start() - AROUND):m.start()], text[m.end():m.end() + AROUND])
+    """``(start, candidate, features)`` of every candidate in a text.  Candidates may overlap: a part of a dotted token is one too."""
+    spans = {m.span() for run in RUN.finditer(text) for pattern in (PART, DOTTED) for m in pattern.finditer(text, *run.span())}
+    # The slashes of a URL are not part of what follows them.
+    spans = {(a + 2 if text.startswith("//", a) else a, b) for a, b in spans}
+    if "://" in text:
+        spans |= {m.span(1) for m in URL_USER.finditer(text)}
+    lower = text.lower()
+    for m in NAMED.finditer(text) if any(word in lower for word in SECRET_WORDS) else ():
+        start, end = m.span(2) if m[2] else m.span(3)
+        # Without quotes, the end of a sentence is not part of the string.
+        spans.add((start, end if m[2] else start + len(text[start:end].rstrip(".:?"))))
+    for a, b in sorted(spans):
+        if a < b and text[a:b] != MASK:
+            yield a, text[a:b], features(text[a:b], text[max(0, a - AROUND):a], text[b:b + AROUND])
 
 
 def train_forest(findings: Iterable[tuple[str, str, int]] | None = None) -> list[Tree]:
@@ -65,12 +82,20 @@ def train_forest(findings: Iterable[tuple[str, str, int]] | None = None) -> list
 
 
 def text_secrets(text: str | None, forest: list[Tree]) -> list[tuple[int, str, float]]:
-    """``(start, secret, score)`` of the candidates in ``text`` that the forest takes for secrets."""
+    """``(start, secret, score)`` of the candidates in ``text`` that the forest takes for secrets; those that overlap are joined."""
     found = list(candidates(text)) if text else []
     if not found:
         return []
     scores = forest_scores(forest, np.array([seen for _, _, seen in found]))
-    return [(start, secret, float(score)) for (start, secret, _), score in zip(found, scores) if score >= SECRET_FROM]
+    out: list[tuple[int, str, float]] = []
+    for (start, secret, _), score in zip(found, scores.tolist()):
+        if score < SECRET_FROM:
+            continue
+        if out and start < (end := out[-1][0] + len(out[-1][1])):
+            first, _, best = out.pop()
+            start, secret, score = first, text[first:max(end, start + len(secret))], max(best, score)
+        out.append((start, secret, score))
+    return out
 
 
 def find_secrets(docs: DataFrame, forest: list[Tree]) -> DataFrame:
