@@ -33,7 +33,7 @@ _LONG_RUN = 400
 
 
 class ByteEncoder:
-    """Token ids of the tokenizer file ``path``, without special tokens.
+    """Token ids of the tokenizer file ``path``; no special tokens are put around a text, but those written in it count.
 
     Beside ``NAME.json`` lies the same vocabulary as ``NAME.tiktoken``; its encoder is several times faster and gives
     the same ids for plain European text, so it takes those texts and the tokenizer itself all others."""
@@ -43,7 +43,9 @@ class ByteEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.full = Tokenizer.from_file(path)
-        self.full.encode_special_tokens = True
+        added = sorted((t.content for t in self.full.get_added_tokens_decoder().values()), key=len, reverse=True)
+        # Added tokens have ids of their own, which only the tokenizer itself gives.
+        self.added = re.compile("|".join(map(re.escape, added))) if added else None
         self.fast = None
         ranks = os.path.splitext(path)[0] + ".tiktoken"
         if os.path.exists(ranks):
@@ -56,6 +58,8 @@ class ByteEncoder:
             self.fast = tiktoken.Encoding("ranks", pat_str=_WORD_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
 
     def _plain(self, text: str) -> bool:
+        if self.added and self.added.search(text):
+            return False
         runs = [len(run) for run in text.split()]
         longest_space = len(text) - sum(runs) - len(runs) + 1
         return max(runs, default=0) < _LONG_RUN and longest_space < _LONG_RUN and not _UNCOMMON.search(text)
