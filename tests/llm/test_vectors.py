@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tokenfleet.llm import embedding_duplicates, nearest
+from tokenfleet.llm import embedding_duplicates, hard_negatives, nearest
 from tokenfleet.operators.graph import connected_components
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -68,3 +68,48 @@ def test_components_of_chains_stars_and_nothing(spark):
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 130), 100)}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+@pytest.mark.parametrize(("shard", "factor"), [(16384, 1.0), (40, 1.0), (300, 1e6)])
+def test_hard_negatives_equal_all_pairs(spark, monkeypatch, shard, factor):
+    monkeypatch.setattr(hard_negatives, "SHARD", shard)
+    monkeypatch.setattr(hard_negatives, "LEAF", 8)
+    rng = np.random.default_rng(5)
+    # Labels follow the direction, so that boxes differ; equal vectors make ties.
+    data = (rng.standard_normal((600, 6)) + 2 * np.eye(6)[rng.integers(0, 6, 600)]).round(1) * factor
+    data[50:60] = data[50]
+    labels = [None if i % 97 == 3 else int(i % 3) for i in range(600)]
+    rows = [(i, [float(x) for x in v], label, "s") for i, (v, label) in enumerate(zip(data, labels))]
+    odd = [(900, None, 0, ""), (901, [float("nan")] * 6, 0, ""), (902, [None] * 6, 1, ""), (903, [], 0, ""), (904, [1.0, 2.0], 0, ""), (None, [1.0] * 6, 0, ""), rows[7]]
+    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int, score string")
+    whole = [[int(x) for x in np.floor(v * 16)] for v in data]
+    expected = set()
+    for a in range(0, 600, 25):
+        if labels[a] is None:
+            continue
+        order = sorted((-sum(x * y for x, y in zip(whole[a], v)), i) for i, v in enumerate(whole) if i != a and labels[i] is not None)
+        for positive, p in [x for x in order if labels[x[1]] == labels[a]][:3]:
+            fits = [x for x in order if labels[x[1]] != labels[a] and 60 * -positive <= 100 * -x[0] <= 95 * -positive][:4]
+            expected |= {(a, p, rank, n, -positive, -s) for rank, (s, n) in enumerate(fits, 1)}
+    found = hard_negatives.mine_hard_negatives(table, table.where("vec_id % 25 = 0"), 3, 4, 60, 95, 16)
+    got = [tuple(r) for r in found.collect()]
+    assert len(got) == len(expected) > 50 and set(got) == expected
+    assert hard_negatives.mine_hard_negatives(table.where("false"), table).count() == 0
+
+
+def test_a_search_leaves_out_most_of_a_tree(monkeypatch):
+    rng = np.random.default_rng(6)
+    points = rng.integers(-1000, 1000, (4000, 2))
+    order = hard_negatives.tile(points, hard_negatives.LEAF)
+    assert sorted(order) == list(range(4000))
+    tree, scored = hard_negatives.BoxTree(order, points[order]), []
+
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            scored.append(len(self))
+            return np.asarray(self) @ other
+
+    tree.vectors = tree.vectors.view(Counted)
+    [found] = tree.search(np.array([3, -2]), -1, [(-np.inf, np.inf)], 5)
+    scores = points @ np.array([3, -2])
+    assert found == [(int(scores[i]), int(i)) for i in np.lexsort((np.arange(4000), -scores))[:5]] and sum(scored) < 800
