@@ -103,8 +103,8 @@ PAIRS = {
     "close_stale_sessions": merge.CLOSE_STALE_SESSIONS_SQL,
     "forced_refetch": enrich.FORCED_REFETCH_SQL,
 }
-# Columns that these jobs also return and their SQL leaves out: texts that have tests of their own.
-LEFT_OUT = {"close_stale_sessions": "error_summary", "forced_refetch": "validation_errors"}
+# Columns that these jobs also return and their SQL leaves out; they have tests of their own.
+LEFT_OUT = {"essential_sync": "id", "close_stale_sessions": "error_summary", "forced_refetch": "validation_errors"}
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -124,3 +124,10 @@ def test_job_matches_expected_sql(spark, folder, name):
     cols, expected = sql_rows(con, PAIRS[name])
     assert df.columns == cols
     assert rows_of(df) == expected
+
+
+def test_new_records_get_unused_ids(spark, folder):
+    path, _ = folder
+    held = {r.id for r in spark.read.parquet(f"{path}/token_records.parquet").select("id").collect()}
+    ids = [r.id for r in jobs.essential_sync(spark, path).select("id").collect()]
+    assert len(ids) == len(set(ids)) > len(held) and held <= set(ids)

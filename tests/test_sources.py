@@ -162,6 +162,40 @@ def test_sync_opens_only_changed_files_and_retries_unreadable_ones(spark, scratc
     assert run()[2].total_databases_processed == 0
 
 
+def test_a_file_that_breaks_gives_its_metadata_and_is_tried_again(spark, scratch):
+    from tokenfleet.plans import sync
+    from tokenfleet.sources.store import TableStore
+    full = ["did", "token_id", "updated_at", "token_status"]
+    for node in ("n1", "n2", "n3"):
+        rows = [(1, ["did:aaaaaaaaaa", "Qa", "2024-01-02 00:00:00", "1"]), (2, ["did:aaaaaaaaaa", f"Q{node}", "2024-01-02 00:00:00", "1"]), (3, ["did:aaaaaaaaaa", "Qx", None, "99"])]
+        _make_db(f"{scratch}/fleet/{node}/db/tokens.db", full, rows)
+    dirs = spark.createDataFrame([], "source_ip string, dir_path string, entries array<string>")
+    store = TableStore(spark, f"{scratch}/store")
+    store.ensure()
+
+    def check(db_path):
+        if "/n2/" in db_path:
+            raise KeyError("a made-up fault")
+
+    def run(check=None):
+        fleet, report = sync.scan_fleet(spark, f"{scratch}/fleet", "10.0.0.9", dirs, store.read("store_objects"), checkpoints=store.read("processed_sources"), check=check)
+        session = sync.run_incremental(store, fleet).first()
+        records = {(r.node_name, r.token_id): r.token_status for r in store.read("token_records").collect()}
+        captured = {(r.db_path.split("/")[-3], r.token_id): (r.capture, r.processing_seconds) for r in sync.captured_tokens(store, fleet).collect()}
+        return [(r.status, r.error) for r in report.collect()], session, records, captured
+
+    report, session, records, captured = run(check)
+    assert report == [("broken", "KeyError: 'a made-up fault'")] and session.total_databases_processed == 2
+    whole = {(n, t): "1" for n in ("n1", "n2", "n3") for t in ("Qa", f"Q{n}")}
+    assert records == whole | {("n2", "Qa"): "essential_only", ("n2", "Qn2"): "essential_only"}
+    assert captured.keys() == whole.keys() and captured["n2", "Qa"] == ("essential", None)
+    assert all(kind == "full" and seconds > 0 for (node, _), (kind, seconds) in captured.items() if node != "n2")
+    assert {(r.db_path.split("/")[-3], r.processing_duration_seconds > 0) for r in store.read("processed_sources").collect()} == {("n1", True), ("n3", True)}
+    report, session, records, captured = run()
+    assert report == [] and session.total_databases_processed == 1 and records == whole
+    assert {k: v[0] for k, v in captured.items()} == {("n2", "Qa"): "full", ("n2", "Qn2"): "full"}
+
+
 def test_sync_fetches_missing_payloads_and_keeps_every_attempt(spark, scratch):
     from tokenfleet.operators.audit import refetch_backlog
     from tokenfleet.plans import sync

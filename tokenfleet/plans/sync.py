@@ -14,6 +14,7 @@ import logging
 import time
 import uuid
 import zlib
+from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -36,15 +37,25 @@ log = logging.getLogger("tokenfleet.sync")
 
 @dataclass
 class Fleet:
-    """Inputs of a sync: the file listing, token rows read from the files, store folders and fetch outcomes."""
+    """Inputs of a sync: the file listing, token rows read from the files, store folders and fetch outcomes.
+
+    Fleets read from node files also know the ``seconds (db_path, seconds)`` spent on each, and as ``fallback`` the files whose reading broke, with
+    the metadata columns that could still be read."""
     sources: DataFrame
     tokens: DataFrame
     store_dirs: DataFrame
     objects: DataFrame
+    seconds: DataFrame | None = None
+    fallback: Fleet | None = None
+
+
+# What a file must still give when reading it in full breaks.
+METADATA_COLUMNS = ("did", "token_id", "token_status")
 
 
 def scan_fleet(spark, root: str, source_ip: str, store_dirs: DataFrame, objects: DataFrame,
-               file_name: str = "tokens.db", checkpoints: DataFrame | None = None) -> tuple[Fleet, DataFrame]:
+               file_name: str = "tokens.db", checkpoints: DataFrame | None = None,
+               check: Callable[[str], None] | None = None) -> tuple[Fleet, DataFrame]:
     """Build a sync's inputs from node database files under ``root`` on one machine.
 
     With ``checkpoints`` only files that changed since theirs are opened.  The listing's ``table_columns`` comes from probing
@@ -55,17 +66,35 @@ def scan_fleet(spark, root: str, source_ip: str, store_dirs: DataFrame, objects:
     manifest = enrich.database_files(files, file_name)
     if checkpoints is not None:
         manifest = manifest.join(enrich.changed_sources(manifest, checkpoints).select("db_path"), "db_path")
+    return read_fleet(files, manifest, store_dirs, objects, check)
+
+
+def read_fleet(files: DataFrame, manifest: DataFrame, store_dirs: DataFrame, objects: DataFrame,
+               check: Callable[[str], None] | None = None) -> tuple[Fleet, DataFrame]:
+    """Open the node files of ``manifest (db_path, ...)`` out of the listing ``files``; returns what :func:`scan_fleet` does.
+
+    A file that breaks while it is read in full, also in ``check`` (see :func:`tokenfleet.sources.sqlite_scan.read_timed`), is read once more for its metadata alone."""
     probed = stored_once(sqlite_scan.probe_files(manifest))
-    rows, report = sqlite_scan.read_probed(probed)
-    opened = (probed.select("db_path", "table_columns")
-              .join(report.where(F.col("status") == "unreadable").select("db_path"), "db_path", "left_anti"))
-    sources = files.join(opened.withColumnRenamed("db_path", "path"), "path", "left")
-    tokens = rows.select("db_path", "src_seq", "did", "token_id", "created_at", "created_at_type", "updated_at",
-                         "updated_at_type", "token_status", "parent_token_id", "token_value")
-    tokens = tokens.withColumns({f"{c}_type": F.coalesce(F.col(f"{c}_type"), F.lit("null"))
-                                 for c in ("created_at", "updated_at")})
+    rows, report, seconds = sqlite_scan.read_timed(probed, check=check)
+
+    def listed(opened: DataFrame) -> DataFrame:
+        return files.drop("table_columns").join(opened.select(F.col("db_path").alias("path"), "table_columns"), "path", "left")
+
+    def typed(found: DataFrame) -> DataFrame:
+        kinds = {f"{c}_type": F.coalesce(F.col(f"{c}_type"), F.lit("null")) for c in ("created_at", "updated_at")}
+        return found.withColumns(kinds).select("db_path", "src_seq", "did", "token_id", "created_at", "created_at_type", "updated_at",
+                                               "updated_at_type", "token_status", "parent_token_id", "token_value")
+
     log_report(report)
-    return Fleet(sources, tokens, store_dirs, objects), report
+    failed = report.where(F.col("status").isin("unreadable", "broken")).select("db_path")
+    fleet = Fleet(listed(probed.join(failed, "db_path", "left_anti")), typed(rows), store_dirs, objects, seconds)
+    broken = probed.where(F.col("status") == "ok").join(failed, "db_path", "left_semi")
+    if not broken.isEmpty():
+        metadata, lost, _ = sqlite_scan.read_timed(broken, columns=METADATA_COLUMNS)
+        captured = broken.join(lost.select("db_path"), "db_path", "left_anti")
+        absent = {c: F.lit(None).cast("string") for c in ("created_at", "created_at_type", "updated_at", "updated_at_type", "parent_token_id", "token_value")}
+        fleet.fallback = Fleet(listed(captured), typed(metadata.withColumns(absent)), store_dirs, objects)
+    return fleet, report
 
 
 def log_report(report: DataFrame, examples: int = 20) -> None:
@@ -177,7 +206,8 @@ def _todo(fleet: Fleet, checkpoints: DataFrame) -> DataFrame:
     """Changed files with their content store.  Unreadable files are left out, so they get no checkpoint and are tried again."""
     files = enrich.database_files(fleet.sources.where(F.col("table_columns").isNotNull()))
     changed = enrich.changed_sources(files, checkpoints).select("db_path")
-    return enrich.resolve_stores(files.join(changed, "db_path", "inner"), fleet.store_dirs)
+    todo = enrich.resolve_stores(files.join(changed, "db_path", "inner"), fleet.store_dirs)
+    return todo.withColumn("seconds", F.lit(None).cast("double")) if fleet.seconds is None else todo.join(fleet.seconds, "db_path", "left")
 
 
 def _built(fleet: Fleet, todo: DataFrame, now) -> DataFrame:
@@ -223,7 +253,8 @@ def plan_incremental(store, fleet: Fleet, now=DEFAULT_NOW, full: bool = False,
 def _commit_checkpoints(store: TableStore, now, writer: str) -> None:
     """Write the checkpoints of the files that the last records commit covered, with counts from the rows staged for it."""
     files, staged = store.read(f"sync_files{writer}"), store.read(f"sync_staging{writer}")
-    fresh = merge.upsert_checkpoints(store.read("processed_sources").limit(0), files, staged.where(~F.col("quarantined")), now, empty_files=True)
+    durations = files.select("db_path", F.col("seconds").alias("processing_duration_seconds")) if "seconds" in files.columns else None
+    fresh = merge.upsert_checkpoints(store.read("processed_sources").limit(0), files, staged.where(~F.col("quarantined")), now, durations, empty_files=True)
     store.replace_rows("processed_sources", fresh, ["db_path"], tag=f"checkpoints{writer}")
 
 
@@ -237,7 +268,7 @@ def _records_tag(store: TableStore, writer: str) -> str:
 WRITER_IDS = 1 << 31
 
 
-def _with_ids(rows: DataFrame, records: DataFrame, writer: str) -> DataFrame:
+def with_ids(rows: DataFrame, records: DataFrame, writer: str = "") -> DataFrame:
     """Ids after the largest one in the table; a named writer counts in a range of its own, so that writers at work at the same time never
     give out the same ids."""
     if writer:
@@ -261,10 +292,12 @@ def run_incremental(store: TableStore, fleet: Fleet, now=DEFAULT_NOW, full: bool
     checkpoints, the next one finds the tag, writes the checkpoints of the files and times which that commit covered, and then
     syncs whatever has changed since.
 
+    Files whose reading broke (``fleet.fallback``) get metadata-only records and no checkpoint, so that the next run tries them again.
+
     Machines may sync their own files into one store at the same time: each names itself with ``machine`` and uses a store object of
     its own.
     """
-    writer = f"-{hashlib.sha256(machine.encode()).hexdigest()[:12]}" if machine else ""
+    writer = _writer(machine)
     store.refresh()
     store.ensure()
     session_id = str(uuid.uuid4())
@@ -286,14 +319,34 @@ def run_incremental(store: TableStore, fleet: Fleet, now=DEFAULT_NOW, full: bool
         missing_store = enrich.sources_without_store(todo).count()
         if missing_store:
             log.warning("%d changed node files have no content store; their rows are synced unfetched", missing_store)
-        good = _with_ids(staged.where(~F.col("quarantined")), store.read("token_records"), writer)
+        good = with_ids(staged.where(~F.col("quarantined")), store.read("token_records"), writer)
         merge_records(store, to_records(good), tag, null_is_oldest=True)
         _quarantine(store, tag, writer)
         _commit_checkpoints(store, now, writer)
+        if fleet.fallback is not None:
+            _commit_essential(store, fleet.fallback, now, writer)
         _save_session(store, _session_row(session_id, now, present(), files, todo, staged))
     return store.read("sync_sessions").where(F.col("session_id") == session_id)
 
 
+def _writer(machine: str) -> str:
+    """Ends the names of what one machine writes for itself in a shared store."""
+    return f"-{hashlib.sha256(machine.encode()).hexdigest()[:12]}" if machine else ""
+
+
+def captured_tokens(store: TableStore, fleet: Fleet, machine: str = "") -> DataFrame:
+    """What the last :func:`run_incremental` captured of each file: ``db_path, token_id, capture, processing_seconds``, one row for each token of a file.
+
+    ``capture`` is ``full``, or ``essential`` for metadata alone, from a file that broke and so has no processing time."""
+    seconds = store.read("processed_sources").select("db_path", F.col("processing_duration_seconds").alias("processing_seconds"))
+    full = store.read(f"sync_staging{_writer(machine)}").select("db_path", "token_id", F.lit("full").alias("capture"))
+    if fleet.fallback is not None:
+        rows = essential_rows(fleet.fallback).select("db_path", "token_id", F.lit("essential").alias("capture"))
+        full = full.unionByName(rows)
+    known = full.where(F.col("token_id").isNotNull() & (F.col("token_id") != MISSING_COLUMN)).distinct()
+    return known.join(seconds, "db_path", "left").withColumn("processing_seconds", F.when(F.col("capture") == "full", F.col("processing_seconds")))
+
+
 def merge_records(store: TableStore, rows: DataFrame, tag: str, null_is_oldest: bool = False) -> None:
     """Merge record-shaped ``rows`` into the central table by key, newer versions first, and commit only the nodes they touch.
 
@@ -356,19 +409,23 @@ def run_refetch(store: TableStore, fetcher=None, policy: FetchPolicy = FetchPoli
 
 # --- metadata-only sync ----------------------------------------------------------------------------------
 
-def essential_source(fleet: Fleet) -> DataFrame:
-    """One metadata row per record key from all readable files: the key's last row by (file, row id)."""
+def essential_rows(fleet: Fleet) -> DataFrame:
+    """The metadata of every synced token row of all readable files."""
     files = clean.readable_sources(fleet.sources).select(
         F.col("path").alias("db_path"), "table_columns", "source_ip",
         F.col("modification_time").alias("db_last_modified"))
     rows = clean.filter_status(fleet.tokens.select("db_path", "src_seq", "did", "token_id", "token_status")
                                .join(files, "db_path", "inner"))
-    rows = rows.withColumns({
+    return rows.withColumns({
         "did": F.coalesce(blank_to_null(F.col("did")), F.lit(MISSING_COLUMN)),
         "token_id": F.coalesce(blank_to_null(F.col("token_id")), F.lit(MISSING_COLUMN)),
         "node_name": node_name(F.col("db_path")),
     })
-    return (rows.groupBy("token_id", "source_ip", "node_name")
+
+
+def essential_source(fleet: Fleet) -> DataFrame:
+    """One metadata row per record key from all readable files: the key's last row by (file, row id)."""
+    return (essential_rows(fleet).groupBy("token_id", "source_ip", "node_name")
             .agg(F.max_by(F.struct("did", "db_path", "db_last_modified", "src_seq"), F.struct("db_path", "src_seq"))
                  .alias("r"))
             .select("token_id", "source_ip", "node_name", "r.*"))
@@ -380,17 +437,22 @@ def plan_essential(records: DataFrame, fleet: Fleet, now=DEFAULT_NOW) -> DataFra
     return merge.merge_essential(records, source, now)
 
 
+def _commit_essential(store: TableStore, fleet: Fleet, now, writer: str = "") -> None:
+    """Merge the fleet's metadata into the records table.  Only the nodes of its files can change, so only their partitions are rewritten."""
+    store.refresh()
+    records = store.read("token_records")
+    source = stored_once(with_ids(essential_source(fleet), records, writer))
+    scope = source.select(*merge.SCOPE).distinct()
+    in_scope = records.join(scope, list(merge.SCOPE), "left_semi")
+    store.commit_partitions("token_records", merge.merge_essential(in_scope, source, now), scope, merge.SCOPE)
+
+
 def run_essential(store: TableStore, fleet: Fleet, now=DEFAULT_NOW) -> DataFrame:
     """Metadata-only sync ignoring checkpoints; commits records and a session row, returns the records."""
     store.ensure()
     session_id = str(uuid.uuid4())
     with recorded_run(store, enrich.database_files(fleet.sources), session_id, now) as present:
-        records = store.read("token_records")
-        source = assign_ids(essential_source(fleet), records)
-        scope = source.select(*merge.SCOPE).distinct()
-        # Only the nodes of the scanned files can change, so only their partitions are rewritten.
-        in_scope = records.join(scope, list(merge.SCOPE), "left_semi")
-        store.commit_partitions("token_records", merge.merge_essential(in_scope, source, now), scope, merge.SCOPE)
+        _commit_essential(store, fleet, now)
         held = store.read("sync_sessions").where(F.col("session_id") == session_id)
         _save_session(store, held.withColumns({"end_time": ts_literal(present()), "status": F.lit("COMPLETED")}))
     return store.read("token_records")
@@ -457,6 +519,7 @@ SELECT coalesce(i.token_id, p.token_id) AS token_id,
 FROM token_info i FULL OUTER JOIN p ON p.token_id = i.token_id
 """
 
+# All columns but the id, which is any unused one for a new record.
 ESSENTIAL_SYNC_SQL = f"""
 WITH src AS (
   SELECT t.db_path, t.src_seq, s.source_ip, s.modification_time,
@@ -469,11 +532,7 @@ WITH src AS (
         AND TRY_CAST({_STRIP.format(c="t.token_status")} AS DECIMAL(38,0)) IN (0, 1, 2, 3, 5, 9, 12, 13, 14, 15, 16, 17)))),
 lastrow AS (SELECT * FROM src QUALIFY row_number() OVER (PARTITION BY token_id, source_ip, node_name
                                                            ORDER BY db_path DESC, src_seq DESC) = 1),
-spans AS (SELECT db_path, max(src_seq) + 1 AS span FROM lastrow GROUP BY db_path),
-offs AS (SELECT db_path, coalesce(sum(span) OVER (ORDER BY db_path ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off
-         FROM spans),
-base AS (SELECT coalesce(max(id), 0) AS b FROM token_records),
-matched AS (SELECT r.id, r.source_ip, r.node_name, coalesce(l.did, r.did) AS did, r.token_id, r.created_at, r.updated_at,
+matched AS (SELECT r.source_ip, r.node_name, coalesce(l.did, r.did) AS did, r.token_id, r.created_at, r.updated_at,
                    CASE WHEN l.token_id IS NOT NULL AND NOT coalesce(r.ipfs_fetched, false) THEN 'essential_only'
                         ELSE r.token_status END AS token_status,
                    r.parent_token_id, r.token_value, r.ipfs_data, r.ipfs_fetched,
@@ -484,12 +543,12 @@ matched AS (SELECT r.id, r.source_ip, r.node_name, coalesce(l.did, r.did) AS did
                    CASE WHEN l.token_id IS NOT NULL THEN {_NOW} ELSE r.synced_at END AS synced_at, r.validation_errors
             FROM token_records r LEFT JOIN lastrow l
               ON l.token_id = r.token_id AND l.source_ip = r.source_ip AND l.node_name = r.node_name),
-added AS (SELECT CAST(base.b + 1 + o.off + l.src_seq AS BIGINT) AS id, l.source_ip, l.node_name, l.did, l.token_id,
+added AS (SELECT l.source_ip, l.node_name, l.did, l.token_id,
                  CAST(NULL AS TIMESTAMP) AS created_at, CAST(NULL AS TIMESTAMP) AS updated_at, 'essential_only' AS token_status,
                  CAST(NULL AS VARCHAR) AS parent_token_id, CAST(NULL AS VARCHAR) AS token_value, CAST(NULL AS VARCHAR) AS ipfs_data,
                  false AS ipfs_fetched, 'essential_capture_only' AS ipfs_error, l.db_path, CAST(NULL AS VARCHAR) AS ipfs_path,
                  l.modification_time AS db_last_modified, {_NOW} AS synced_at, CAST(NULL AS VARCHAR[]) AS validation_errors
-          FROM lastrow l JOIN offs o USING (db_path), base
+          FROM lastrow l
           WHERE NOT EXISTS (SELECT 1 FROM token_records r WHERE r.token_id = l.token_id AND r.source_ip = l.source_ip
                                                             AND r.node_name = l.node_name))
 SELECT * FROM matched UNION ALL SELECT * FROM added

@@ -3,14 +3,16 @@
 A manifest row names a file (``db_path`` and, when the file sits elsewhere, its ``location``).  The scan
 runs in two steps on executors: a probe per file reads the table's columns and rowid span, then each
 readable file is split into rowid ranges that are read by separate tasks, so one very large file does not
-end up in a single task.  A file that is unreadable, is not a database or has no token table yields no
-rows and a report row instead; it never stops the job.  Values keep their SQLite storage class, which the
+end up in a single task.  A file that is unreadable, is not a database, has no token table or breaks its reader in
+any other way yields no rows and a report row instead; it never stops the job or holds up other files.  Values keep their SQLite storage class, which the
 timestamp rules need, and are rendered as text.
 """
 
 from __future__ import annotations
 
 import sqlite3
+import time
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -86,8 +88,8 @@ def _render(value):
     return str(value)
 
 
-def _read_batches(table: str, columns, rows_per_batch: int = 20_000):
-    names = ["db_path", "src_seq"] + [c for col in columns for c in (col, f"{col}_type")] + ["error"]
+def _read_batches(table: str, columns, check: Callable[[str], None] | None, rows_per_batch: int = 20_000):
+    names = ["db_path", "src_seq"] + [c for col in columns for c in (col, f"{col}_type")] + ["status", "error", "seconds"]
 
     def line(db_path, present, rec):
         values = dict(zip(present, zip(rec[1::2], rec[2::2])))
@@ -95,39 +97,62 @@ def _read_batches(table: str, columns, rows_per_batch: int = 20_000):
         for c in columns:
             value, kind = values.get(c, (None, None))
             out += [_render(value), kind]
-        return out + [None]
+        return out + [None, None, None]
+
+    def rows_of(row):
+        present = [c for c in columns if c in set(row.table_columns)]
+        select = ", ".join(["rowid"] + [f'"{c}", typeof("{c}")' for c in present])
+        if check is not None:
+            check(row.db_path)
+        con = _connect(row.location)
+        try:
+            cur = con.execute(f'SELECT {select} FROM "{table}" WHERE rowid BETWEEN ? AND ?', (int(row.lo), int(row.hi)))
+            while found := cur.fetchmany(rows_per_batch):
+                yield pd.DataFrame([line(row.db_path, present, rec) for rec in found], columns=names)
+        finally:
+            con.close()
 
     def read(batches):
         for pdf in batches:
             for row in pdf.itertuples(index=False):
-                present = [c for c in columns if c in set(row.table_columns)]
-                select = ", ".join(["rowid"] + [f'"{c}", typeof("{c}")' for c in present])
-                try:
-                    con = _connect(row.location)
+                # Only the time spent on the file counts, not the time its rows wait for their reader.
+                parts, seconds, status, error = rows_of(row), 0.0, "ok", None
+                while True:
+                    began = time.perf_counter()
                     try:
-                        cur = con.execute(f'SELECT {select} FROM "{table}" WHERE rowid BETWEEN ? AND ?', (int(row.lo), int(row.hi)))
-                        while found := cur.fetchmany(rows_per_batch):
-                            yield pd.DataFrame([line(row.db_path, present, rec) for rec in found], columns=names)
-                    finally:
-                        con.close()
-                except sqlite3.Error as exc:
-                    yield pd.DataFrame([[row.db_path] + [None] * (len(names) - 2) + [str(exc)[:500]]], columns=names)
+                        part = next(parts, None)
+                    except Exception as exc:
+                        part, status, error = None, "unreadable" if isinstance(exc, sqlite3.Error) else "broken", f"{type(exc).__name__}: {exc}"[:500]
+                    seconds += time.perf_counter() - began
+                    if part is None:
+                        break
+                    yield part
+                yield pd.DataFrame([[row.db_path] + [None] * (len(names) - 4) + [status, error, seconds]], columns=names)
     return read
 
 
-def read_probed(probed: DataFrame, table: str = TOKEN_TABLE, columns=TOKEN_COLUMNS) -> tuple[DataFrame, DataFrame]:
-    """Read ``table`` from the files that :func:`probe_files` found readable; returns ``(rows, report)`` as :func:`scan_tables` does.
+def read_timed(probed: DataFrame, table: str = TOKEN_TABLE, columns=TOKEN_COLUMNS,
+               check: Callable[[str], None] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Read ``table`` from the files that :func:`probe_files` found readable; returns ``(rows, report, seconds)``.
 
-    The files are read once, into the session's checkpoint folder.  A file of which any part could not be read, such as a locked
-    one, is reported as unreadable and gives no rows."""
+    The files are read once, into the session's checkpoint folder.  A file of which any part could not be read gives no rows and is reported:
+    as ``unreadable`` where SQLite failed, such as for a locked file, and as ``broken`` after any other error.  ``check``, a site's own test, is called
+    with a file's path before its rows are read, and breaks the file by raising an error.  ``seconds (db_path, seconds)`` is the time spent on each file read in full."""
     ranges = (probed.where(F.col("status") == "ok").withColumn("range", F.explode(F.arrays_zip("starts", "ends")))
               .select("db_path", "location", "table_columns", F.col("range.starts").alias("lo"), F.col("range.ends").alias("hi")))
-    schema = "db_path string, src_seq bigint, " + ", ".join(f"{c} string, {c}_type string" for c in columns) + ", error string"
-    read = stored_once(ranges.repartition(_tasks(ranges)).mapInPandas(_read_batches(table, list(columns)), schema))
-    failed = (read.where(F.col("error").isNotNull()).groupBy("db_path").agg(F.min("error").alias("error"))
-              .select("db_path", F.lit("unreadable").alias("status"), "error"))
-    rows = read.where(F.col("error").isNull()).drop("error").join(failed.select("db_path"), "db_path", "left_anti")
-    return rows, probed.where(F.col("status") != "ok").select("db_path", "status", "error").unionByName(failed)
+    schema = "db_path string, src_seq bigint, " + ", ".join(f"{c} string, {c}_type string" for c in columns) + ", status string, error string, seconds double"
+    read = stored_once(ranges.repartition(_tasks(ranges)).mapInPandas(_read_batches(table, list(columns), check), schema))
+    ends = (read.where(F.col("status").isNotNull()).groupBy("db_path")
+            .agg(F.min(F.when(F.col("status") != "ok", F.struct("status", "error"))).alias("failure"), F.sum("seconds").alias("seconds")))
+    failed = ends.where(F.col("failure").isNotNull()).select("db_path", "failure.*")
+    rows = read.where(F.col("status").isNull()).drop("status", "error", "seconds").join(failed.select("db_path"), "db_path", "left_anti")
+    return (rows, probed.where(F.col("status") != "ok").select("db_path", "status", "error").unionByName(failed),
+            ends.where(F.col("failure").isNull()).select("db_path", "seconds"))
+
+
+def read_probed(probed: DataFrame, table: str = TOKEN_TABLE, columns=TOKEN_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """The rows and the report of :func:`read_timed`."""
+    return read_timed(probed, table, columns)[:2]
 
 
 def scan_tables(manifest: DataFrame, table: str = TOKEN_TABLE, columns=TOKEN_COLUMNS,

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from ..functions.time import DEFAULT_NOW
 from ..operators import clean, enrich, merge
 from ..plans import sync
-from ..plans.ids import assign_ids
 from ..schemas import RECORD_COLUMNS
 from ..sources.store import TableStore
+from ..tables import stored_once
 from .common import run_available
 
 
@@ -24,18 +24,13 @@ def _built_rows(fleet: sync.Fleet, now) -> DataFrame:
     return clean.quarantine_split(sync.build_records(sync.source_rows(fleet, files), fleet, now))
 
 
-def _good_rows(records: DataFrame, fleet: sync.Fleet, now) -> DataFrame:
-    return sync.to_records(assign_ids(_built_rows(fleet, now).where(~F.col("quarantined")), records))
+def _good_rows(records: DataFrame, built: DataFrame) -> DataFrame:
+    return sync.to_records(sync.with_ids(built.where(~F.col("quarantined")), records))
 
 
 def merged_records(records: DataFrame, fleet: sync.Fleet, now=DEFAULT_NOW) -> DataFrame:
     """Records after merging the token rows in ``fleet.tokens`` (one micro-batch, or a whole table)."""
-    return merge.merge_newer(records, _good_rows(records, fleet, now), null_is_oldest=True)
-
-
-def merged_in_scope(records: DataFrame, fleet: sync.Fleet, now=DEFAULT_NOW):
-    """The new content of the nodes the rows touch, and those nodes (see ``merge_newer_in_scope``)."""
-    return merge.merge_newer_in_scope(records, _good_rows(records, fleet, now), null_is_oldest=True)
+    return merge.merge_newer(records, _good_rows(records, _built_rows(fleet, now)), null_is_oldest=True)
 
 
 def apply_batch(store: TableStore, static: sync.Fleet, rows: DataFrame, batch_id: int, now=DEFAULT_NOW) -> None:
@@ -43,12 +38,12 @@ def apply_batch(store: TableStore, static: sync.Fleet, rows: DataFrame, batch_id
     tag = f"stream-batch-{batch_id}"
     if store.has_tag("token_records", tag):
         return
-    fleet = sync.Fleet(static.sources, rows, static.store_dirs, static.objects)
-    bad = _built_rows(fleet, now).where(F.col("quarantined")).select(*RECORD_COLUMNS[1:], "violations")
+    built = stored_once(_built_rows(sync.Fleet(static.sources, rows, static.store_dirs, static.objects), now))
+    bad = built.where(F.col("quarantined")).select(*RECORD_COLUMNS[1:], "violations")
     if not store.has_tag("quarantine", tag) and not bad.isEmpty():
         store.append("quarantine", bad, tag=tag)
     records = store.read("token_records")
-    scoped, scope = merged_in_scope(records, fleet, now)
+    scoped, scope = merge.merge_newer_in_scope(records, _good_rows(records, built), null_is_oldest=True)
     store.commit_partitions("token_records", scoped, scope, merge.SCOPE, tag=tag)
 
 
