@@ -220,3 +220,61 @@ def test_sync_fetches_missing_payloads_and_keeps_every_attempt(spark, scratch):
     ids = spark.createDataFrame([(f"{scratch}/fleet/n1/db/tokens.db", t) for t in ("Qinfo", "Qok", " ")], "db_path string, token_id string")
     stores = spark.createDataFrame([(f"{scratch}/fleet/n1/db/tokens.db", "10.0.0.9", shop)], "db_path string, source_ip string, ipfs_path string")
     assert sync.run_info(store, ids, attempts, stores=stores, fetcher=scripted_fetcher).first().parsed == 2
+
+
+def test_lanes_work_in_turn_and_side_by_side():
+    import threading
+    import time
+
+    from tokenfleet.sources.fetch import in_lanes
+    busy, most, lock = {}, [0], threading.Lock()
+
+    def work(item):
+        with lock:
+            busy[item[0]] = busy.get(item[0], 0) + 1
+            assert busy[item[0]] == 1
+            most[0] = max(most[0], sum(busy.values()))
+        time.sleep(0.001)
+        with lock:
+            busy[item[0]] -= 1
+        return item
+
+    items = [(n % 5, n) for n in range(200)] + [(9, n) for n in range(30)]
+    for limit in (1, 7, 1000):
+        assert sorted(in_lanes(((item[0], item) for item in items), work, 4, limit)) == sorted(items)
+    assert most[0] == 4
+    assert list(in_lanes(iter([]), work, 4)) == []
+
+
+def test_a_stream_of_node_files_gives_new_rows_once(spark, scratch):
+    from tokenfleet.sources.node_files import NodeFiles
+    from tokenfleet.streaming.common import run_available
+    spark.dataSource.register(NodeFiles)
+    spark.createDataFrame([(f"/made/up/{n}", f"{scratch}/{n}.db") for n in "abc"], "db_path string, location string").write.parquet(f"{scratch}/listing")
+
+    def add(name, *rows):
+        with sqlite3.connect(f"{scratch}/{name}.db") as con:
+            con.execute("CREATE TABLE IF NOT EXISTS TokensTable (token_id, token_status)")
+            con.executemany("INSERT INTO TokensTable (rowid, token_id, token_status) VALUES (?, ?, ?)", rows)
+        con.close()
+
+    def arrived():
+        rows = spark.readStream.format("node_files").option("listing", f"{scratch}/listing").load()
+        run_available(rows.writeStream.format("parquet").option("path", f"{scratch}/rows"), f"{scratch}/checkpoint")
+        return sorted((r.db_path[-1], r.src_seq, r.token_id, r.token_status, r.did) for r in spark.read.parquet(f"{scratch}/rows").collect())
+
+    add("a", (1, "Qa", 1), (5, "Qa", 1))
+    add("b")
+    first = [("a", 1, "Qa", "1", None), ("a", 5, "Qa", "1", None)]
+    assert arrived() == first
+    # A file grows, an empty one gets its first rows, and a new one appears.
+    add("a", (6, "Qa", 1))
+    add("b", (-3, "Qb", "x"))
+    add("c", (1, "Qc", 2.5))
+    then = sorted([*first, ("a", 6, "Qa", "1", None), ("b", -3, "Qb", "x", None), ("c", 1, "Qc", "2.5", None)])
+    assert arrived() == then and arrived() == then
+
+
+def test_status_filter_inside_the_files():
+    wanted = {1, 12}
+    assert [v for v in (1, "1", " 12\n", "+1", b"1", 1.0, "01", "x", None, "", "1_2", 3, "\u0661") if sqlite_scan.has_status(v, wanted)] == [1, "1", " 12\n", "+1", b"1", "01"]

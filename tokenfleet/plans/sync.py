@@ -25,7 +25,7 @@ from ..functions.paths import node_name
 from ..functions.text import blank_to_null
 from ..functions.time import DEFAULT_NOW, epoch_micros, ts_literal
 from ..operators import clean, enrich, ledger, merge
-from ..schemas import MISSING_COLUMN, RECORD_COLUMNS, STORE_OBJECTS, SYNC_SESSIONS, TOKEN_RECORDS
+from ..schemas import MISSING_COLUMN, RECORD_COLUMNS, STORE_OBJECTS, SYNCED_STATUS_CODES, SYNC_SESSIONS, TOKEN_RECORDS
 from ..sources import listing, sqlite_scan
 from ..sources.fetch import FetchPolicy, fetch_content
 from ..sources.store import TableStore
@@ -75,7 +75,7 @@ def read_fleet(files: DataFrame, manifest: DataFrame, store_dirs: DataFrame, obj
 
     A file that breaks while it is read in full, also in ``check`` (see :func:`tokenfleet.sources.sqlite_scan.read_timed`), is read once more for its metadata alone."""
     probed = stored_once(sqlite_scan.probe_files(manifest))
-    rows, report, seconds = sqlite_scan.read_timed(probed, check=check)
+    rows, report, seconds = sqlite_scan.read_timed(probed, check=check, statuses=SYNCED_STATUS_CODES)
 
     def listed(opened: DataFrame) -> DataFrame:
         return files.drop("table_columns").join(opened.select(F.col("db_path").alias("path"), "table_columns"), "path", "left")
@@ -90,7 +90,7 @@ def read_fleet(files: DataFrame, manifest: DataFrame, store_dirs: DataFrame, obj
     fleet = Fleet(listed(probed.join(failed, "db_path", "left_anti")), typed(rows), store_dirs, objects, seconds)
     broken = probed.where(F.col("status") == "ok").join(failed, "db_path", "left_semi")
     if not broken.isEmpty():
-        metadata, lost, _ = sqlite_scan.read_timed(broken, columns=METADATA_COLUMNS)
+        metadata, lost, _ = sqlite_scan.read_timed(broken, columns=METADATA_COLUMNS, statuses=SYNCED_STATUS_CODES)
         captured = broken.join(lost.select("db_path"), "db_path", "left_anti")
         absent = {c: F.lit(None).cast("string") for c in ("created_at", "created_at_type", "updated_at", "updated_at_type", "parent_token_id", "token_value")}
         fleet.fallback = Fleet(listed(captured), typed(metadata.withColumns(absent)), store_dirs, objects)

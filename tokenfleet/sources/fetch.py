@@ -1,9 +1,13 @@
 """Fetching payloads of (store, token) keys from an external content store.
 
-Distinct keys are spread over tasks and each task runs a bounded pool of fetch threads.  The retry policy
+A store is never asked for more than a set number of payloads at once, however many tasks take part, as more would only lock each other out.  So each
+store has that many lanes: a key belongs to one lane, and the keys of a lane are fetched in turn by one task.  A task works on several
+lanes side by side, so a slow store holds up no other.  (After an executor is lost, fetches that still run there may briefly overlap with their repeat.)
+
+The retry policy
 is the sync tool's: a timeout is retried up to 5 tries, a store-lock conflict up to 3, anything else is
-not retried.  Every attempt comes back as a row (``attempt``, ``ok``, ``data``, ``error``, ``fetched_at``),
-the same shape as a fetch log, so failures are data rather than task errors; take the final attempt with
+not retried.  Every attempt comes back as a row (``attempt``, ``ok``, ``data``, ``error``, ``started_at``, ``fetched_at``),
+like those of a fetch log, so failures are data rather than task errors; take the final attempt with
 :func:`tokenfleet.operators.enrich.final_attempts`.  Fetching has side effects, so write the result to a
 table before using it more than once.
 """
@@ -13,11 +17,14 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import subprocess
-from concurrent.futures import ThreadPoolExecutor
+from collections import defaultdict, deque
+from collections.abc import Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_by_value
 from ..schemas import TIMEOUT_ERROR
@@ -26,7 +33,9 @@ from ..operators.enrich import STORE_KEY
 ship_by_value(__name__)
 
 ATTEMPT_SCHEMA = ("source_ip string, ipfs_path string, token_id string, attempt int, ok boolean, data string, "
-                  "error string, fetched_at timestamp_ntz")
+                  "error string, started_at timestamp_ntz, fetched_at timestamp_ntz")
+# Keys that a task holds while their lanes are busy.
+WAITING_KEYS = 10_000
 
 
 @dataclass(frozen=True)
@@ -36,6 +45,7 @@ class FetchPolicy:
     lock_tries: int = 3
     lock_marker: str = "repo.lock"
     threads_per_task: int = 16
+    per_store: int = 4
 
 
 @dataclass
@@ -62,17 +72,21 @@ def ipfs_cli_fetcher(binary: str = "ipfs"):
     return fetch
 
 
+def _clock() -> _dt.datetime:
+    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+
+
 def _attempts(key: dict, fetcher, policy: FetchPolicy):
     rows, attempt = [], 0
     while True:
         attempt += 1
+        started = _clock()
         try:
             res = fetcher(key, attempt, policy.timeout_seconds)
         except TimeoutError:
             res = FetchResult(False, error=TIMEOUT_ERROR, timed_out=True)
-        stamp = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         rows.append((key["source_ip"], key["ipfs_path"], key["token_id"], attempt, bool(res.ok), res.data, res.error,
-                     stamp))
+                     started, _clock()))
         if res.ok:
             return rows
         locked = res.error is not None and policy.lock_marker in res.error.lower()
@@ -81,14 +95,50 @@ def _attempts(key: dict, fetcher, policy: FetchPolicy):
             return rows
 
 
-def _fetch_batches(fetcher, policy: FetchPolicy):
+def in_lanes(items: Iterator[tuple], work, threads: int, most: int = WAITING_KEYS) -> Iterator:
+    """``work(item)`` for every ``(lane, item)``, in any order: items of a lane one after another, up to ``threads`` lanes at once.
+
+    Reads ahead until ``most`` items wait, so that busy lanes don't keep others from starting."""
+    waiting, running, held = defaultdict(deque), {}, 0
+    with ThreadPoolExecutor(threads) as pool:
+        def start(lane) -> None:
+            running[pool.submit(work, waiting[lane].popleft())] = lane
+
+        more = True
+        while more or running:
+            while more and held < most:
+                found = next(items, None)
+                more = found is not None
+                if more:
+                    lane, item = found
+                    idle = lane not in waiting
+                    waiting[lane].append(item)
+                    held += 1
+                    if idle:
+                        start(lane)
+            for done in wait(running, return_when=FIRST_COMPLETED).done if running else ():
+                lane = running.pop(done)
+                held -= 1
+                if waiting[lane]:
+                    start(lane)
+                else:
+                    del waiting[lane]
+                yield done.result()
+
+
+def _fetch_batches(fetcher, policy: FetchPolicy, rows_per_batch: int = 1000):
+    names = ["source_ip", "ipfs_path", "token_id", "attempt", "ok", "data", "error", "started_at", "fetched_at"]
+
     def run(batches):
-        with ThreadPoolExecutor(max_workers=policy.threads_per_task) as pool:
-            for pdf in batches:
-                keys = pdf.to_dict("records")
-                out = [r for rows in pool.map(lambda k: _attempts(k, fetcher, policy), keys) for r in rows]
-                yield pd.DataFrame(out, columns=["source_ip", "ipfs_path", "token_id", "attempt", "ok", "data",
-                                                 "error", "fetched_at"])
+        keys = (((key["source_ip"], key["ipfs_path"], key.pop("__lane")), key) for pdf in batches for key in pdf.to_dict("records"))
+        out = []
+        for rows in in_lanes(keys, lambda key: _attempts(key, fetcher, policy), policy.threads_per_task):
+            out += rows
+            if len(out) >= rows_per_batch:
+                yield pd.DataFrame(out, columns=names)
+                out = []
+        if out:
+            yield pd.DataFrame(out, columns=names)
     return run
 
 
@@ -99,4 +149,5 @@ def fetch_content(keys: DataFrame, fetcher=None, policy: FetchPolicy = FetchPoli
     fetcher = fetcher or ipfs_cli_fetcher()
     distinct = keys.where(keys["token_id"].isNotNull() & keys["ipfs_path"].isNotNull()).dropDuplicates(list(STORE_KEY))
     n = partitions or max(1, int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
-    return distinct.repartition(n, *STORE_KEY).mapInPandas(_fetch_batches(fetcher, policy), ATTEMPT_SCHEMA)
+    lanes = distinct.withColumn("__lane", F.pmod(F.xxhash64("token_id"), F.lit(policy.per_store)))
+    return lanes.repartition(n, "source_ip", "ipfs_path", "__lane").mapInPandas(_fetch_batches(fetcher, policy), ATTEMPT_SCHEMA)

@@ -10,6 +10,7 @@ timestamp rules need, and are rendered as text.
 
 from __future__ import annotations
 
+import re
 import sqlite3
 import time
 from collections.abc import Callable
@@ -32,6 +33,7 @@ PROBE_SCHEMA = ("db_path string, location string, status string, table_columns a
 _PROBED = ["db_path", "location", "status", "table_columns", "starts", "ends", "error"]
 # A rowid range covers at least this many of the file's pages, so a few very large row ids make no long list of ranges.
 PAGES_PER_RANGE = 64
+_INTEGER = re.compile("[+-]?[0-9]+")
 
 
 def _connect(location: str) -> sqlite3.Connection:
@@ -88,7 +90,13 @@ def _render(value):
     return str(value)
 
 
-def _read_batches(table: str, columns, check: Callable[[str], None] | None, rows_per_batch: int = 20_000):
+def has_status(value, codes) -> int:
+    """1 if a stored status is an integer among ``codes``, in any storage class and with white space around it."""
+    text = (_render(value) or "").strip()
+    return int(_INTEGER.fullmatch(text) is not None and len(text) < 40 and int(text) in codes)
+
+
+def _read_batches(table: str, columns, check: Callable[[str], None] | None, statuses, rows_per_batch: int = 20_000):
     names = ["db_path", "src_seq"] + [c for col in columns for c in (col, f"{col}_type")] + ["status", "error", "seconds"]
 
     def line(db_path, present, rec):
@@ -106,7 +114,12 @@ def _read_batches(table: str, columns, check: Callable[[str], None] | None, rows
             check(row.db_path)
         con = _connect(row.location)
         try:
-            cur = con.execute(f'SELECT {select} FROM "{table}" WHERE rowid BETWEEN ? AND ?', (int(row.lo), int(row.hi)))
+            # SQLite itself drops rows with other statuses; files without that column keep all rows.
+            wanted = ""
+            if statuses is not None and "token_status" in set(row.table_columns):
+                con.create_function("has_status", 1, lambda value: has_status(value, statuses), deterministic=True)
+                wanted = " AND has_status(token_status)"
+            cur = con.execute(f'SELECT {select} FROM "{table}" WHERE rowid BETWEEN ? AND ?{wanted}', (int(row.lo), int(row.hi)))
             while found := cur.fetchmany(rows_per_batch):
                 yield pd.DataFrame([line(row.db_path, present, rec) for rec in found], columns=names)
         finally:
@@ -132,16 +145,16 @@ def _read_batches(table: str, columns, check: Callable[[str], None] | None, rows
 
 
 def read_timed(probed: DataFrame, table: str = TOKEN_TABLE, columns=TOKEN_COLUMNS,
-               check: Callable[[str], None] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+               check: Callable[[str], None] | None = None, statuses=None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Read ``table`` from the files that :func:`probe_files` found readable; returns ``(rows, report, seconds)``.
 
     The files are read once, into the session's checkpoint folder.  A file of which any part could not be read gives no rows and is reported:
     as ``unreadable`` where SQLite failed, such as for a locked file, and as ``broken`` after any other error.  ``check``, a site's own test, is called
-    with a file's path before its rows are read, and breaks the file by raising an error.  ``seconds (db_path, seconds)`` is the time spent on each file read in full."""
+    with a file's path before its rows are read, and breaks the file by raising an error.  With ``statuses`` only rows of those status codes leave the files.  ``seconds (db_path, seconds)`` is the time spent on each file read in full."""
     ranges = (probed.where(F.col("status") == "ok").withColumn("range", F.explode(F.arrays_zip("starts", "ends")))
               .select("db_path", "location", "table_columns", F.col("range.starts").alias("lo"), F.col("range.ends").alias("hi")))
     schema = "db_path string, src_seq bigint, " + ", ".join(f"{c} string, {c}_type string" for c in columns) + ", status string, error string, seconds double"
-    read = stored_once(ranges.repartition(_tasks(ranges)).mapInPandas(_read_batches(table, list(columns), check), schema))
+    read = stored_once(ranges.repartition(_tasks(ranges)).mapInPandas(_read_batches(table, list(columns), check, statuses), schema))
     ends = (read.where(F.col("status").isNotNull()).groupBy("db_path")
             .agg(F.min(F.when(F.col("status") != "ok", F.struct("status", "error"))).alias("failure"), F.sum("seconds").alias("seconds")))
     failed = ends.where(F.col("failure").isNotNull()).select("db_path", "failure.*")
