@@ -98,6 +98,11 @@ PAIRS = {
     "central_gaps": ledger.CENTRAL_GAPS_SQL,
     "ownership_conflicts": ledger.OWNERSHIP_CONFLICTS_SQL,
     "token_families": ledger.TOKEN_FAMILIES_SQL,
+    "current_owners": ledger.CURRENT_OWNERS_SQL,
+    "duplicate_serials": ledger.DUPLICATE_SERIALS_SQL,
+    "token_lookup": ledger.TOKEN_LOOKUP_SQL,
+    "store_outages": audit.STORE_OUTAGES_SQL,
+    "backup_restore": "SELECT * FROM token_records",
     "unsynced_changes": ledger.UNSYNCED_CHANGES_SQL,
     "log_report_sections": log_report.LOG_REPORT_SECTIONS_SQL,
     "close_stale_sessions": merge.CLOSE_STALE_SESSIONS_SQL,

@@ -322,3 +322,35 @@ def test_pending_payloads_are_fetched_once(spark, data_root, scratch):
     assert sync.run_fetch_pending(store, fleet, fetcher).count() == due.count() > 1
     again = sync.run_fetch_pending(store, fleet, fetcher).collect()
     assert {(r.token_id, r.last_error) for r in again} == {(late, "IPFS timeout")}
+
+
+def test_a_backup_restores_every_value(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    store.ensure()
+    # Made-up values that text formats lose.
+    odd = [None, "", " x\t", 'a"b\\c,d;\n\r', "\u00a0\u2028é\U0001F600", "y" * 100_000]
+    moment = dt.datetime(2024, 3, 31, 2, 30, 0, 123456)
+    blank = dict.fromkeys(store.schemas["token_records"].fieldNames()) | dict.fromkeys(("source_ip", "node_name", "db_path"), "") | {"db_last_modified": moment}
+    rows = [{**blank, "id": i, "token_id": text, "ipfs_data": text, "validation_errors": errors,
+             "synced_at": moment} for i, text in enumerate(odd) for errors in (None, [], ["", text])]
+    store.commit("token_records", spark.createDataFrame([tuple(r.values()) for r in rows], store.schemas["token_records"]))
+    before = rows_of(store.read("token_records"))
+    saved = maintenance.write_backup(store, f"{scratch}/backup")
+    assert saved["token_records"] == 18 and saved["token_info"] == 0
+    store.empty("token_records")
+    for _ in range(2):
+        assert maintenance.restore_backup(store, f"{scratch}/backup") == saved
+        assert rows_of(store.read("token_records")) == before
+
+
+def test_a_lookup_reads_a_small_part_of_a_table(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store", schemas={})
+    tokens = spark.range(0, 200_000, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 256).alias("token_id"), "id")
+    store.commit("tokens", tokens)
+    wanted = [r.token_id for r in tokens.where("id in (7, 70007)").collect()]
+    found = ledger.token_lookup(store.read("tokens"), [*wanted, wanted[0], wanted[1][:9], "nothing"])
+    plan = found._jdf.queryExecution().executedPlan()
+    assert sorted(r.id for r in found.collect()) == [7, 70007]
+    read = plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+    assert 2 <= read <= 60_000
+    assert ledger.token_lookup(store.read("tokens"), []).count() == 0

@@ -9,6 +9,8 @@
     python -m tokenfleet unlock --store /data/store
     python -m tokenfleet reset --store /data/store --which records
     python -m tokenfleet compact --store /data/store --table token_records
+    python -m tokenfleet backup --store /data/store --folder /backup/monday
+    python -m tokenfleet restore --store /data/store --folder /backup/monday
     python -m tokenfleet logs --tables /data/fleet --out /data/reports/logs [--hours 24]
     python -m tokenfleet info --tables /data/fleet --store /data/store
     python -m tokenfleet fetch --tables /data/fleet --store /data/store --fetch ipfs [--again]
@@ -85,11 +87,14 @@ def main(argv=None) -> None:
     cs.add_argument("--store", required=True)
     for name, text in (("repair", "drop duplicate records, all checkpoints and failed sessions"),
                        ("unlock", "remove records whose fetch failed on a store lock, so that the next sync fetches them again"),
-                       ("reset", "empty tables"), ("compact", "merge the layers of a table")):
+                       ("reset", "empty tables"), ("compact", "merge the layers of a table"),
+                       ("backup", "write the central tables to a new folder"), ("restore", "replace the central tables by those of a backup")):
         command = sub.add_parser(name, help=text)
         command.add_argument("--store", required=True)
         if name == "reset":
             command.add_argument("--which", default="records", choices=["records", "checkpoints", "all"])
+        if name in ("backup", "restore"):
+            command.add_argument("--folder", required=True)
         if name == "compact":
             command.add_argument("--table", required=True)
     lg = sub.add_parser("logs")
@@ -162,6 +167,9 @@ def main(argv=None) -> None:
     elif args.command == "repair":
         report = maintenance.run_repair(TableStore(spark, args.store))
         print(json.dumps([r.asDict() for r in report["counts"]]))
+    elif args.command in ("backup", "restore"):
+        action = maintenance.write_backup if args.command == "backup" else maintenance.restore_backup
+        print(json.dumps(action(TableStore(spark, args.store), args.folder)))
     elif args.command == "unlock":
         print(json.dumps({"removed": maintenance.run_lock_cleanup(TableStore(spark, args.store))}))
     elif args.command == "reset":

@@ -3,6 +3,7 @@ DataFrame.  They are thin: all logic lives in the operators, pipelines and strea
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from .functions.time import DEFAULT_NOW
 from .schemas import TOKEN_COLUMNS
 from .tables import read_table, work_dir
 
+log = logging.getLogger("tokenfleet.jobs")
+
 
 def _records(spark, data_dir):
     return read_table(spark, data_dir, "token_records")
@@ -309,6 +312,24 @@ def token_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.token_families(read_table(spark, data_dir, "node_tokens"))
 
 
+def current_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The owner of every token by its newest record, and the nodes that name another."""
+    return ledger.current_owners(_records(spark, data_dir))
+
+
+def duplicate_serials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token name and number pairs that several tokens claim."""
+    return ledger.duplicate_serials(_records(spark, data_dir))
+
+
+def token_lookup(spark: SparkSession, data_dir: str, token_ids: list[str] | None = None) -> DataFrame:
+    """All records of the given tokens, by default those with the smallest and the largest id."""
+    records = _records(spark, data_dir)
+    if token_ids is None:
+        token_ids = [i for i in records.agg(F.min("token_id"), F.max("token_id")).first() if i is not None]
+    return ledger.token_lookup(records, token_ids)
+
+
 def unsynced_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Node files that changed after every sync of their rows."""
     return ledger.unsynced_changes(_files(spark, data_dir), _records(spark, data_dir))
@@ -386,6 +407,19 @@ def forced_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("token_records")
 
 
+def backup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records table after the central tables were backed up, lost and restored from the backup."""
+    store = _new_store(spark, data_dir)
+    folder = f"{store.root}-backup"
+    saved = maintenance.write_backup(store, folder)
+    for name in maintenance.BACKUP_TABLES:
+        store.empty(name)
+    restored = maintenance.restore_backup(store, folder)
+    for name, rows in saved.items():
+        log.info("%s: %d rows in the backup, %d after the restore", name, rows, restored[name])
+    return store.read("token_records")
+
+
 def close_stale_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sync sessions after closing those whose run stopped without closing its row."""
     return maintenance.run_close_stale(_new_store(spark, data_dir), read_table(spark, data_dir, "run_events"))
@@ -588,3 +622,8 @@ def node_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_latency_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per content store, retried keys and the time between first and final fetch attempts."""
     return audit.fetch_latency_by_store(read_table(spark, data_dir, "store_objects"))
+
+
+def store_outages(spark: SparkSession, data_dir: str, min_tokens: int = 3) -> DataFrame:
+    """Times when a content store answered no fetch, over several tokens."""
+    return audit.store_outages(read_table(spark, data_dir, "store_objects"), min_tokens)

@@ -3,7 +3,7 @@ against fetched payloads, and failed fetches that still need a retry."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import parse_payload_columns
@@ -170,3 +170,31 @@ SELECT source_ip, ipfs_path, count(*) AS keys, count(*) FILTER (WHERE attempts >
        max((epoch_us(final_at) - epoch_us(first_at)) / 1e6) AS max_span_seconds
 FROM k GROUP BY ALL
 """
+
+
+def store_outages(objects: DataFrame, min_tokens: int = 3) -> DataFrame:
+    """Times when a content store was down: failed fetches of at least ``min_tokens`` tokens with no success between them.
+
+    A series is known by the success that ends it.  That is looked for within the day first and then among the first successes of later days, so
+    no task sorts all attempts of a busy store.  At equal times failures come before successes."""
+    store = ["source_ip", "ipfs_path"]
+    tries = objects.distinct().withColumn("day", F.date_trunc("day", "fetched_at"))
+    success = F.when(F.col("ok"), F.col("fetched_at"))
+    ahead = lambda window, first: window.rowsBetween(first, Window.unboundedFollowing)
+    in_day = F.min(success).over(ahead(Window.partitionBy(*store, "day").orderBy("fetched_at", "ok"), 0))
+    days = (tries.groupBy(*store, "day").agg(F.min(success).alias("first"))
+            .withColumn("later", F.min("first").over(ahead(Window.partitionBy(*store).orderBy("day"), 1))).drop("first"))
+    failed = tries.withColumn("in_day", in_day).where(~F.col("ok")).join(days, [*store, "day"]).withColumn("ended_at", F.coalesce("in_day", "later"))
+    return (failed.groupBy(*store, "ended_at")
+            .agg(F.min("fetched_at").alias("started_at"), F.count(F.lit(1)).alias("attempts"), F.count_distinct("token_id").alias("tokens"))
+            .where(F.col("tokens") >= min_tokens).select(*store, "started_at", "ended_at", "attempts", "tokens"))
+
+
+STORE_OUTAGES_SQL = """
+WITH tries AS (SELECT DISTINCT * FROM store_objects),
+numbered AS (SELECT *, count(*) FILTER (ok) OVER (PARTITION BY source_ip, ipfs_path ORDER BY fetched_at, ok ROWS UNBOUNDED PRECEDING) AS series,
+                    min(CASE WHEN ok THEN fetched_at END) OVER (PARTITION BY source_ip, ipfs_path ORDER BY fetched_at, ok
+                                                                ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS ended_at FROM tries)
+SELECT source_ip, ipfs_path, min(fetched_at) AS started_at, any_value(ended_at) AS ended_at, count(*) AS attempts, count(DISTINCT token_id) AS tokens
+FROM numbered WHERE NOT ok GROUP BY source_ip, ipfs_path, series HAVING count(DISTINCT token_id) >= 3
+"""

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.paths import node_name
-from ..functions.text import blank_to_null
+from ..functions.text import blank_to_null, is_blank, parse_payload_columns
+from ..schemas import MISSING_COLUMN
 from . import clean
 from .graph import connected_components
 
@@ -42,6 +43,34 @@ def ownership_conflicts(offered: DataFrame) -> DataFrame:
             .select("token_id", F.size("owners").cast("bigint").alias("owner_count"), "owners", "node_count"))
 
 
+def current_owners(records: DataFrame) -> DataFrame:
+    """Who owns each token by its newest record, on how many nodes it lies, and how many of those last heard of another owner.
+
+    The newest record has the latest ``updated_at``, then ``synced_at``, then the highest ``id``.  Every step is an aggregate that shrinks before its
+    shuffle, so a token held by very many nodes needs no join and no window."""
+    known = [~is_blank(F.col(c)) & (F.col(c) != MISSING_COLUMN) for c in ("token_id", "did")]
+    age, state = F.struct("updated_at", "synced_at", "id"), F.struct("did", "token_status", "updated_at")
+    on_nodes = (records.where(known[0] & known[1]).groupBy("token_id", "source_ip", "node_name")
+                .agg(F.max(age).alias("age"), F.max_by(state, age).alias("state")))
+    by_owner = (on_nodes.groupBy("token_id", "state.did")
+                .agg(F.count(F.lit(1)).alias("nodes"), F.max("age").alias("age"), F.max_by("state", "age").alias("state")))
+    return (by_owner.groupBy("token_id").agg(F.sum("nodes").alias("nodes"), F.max_by(F.struct("state", "nodes"), "age").alias("newest"))
+            .select("token_id", "newest.state.*", "nodes", (F.col("nodes") - F.col("newest.nodes")).alias("stale_nodes")))
+
+
+def duplicate_serials(records: DataFrame) -> DataFrame:
+    """Token names and numbers that the fetched payloads of more than one token claim: ``token_name, token_number, tokens, creators``."""
+    fetched = records.where(F.col("ipfs_fetched") & F.col("token_id").isNotNull() & F.col("ipfs_data").isNotNull()).select("token_id", "ipfs_data")
+    claims = (parse_payload_columns(fetched, "ipfs_data").where("accepted").select("token_name", "token_number", "token_id", "creator_did").distinct())
+    return (claims.groupBy("token_name", "token_number")
+            .agg(F.array_sort(F.collect_set("token_id")).alias("tokens"), F.count_distinct("creator_did").alias("creators")).where(F.size("tokens") > 1))
+
+
+def token_lookup(records: DataFrame, token_ids: list[str]) -> DataFrame:
+    """Every record of the given tokens, ids compared exactly.  The ids reach the Parquet scan, which skips the pages of a store's files that can't hold them."""
+    return records.where(F.col("token_id").isin(token_ids))
+
+
 def token_families(tokens: DataFrame) -> DataFrame:
     """Every token with the smallest token id it is linked with through parents, over chains of any length and in either direction, and
     the number of tokens in that family."""
@@ -105,3 +134,29 @@ WHERE regexp_extract(s.path, '([^/]*)$', 1) = 'tokens.db'
 GROUP BY s.path, s.source_ip, s.modification_time
 HAVING max(r.synced_at) IS NULL OR s.modification_time > max(r.synced_at)
 """
+
+_SPACE = r"[\pZ\t\n\x0b\x0c\r\x1c-\x1f\x85]"
+
+CURRENT_OWNERS_SQL = f"""
+WITH known AS (SELECT *, row_number() OVER (PARTITION BY token_id, source_ip, node_name
+                                            ORDER BY updated_at DESC NULLS LAST, synced_at DESC NULLS LAST, id DESC) AS place
+               FROM token_records WHERE token_id <> 'c not found' AND regexp_replace(token_id, '{_SPACE}', '', 'g') <> ''
+                                    AND did <> 'c not found' AND regexp_replace(did, '{_SPACE}', '', 'g') <> ''),
+owned AS (SELECT *, first_value(did) OVER (PARTITION BY token_id ORDER BY updated_at DESC NULLS LAST, synced_at DESC NULLS LAST, id DESC) AS owner,
+                 row_number() OVER (PARTITION BY token_id ORDER BY updated_at DESC NULLS LAST, synced_at DESC NULLS LAST, id DESC) AS newest
+          FROM known WHERE place = 1)
+SELECT token_id, any_value(did) FILTER (newest = 1) AS did, any_value(token_status) FILTER (newest = 1) AS token_status,
+       any_value(updated_at) FILTER (newest = 1) AS updated_at, count(*) AS nodes, count(*) FILTER (did <> owner) AS stale_nodes
+FROM owned GROUP BY token_id
+"""
+DUPLICATE_SERIALS_SQL = f"""
+WITH split AS (SELECT token_id, regexp_extract_all(ipfs_data, '[^' || substr('{_SPACE}', 2) || '+') AS f
+               FROM token_records WHERE ipfs_fetched AND token_id IS NOT NULL),
+claims AS (SELECT token_id, f[1] AS token_name, CAST(TRY_CAST(f[2] AS DECIMAL(38, 0)) AS BIGINT) AS token_number, f[3] AS creator_did FROM split
+           WHERE len(f) = 3 AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS DECIMAL(38, 0)) BETWEEN -2147483648 AND 2147483647)
+SELECT token_name, CAST(token_number AS INTEGER) AS token_number, list_sort(list_distinct(list(token_id))) AS tokens, count(DISTINCT creator_did) AS creators
+FROM claims GROUP BY token_name, token_number HAVING count(DISTINCT token_id) > 1
+"""
+TOKEN_LOOKUP_SQL = """
+SELECT * FROM token_records WHERE token_id IN (SELECT min(token_id) FROM token_records UNION ALL SELECT max(token_id) FROM token_records)
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import clean, merge, reports
 from ..schemas import RECORD_KEY
 from ..sources.store import TableStore
+from ..tables import read_table
 from .sync import reset_tables
 
 
@@ -134,6 +135,24 @@ def record_sessions(store: TableStore, events: DataFrame) -> DataFrame:
     return store.read("sync_sessions")
 
 
+BACKUP_TABLES = ("token_records", "token_info", "processed_sources", "sync_sessions")
+
+
+def write_backup(store: TableStore, folder: str) -> dict[str, int]:
+    """Write the central tables as plain Parquet tables into the new ``folder``; returns the rows of each."""
+    for name in BACKUP_TABLES:
+        store.read(name).write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return {name: read_table(store.spark, folder, name).count() for name in BACKUP_TABLES}
+
+
+def restore_backup(store: TableStore, folder: str) -> dict[str, int]:
+    """Make the tables of a backup the current ones, in place of whatever the store holds; returns the rows of each afterwards."""
+    backup = {name: read_table(store.spark, folder, name) for name in BACKUP_TABLES}
+    for name, rows in backup.items():
+        store.commit(name, rows, tag="restored")
+    return {name: store.read(name).count() for name in BACKUP_TABLES}
+
+
 def run_close_stale(store: TableStore, events: DataFrame) -> DataFrame:
     """Close the runs that stopped without closing their session row, from the events they left; returns all sessions."""
     sessions = store.read("sync_sessions")
