@@ -573,10 +573,7 @@ def progress_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, "run_events")
     base = _stream_base(spark, "throttle")
     stream = read_stream(spark, data_dir, events.schema, "run_events.parquet")
-    out = f"{base}/emitted"
-    run_available(throttle.throttle_stream(stream).writeStream.format("parquet").option("path", out),
-                  f"{base}/checkpoint")
-    return spark.read.schema(throttle.OUTPUT_SCHEMA).parquet(out)
+    return throttle.start(stream, TableStore(spark, f"{base}/store"), f"{base}/checkpoint")
 
 
 def run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
