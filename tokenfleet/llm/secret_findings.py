@@ -7,7 +7,9 @@ of configuration, code and prose; every key in them is random and belongs to not
 from __future__ import annotations
 
 import random
+import re
 import string
+from collections.abc import Iterable
 
 SECRET_LINES = ['token = "{}"', "api_key: {}", 'password="{}"', "export SECRET_KEY={}", "Authorization: Bearer {}", 'client_secret = "{}" # production',
                 "aws_secret_access_key = {}", "{} is the access token", 'the key = "{}" for the service', "auth_token={}", "private key {}", 'TOKEN = "{}"!!']
@@ -16,6 +18,12 @@ ASSIGNED_LINES = ['password = "{}"', "password: {}", "DB_PASSWORD={}", '"secret"
                   "postgres://admin:{}@db.example.org/main", "redis://:{}@cache:6379", "https://deploy:{}@example.org/repo.git"]
 OTHER_LINES = ["commit {} fixes the build", "see {} for details", "sha256 checksum {}", "the word {} in a sentence", "file {} was opened", "request id {}", "{} and other words",
                "version {} released", "mail to {}", "image digest {}", "import {} from module", "a long list of {} things", "write to {}@example.org", "clone ssh://{}@example.org/repo", "“{}”", "see {}…", 'name = "{}"', 'title: "{}"']
+# Harmless strings of words, where {w} is a word of the dictionary, {h8} and the like are so many hexadecimal digits, {d4} digits and {b} base64.
+WORD_LINES = ["see https://www.{w}{w}.com/{d4}/{d2}/{w}-{w}-{w}-{w} today", "https://{w}.org/{w}/{w}_{w}?page={d2}", "https://doi.org/10.{d4}/{w}.{d4}.{d4}", "doi.org/10.{d4}/s{d4}-{d3}-{d5}-{d1}",
+              "id {h8}-{h4}-{h4}-{h4}-{h12} was found", "uuid: {h8}-{h4}-{h4}-{h4}-{h12}", "md5 {h32}", "MD5 ({w}.zip) = {h32}", "etag: {h32}", '"integrity": "sha512-{b}=="', "integrity sha256-{b}=",
+              "password = {w}_{w}_from_{w}()", "token = {w}.{w}_{w}(self)", "api_key = os.environ['{w}_{w}_{w}']", "secret = config.{w}.{w}.{w}", "{w}/{w}/{w}/{w}.{w}", "the {w}-{w}-{w}-{w} way", "from {w}.{w}.{w} import {w}{w}",
+              "data:image/png;base64,{b}", "{w}.{w}.{w}.example.com"]
+URL_SECRET_LINES = ["https://example.org/hook?token={}", "GET /v1/items?api_key={}&page=2", "https://example.org/a?access_token={}"]
 SYLLABLES = "the ing tion er ent lich keit ment que ación ver sch ble over port data user page line test view name form able main item list node type read call"
 
 
@@ -63,16 +71,31 @@ def _harmless(rng: random.Random) -> str:
     return "".join(rng.choices("0123456789", k=rng.randint(16, 24)))
 
 
-def labelled_findings(count: int = 4000, seed: int = 7) -> list[tuple[str, str, int]]:
+def _word_line(rng: random.Random, words: list[str]) -> tuple[str, str]:
+    """A made-up harmless line and the part of it that looks most like a key: its longest run of key characters."""
+    def fill(kind: re.Match) -> str:
+        if kind[1] == "w":
+            return rng.choice(words)
+        letters = {"h": "0123456789abcdef", "d": string.digits, "b": string.ascii_letters + string.digits + "+/"}[kind[1]]
+        return "".join(rng.choices(letters, k=int(kind[2] or 86)))
+
+    line = re.sub(r"\{(\w)(\d*)\}", fill, rng.choice(WORD_LINES))
+    return line, max(re.findall(rng.choice([r"[\w+/.-]+=*", r"[\w+/-]+"]), line), key=len)
+
+
+def labelled_findings(words: Iterable[str], count: int = 6000, seed: int = 7) -> list[tuple[str, str, int]]:
     """``count`` findings as ``(line, candidate, is_secret)``, half of them secrets; the same on every call.
 
     Harmless lines also hold random strings (digests and commit ids), and harmless strings also stand after names of secrets."""
-    rng, out = random.Random(seed), []
+    rng, out, words = random.Random(seed), [], sorted(words)
     for i in range(count):
         if i % 2:
             short = rng.random() < 0.25
             candidate = _short_secret(rng) if short else _secret(rng)
-            line = rng.choice(ASSIGNED_LINES if short else SECRET_LINES + ASSIGNED_LINES)
+            line = rng.choice(ASSIGNED_LINES if short else SECRET_LINES + ASSIGNED_LINES + URL_SECRET_LINES)
+        elif words and rng.random() < 0.4:
+            line, candidate = _word_line(rng, words)
+            line = line.replace("{", "").replace("}", "").replace(candidate, "{}", 1)
         elif rng.random() < 0.25:
             candidate = "".join(rng.choices("0123456789abcdef", k=rng.choice([32, 40, 64])))
             line = rng.choice([x for x in OTHER_LINES if x.split()[0] in ("commit", "sha256", "image", "request")])
