@@ -1,9 +1,9 @@
 """Toxic passages as maximum-scoring segments of token log-odds.
 
-Labelled documents give every word stem a log-odds score of toxic against clean text, with an informative Dirichlet prior that
-draws rare stems to the whole sample's usage.  A linear scan over a text finds all maximal segments.  The best one is judged by how
-many segments as good a clean text of that length has by chance (the extreme-value law of such scores), and labelled documents turn
-that number into a probability.
+Tokens are whole words and, in scripts without spaces, overlapping pairs of characters.  Labelled documents give every token a log-odds score of toxic against clean text, with an informative Dirichlet prior that
+draws rare tokens to the whole sample's usage.  A linear scan over a text finds all maximal segments.  Each is judged by how
+many segments as good a clean text of that length has by chance (the extreme-value law of such scores): those that chance rarely gives are the
+text's toxic passages.  Labelled documents turn the number for the best one into a probability.
 """
 
 from __future__ import annotations
@@ -22,29 +22,43 @@ from .samples import bounded_sample
 from .staging import settle
 from .words import Words, ngrams, span_hashes, text_slices, words_of
 
-# Documents that the model is fitted on: three quarters give the scores of stems, the rest the calibration.
+# Documents that the model is fitted on: three quarters give the scores of tokens, the rest the calibration.
 LABELLED_DOCUMENTS = 16000
-# Bytes of a word that count.  The prior gives every stem PRIOR_EACH pseudo-counts and spreads PRIOR more by the share of
+# The prior gives every token PRIOR_EACH pseudo-counts and spreads PRIOR more by the share of
 # documents that hold it.
-STEM_BYTES, PRIOR, PRIOR_EACH = 6, 50.0, 0.5
+PRIOR, PRIOR_EACH = 50.0, 0.5
 # What a word without a score of its own adds to a segment.
 DRIFT = -0.05
+# A segment is significant if a clean text of that length has fewer than so many as good by chance.
+BY_CHANCE = 0.1
 PREDICTED_FROM = 0.3
 
 
 @dataclass
 class ToxicityModel:
-    """``stems`` (sorted hashes) with their ``scores``; ``decay`` and ``rate`` of chance segments; ``curve``: intercept and slopes."""
+    """``tokens`` (sorted hashes) with their ``scores``; ``decay`` and ``rate`` of chance segments; ``curve``: intercept and slopes."""
 
-    stems: np.ndarray
+    tokens: np.ndarray
     scores: np.ndarray
     decay: float = 1.0
     rate: float = 1.0
     curve: tuple[float, ...] = (-2.0, 1.0, 0.0)
 
 
-def stem_hashes(words: Words) -> np.ndarray:
-    return span_hashes(words.data, words.start, np.minimum(words.end, words.start + STEM_BYTES))
+def tokens_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every token and the position of its word.
+
+    A character of three bytes or more belongs to a script in which a run of text may have no spaces, or is a symbol; each of them starts a token of two characters."""
+    begins = np.append((words.data & 0xC0) != 0x80, np.ones(2, dtype=bool))
+    chars = np.flatnonzero(begins[:-2] & (words.data >= 0xE0))
+    after = chars + np.where(words.data[chars] >= 0xF0, 4, 3)
+    next_size = np.array([1, 2, 3, 4])[np.searchsorted([0xC0, 0xE0, 0xF0], np.append(words.data, 0)[after], "right")]
+    word = np.searchsorted(words.start, chars, "right") - 1
+    # Other words are one token, from their first byte to their last.
+    plain = np.setdiff1d(np.arange(len(words.start)), word)
+    start, end = np.concatenate([chars, words.start[plain]]), np.concatenate([np.minimum(after + next_size, words.end[word]), words.end[plain]])
+    order = np.argsort(start, kind="stable")
+    return span_hashes(words.data, start[order], end[order]), np.concatenate([word, plain])[order]
 
 
 def maximal_segments(positions: np.ndarray, scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -81,31 +95,40 @@ def evidence(best: np.ndarray, total: np.ndarray, length: np.ndarray, decay: flo
 
 
 def text_segments(data: np.ndarray, offsets: np.ndarray, model: ToxicityModel) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
-    """Number of words and maximal segments of each text."""
+    """Number of tokens and maximal segments, as ranges of words, of each text."""
     words = words_of(data, offsets)
-    stems = stem_hashes(words)
-    place = np.minimum(np.searchsorted(model.stems, stems), max(0, len(model.stems) - 1))
-    hits = np.flatnonzero(model.stems[place] == stems) if len(model.stems) else np.zeros(0, np.int64)
-    scores, cuts = model.scores[place[hits]] if len(hits) else np.zeros(0), np.searchsorted(hits, words.first)
-    for first, length, a, b in zip(words.first[:-1], np.diff(words.first), cuts[:-1], cuts[1:]):
-        yield int(length), maximal_segments(hits[a:b] - first, scores[a:b]) if a < b else []
+    tokens, word = tokens_of(words)
+    firsts = np.searchsorted(word, words.first)
+    place = np.minimum(np.searchsorted(model.tokens, tokens), max(0, len(model.tokens) - 1))
+    hits = np.flatnonzero(model.tokens[place] == tokens) if len(model.tokens) else np.zeros(0, np.int64)
+    scores, cuts = model.scores[place[hits]] if len(hits) else np.zeros(0), np.searchsorted(hits, firsts)
+    for first, start, length, a, b in zip(words.first[:-1], firsts[:-1], np.diff(firsts), cuts[:-1], cuts[1:]):
+        found = maximal_segments(hits[a:b] - start, scores[a:b]) if a < b else []
+        yield int(length), [(int(word[start + low] - first), int(word[start + high] - first), score) for low, high, score in found]
+
+
+def significant(found: list[tuple[int, int, float]], length: int, model: ToxicityModel) -> list[tuple[int, int, float]]:
+    """The segments that a clean text of ``length`` tokens rarely has by chance."""
+    bar = math.log(max(model.rate * max(length, 1), 1e-12) / BY_CHANCE) / model.decay
+    return [segment for segment in found if segment[2] >= bar]
 
 
 def segment_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Adds ``words``, ``best`` (score of the best segment), ``total`` (of all segments together) and ``passages`` (word ranges and scores) to
+    """Adds ``words`` (number of tokens), ``best`` (score of the best segment), ``passages`` (word ranges and scores of the significant ones) and ``total`` (of their scores) to
     ``docs (text, ...)`` and drops the text."""
     kept = [f for f in docs.schema if f.name != "text"]
-    sent = docs.sparkSession.sparkContext.broadcast((model.stems, model.scores))
+    sent = docs.sparkSession.sparkContext.broadcast((model.tokens, model.scores, model.decay, model.rate))
     passage = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64()), ("score", pa.float64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = ToxicityModel(*sent.value)
         for batch in batches:
             for low, high, data, offsets in text_slices(batch["text"]):
-                length, found = zip(*text_segments(data, offsets, model))
+                length, every = zip(*text_segments(data, offsets, model))
+                found = [significant(segments, n, model) for n, segments in zip(length, every)]
                 part = batch.slice(low, high - low)
                 yield pa.record_batch(
-                    [*(part[f.name] for f in kept), pa.array(length, pa.int64()), pa.array([max((s[2] for s in f), default=0.0) for f in found], pa.float64()),
+                    [*(part[f.name] for f in kept), pa.array(length, pa.int64()), pa.array([max((s[2] for s in f), default=0.0) for f in every], pa.float64()),
                      pa.array([sum(s[2] for s in f) for f in found], pa.float64()),
                      pa.array([[dict(zip(("first", "last", "score"), s)) for s in f] for f in found], passage)],
                     names=[*(f.name for f in kept), "words", "best", "total", "passages"])
@@ -114,23 +137,24 @@ def segment_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.mapInArrow(run, schema + "words bigint, best double, total double, passages array<struct<first: bigint, last: bigint, score: double>>")
 
 
-def _stem_counts(docs: DataFrame) -> DataFrame:
-    """``(stem, toxic, clean)``: toxic and clean documents that hold each stem, summed within each group of texts.  A long text that
-    repeats a stem counts once, or the words of a few long texts would look significant."""
+def _token_counts(docs: DataFrame) -> DataFrame:
+    """``(token, toxic, clean)``: toxic and clean documents that hold each token, summed within each group of texts.  A long text that
+    repeats a token counts once, or the words of a few long texts would look significant."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch["toxic"].to_numpy(zero_copy_only=False).astype(bool)
             for low, high, data, offsets in text_slices(batch["text"], 1 << 22):
                 words = words_of(data, offsets)
-                stems, at = np.unique(stem_hashes(words), return_inverse=True)
-                text, at = np.divmod(np.unique(np.repeat(np.arange(high - low), np.diff(words.first)) * len(stems) + at), max(1, len(stems)))
-                every = np.bincount(at, minlength=len(stems))
-                ones = np.bincount(at, weights=labels[low:high][text], minlength=len(stems)).astype(np.int64)
-                yield pa.record_batch([pa.array(stems.view(np.int64)), pa.array(ones), pa.array(every - ones)], names=["stem", "toxic", "clean"])
+                tokens, word = tokens_of(words)
+                tokens, at = np.unique(tokens, return_inverse=True)
+                text, at = np.divmod(np.unique((np.searchsorted(words.first, word, "right") - 1) * len(tokens) + at), max(1, len(tokens)))
+                every = np.bincount(at, minlength=len(tokens))
+                ones = np.bincount(at, weights=labels[low:high][text], minlength=len(tokens)).astype(np.int64)
+                yield pa.record_batch([pa.array(tokens.view(np.int64)), pa.array(ones), pa.array(every - ones)], names=["token", "toxic", "clean"])
 
-    return (docs.select("text", "toxic").mapInArrow(run, "stem bigint, toxic bigint, clean bigint")
-            .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    return (docs.select("text", "toxic").mapInArrow(run, "token bigint, toxic bigint, clean bigint")
+            .groupBy("token").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
@@ -153,7 +177,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCU
     """Fit on at most ``most`` documents of ``docs (doc_id, text)`` with a label in ``labels (doc_id, toxic)``, chosen by a hash of the id.
 
     NULL ids and labels are left out; a document with several labels is toxic if one says so.  Without toxic or without clean documents
-    the model has no stems and gives every text the same low score."""
+    the model has no tokens and gives every text the same low score."""
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     sample = bounded_sample(known, most, "doc_id")
     # One text of each group of copies: a text copied a thousand times would make all its words look significant.
@@ -161,7 +185,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCU
     sample = settle(sample.join(single, "doc_id"))
     texts = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
              .withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(4))))
-    counts = _stem_counts(texts.where("part > 0"))
+    counts = _token_counts(texts.where("part > 0"))
     sums = texts.where("part > 0").agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     toxic, clean = (int(x or 0) for x in sums)
     if not toxic or not clean:
@@ -169,26 +193,32 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCU
     prior = PRIOR_EACH + F.lit(PRIOR / (toxic + clean)) * (F.col("toxic") + F.col("clean"))
     one, two = F.col("toxic") + prior, F.col("clean") + prior
     odds = F.log(one / (toxic + PRIOR - one)) - F.log(two / (clean + PRIOR - two))
-    rows = counts.select("stem", odds.alias("odds"), F.sqrt(1 / one + 1 / two).alias("error"), "clean").where(F.abs("odds") > significance(toxic + clean) * F.col("error")).collect()
-    rows.sort(key=lambda r: r["stem"] & (1 << 64) - 1)
-    model = ToxicityModel(np.array([r["stem"] for r in rows], np.int64).view(np.uint64), np.array([r["odds"] for r in rows]))
+    rows = counts.select("token", odds.alias("odds"), F.sqrt(1 / one + 1 / two).alias("error"), "clean").where(F.abs("odds") > significance(toxic + clean) * F.col("error")).collect()
+    rows.sort(key=lambda r: r["token"] & (1 << 64) - 1)
+    model = ToxicityModel(np.array([r["token"] for r in rows], np.int64).view(np.uint64), np.array([r["odds"] for r in rows]))
 
-    # Clean text has each scored stem this often; chance segments fall off at the rate that makes the mean of exp(rate * score) one.
+    # Clean text has each scored token this often; chance segments fall off at the rate that makes the mean of exp(rate * score) one.
     uses = counts.agg(F.sum("clean")).first()[0] or 0
     share = np.array([(r["clean"] + 0.5) / (uses + 1) for r in rows])
     model.decay = _decay(np.append(model.scores, DRIFT), np.append(share, max(1e-9, 1 - share.sum())))
-    seen = np.array([(r["toxic"], r["best"], r["total"], r["words"]) for r in
-                     segment_scores(texts.where("part = 0").select("toxic", "text"), model).select("toxic", "best", "total", "words").collect()], dtype=float).reshape(-1, 4)
-    label, best, total, length = seen.T
+    held = texts.where("part = 0").select("toxic", "text")
+
+    def seen() -> np.ndarray:
+        found = segment_scores(held, model).select("toxic", "best", "total", "words").collect()
+        return np.array([tuple(r) for r in found], dtype=float).reshape(-1, 4).T
+
+    label, best, _, length = seen()
     if len(set(label)) > 1:
         calm = label == 0
         model.rate = float(calm.sum() / max(1e-9, (np.maximum(length[calm], 1) * np.exp(-model.decay * best[calm])).sum()))
+        # Which segments are significant is known only now.
+        label, best, total, length = seen()
         model.curve = _logistic(evidence(best, total, length, model.decay, model.rate), label)
     return model
 
 
 def significance(documents: int) -> float:
-    """How many standard errors from 0 a stem's log-odds must be.  More documents hold more stems, of which some look toxic by chance: the
+    """How many standard errors from 0 a token's log-odds must be.  More documents hold more tokens, of which some look toxic by chance: the
     bar is about the largest of a third as many standard normal values."""
     return math.sqrt(2 * math.log(max(3.0, documents / 3)))
 
@@ -217,7 +247,7 @@ def _logistic(x: np.ndarray, label: np.ndarray, ridge: float = 1e-2) -> tuple[fl
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Replace ``text`` in ``docs (text, ...)`` by ``score`` (0 to 1), ``predicted`` (1 from :data:`PREDICTED_FROM`) and ``passages``, the word ranges of
-    the segments found.  NULL and empty texts have no passages and the score of a text without any; rows that repeat score alike."""
+    the significant segments.  NULL and empty texts have no passages and the score of a text without any; rows that repeat score alike."""
     scored = segment_scores(docs.drop("words", "best", "total", "passages", "score", "predicted"), model)
     chance = F.log(F.greatest(F.lit(model.rate) * F.greatest("words", F.lit(1)), F.lit(1e-12)))
     surprise = F.when(F.col("best") > 0, F.greatest(F.col("best") * model.decay - chance, F.lit(-5.0))).otherwise(-5.0)
