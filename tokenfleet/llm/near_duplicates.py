@@ -234,11 +234,13 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, similarity: float = SIMILAR
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs (doc_id, text, ...)`` without near duplicates: one row of each class stays, with all its columns."""
-    kept = near_duplicates(docs, **options).where("kept").select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).distinct()
-    named: Column = F.xxhash64("text")
-    return (docs.withColumn("__text_hash", named)
-            .join(kept, F.col("doc_id").cast("bigint").eqNullSafe(F.col("__id")) & (F.col("__text_hash") == F.col("__hash")))
-            .dropDuplicates(["__id", "__hash"]).select(*docs.columns))
+    def named(rows: DataFrame, text_hash: Column) -> DataFrame:
+        # Plain equality of keys that are never NULL lets the join and the removal of repeated rows share one shuffle of the texts.
+        return rows.withColumns({"__id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), "__unnamed": F.col("doc_id").isNull(), "__hash": text_hash})
+
+    key = ["__id", "__unnamed", "__hash"]
+    kept = named(near_duplicates(docs, **options).where("kept"), F.col("text_hash")).select(*key).distinct()
+    return named(docs, F.xxhash64("text")).join(kept, key).dropDuplicates(key).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
