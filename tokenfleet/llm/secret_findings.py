@@ -23,8 +23,11 @@ WORD_LINES = ["see https://www.{w}{w}.com/{d4}/{d2}/{w}-{w}-{w}-{w} today", "htt
               "id {h8}-{h4}-{h4}-{h4}-{h12} was found", "uuid: {h8}-{h4}-{h4}-{h4}-{h12}", "md5 {h32}", "MD5 ({w}.zip) = {h32}", "etag: {h32}", '"integrity": "sha512-{b}=="', "integrity sha256-{b}=",
               "password = {w}_{w}_from_{w}()", "token = {w}.{w}_{w}(self)", "api_key = os.environ['{w}_{w}_{w}']", "secret = config.{w}.{w}.{w}", "{w}/{w}/{w}/{w}.{w}", "the {w}-{w}-{w}-{w} way", "from {w}.{w}.{w} import {w}{w}",
               "data:image/png;base64,{b}", "{w}.{w}.{w}.example.com"]
+# Keys with a known beginning are secrets wherever they stand.
+ISSUED_KEYS = [("AKIA", string.ascii_uppercase + string.digits, 16), ("ghp_", string.ascii_letters + string.digits, 36), ("AIza", string.ascii_letters + string.digits + "_-", 35),
+               ("xoxb-", string.ascii_letters + string.digits + "-", 50), ("sk_live_", string.ascii_letters + string.digits, 24), ("glpat-", string.ascii_letters + string.digits, 20)]
 URL_SECRET_LINES = ["https://example.org/hook?token={}", "GET /v1/items?api_key={}&page=2", "https://example.org/a?access_token={}"]
-SYLLABLES = "the ing tion er ent lich keit ment que ación ver sch ble over port data user page line test view name form able main item list node type read call"
+SYLLABLES = "the ing tion er ent lich keit ment que ación ver sch ble over port data user page line test view name form able main item list node type read call en ung tz ein ch der au be ge eau eux ou ai re on es ti ando ado os as la el"
 
 
 def _secret(rng: random.Random) -> str:
@@ -39,7 +42,7 @@ def _secret(rng: random.Random) -> str:
         return text.upper() if rng.random() < 0.25 else text
     if kind == 2:
         return rng.choice(["AKIA", "sk_live_", "ghp_", ""]) + "".join(rng.choices(string.ascii_letters + string.digits, k=rng.randint(16, 40)))
-    return "".join(rng.choices(string.ascii_letters + string.digits + "+/_-", k=rng.randint(20, 64)))
+    return "".join(rng.choices(string.ascii_letters + string.digits + rng.choice(["+/", "_-", "+/_-"]), k=rng.choice([40, rng.randint(20, 64)])))
 
 
 def _short_secret(rng: random.Random) -> str:
@@ -83,13 +86,16 @@ def _word_line(rng: random.Random, words: list[str]) -> tuple[str, str]:
     return line, max(re.findall(rng.choice([r"[\w+/.-]+=*", r"[\w+/-]+"]), line), key=len)
 
 
-def labelled_findings(words: Iterable[str], count: int = 6000, seed: int = 7) -> list[tuple[str, str, int]]:
+def labelled_findings(words: Iterable[str], count: int = 10000, seed: int = 7) -> list[tuple[str, str, int]]:
     """``count`` findings as ``(line, candidate, is_secret)``, half of them secrets; the same on every call.
 
     Harmless lines also hold random strings (digests and commit ids), and harmless strings also stand after names of secrets."""
     rng, out, words = random.Random(seed), [], sorted(words)
     for i in range(count):
-        if i % 2:
+        if i % 2 and rng.random() < 0.25:
+            start, letters, size = rng.choice(ISSUED_KEYS)
+            candidate, line = start + "".join(rng.choices(letters, k=size)), rng.choice(["{}", "{}.", *OTHER_LINES[:5], *SECRET_LINES])
+        elif i % 2:
             short = rng.random() < 0.25
             candidate = _short_secret(rng) if short else _secret(rng)
             line = rng.choice(ASSIGNED_LINES if short else SECRET_LINES + ASSIGNED_LINES + URL_SECRET_LINES)

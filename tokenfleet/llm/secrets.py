@@ -36,12 +36,14 @@ NAMED = re.compile(rf"(?:{'|'.join(SECRET_WORDS)})" r"[\w-]{0,24}[\"'\]]{0,2}(?:
                    r"(?:([\"'`])([!#-&(-_a-~]{4,}?)\1|[“„«‘]?([!#-&*+./0-9:=?@A-Z^_a-z~|-]{4,}))", re.I)
 URL_USER = re.compile(r"://(?:[^\s/:@]{0,64}:)?([^\s/@\"'<>]{4,})@")
 # A candidate is a secret from this score on; so many characters on each side are seen with it.
-SECRET_FROM, AROUND = 0.5, 128
+SECRET_FROM, AROUND = 0.55, 128
 SECRET_NAMES = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer|\bkey\b", re.I)
-HARMLESS_NAMES = re.compile(r"commit|sha\d*|md5|digest|checksum|hash|integrity|etag|revision|version|request|\b\w*id\b|file|import|see|image", re.I)
+HARMLESS_NAMES = re.compile(r"\b(?:commit|sha\d*|md5|digest|checksum|hash|integrity|etag|revision|version|request|(?:uu|gu)?id\b|file|import|see|image)", re.I)
 MASK = "[SECRET]"
 
 
+# How keys of widely used services begin.
+ISSUED = re.compile(r"AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|glpat-|sk_live_|xox[abprs]-|SG\.|eyJ")
 UUID = re.compile("[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.I)
 
 
@@ -87,7 +89,7 @@ def features(candidate: str, before: str, after: str, words: frozenset[str]) ->
             float(bool(SECRET_NAMES.search(before[-24:]) or SECRET_NAMES.search(after[:24]))), float(bool(HARMLESS_NAMES.search(before[-24:]))),
             float(bool(re.search(r"[=:：]\s*[\"'“„«]?$", before))), float(bool(re.search(r"://[^\s/@]*:$", before))), float(after.startswith("@")),
             float(candidate.count(".")), kinds.count("s") / n, float("://" in beside), float(bool(re.search(r"[?&#]\w*=$", beside))),
-            float(after.startswith("(")), float(bool(UUID.fullmatch(candidate)))]
+            float(after.startswith("(")), float(bool(UUID.fullmatch(candidate))), float(bool(ISSUED.match(candidate)))]
 
 
 def candidates(text: str, words: frozenset[str]) -> Iterator[tuple[int, str, list[float]]]:
