@@ -4,7 +4,7 @@ A text block matches a template when it contains a given share of the template's
 documents hold them, rarest first.  A block that misses all of a template's first words in that order cannot reach the share, so only
 blocks around those rare words are looked at; of these, blocks that are too short or have missed too many of the rare
 words drop out before the full sets are compared.  Phrases are templates that must be contained wholly, and whose words must
-also stand in a row.
+also stand in a row, as must those of very short notices.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ from ..tables import read_table
 from .words import Words, text_slices, word_hash, words_of
 
 CONTAINMENT = 0.8
-PHRASES = [("mit", "mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc")]
-# Sentences that identify a license wherever they stand.
+PHRASES = [("mit", "under the mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc")]
+# Notices of up to this many words say nothing when their words are scattered.
+SHORT_NOTICE = 3
+# Names and sentences that identify a license wherever they stand.
 NOTICES = [
     ("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
@@ -32,6 +34,7 @@ NOTICES = [
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
     ("gpl-3", "licensed under the gnu general public license version 3"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("mit", "mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
@@ -120,7 +123,7 @@ def phrase_places(words: Words, template: Template, low: int, high: int) -> np.n
 
 def find_licenses(docs: DataFrame, phrases=None, notices=None, containment: float = CONTAINMENT) -> DataFrame:
     """Scan whole texts for the ``(label, text)`` pairs of ``phrases``, whose words must stand in a row, and of ``notices``, of whose distinct
-    words a text block must contain the share ``containment``.
+    words a text block must contain the share ``containment``; notices of up to ``SHORT_NOTICE`` words must also stand in a row.
 
     Replaces ``text`` in ``docs`` by ``n_words``; ``places``: word positions (from 0) of the phrases with their labels; ``blocks``: matching blocks of the notices
     with word range and containment; ``score``: the largest containment of any match, 0 without one.  NULL and empty texts have no
@@ -141,11 +144,12 @@ def find_licenses(docs: DataFrame, phrases=None, notices=None, containment: floa
                 for template in chosen:
                     for text, a, b, part in matching_blocks(words, template):
                         start = int(words.first[text])
-                        if template.phrase:
+                        if template.phrase or len(template.words) <= SHORT_NOTICE:
                             found = phrase_places(words, template, a, b)
-                            places[text].update((int(p) - start, template.label) for p in found)
                             if not len(found):
                                 continue
+                        if template.phrase:
+                            places[text].update((int(p) - start, template.label) for p in found)
                         else:
                             blocks[text].append({"first": a - start, "last": b - start - 1, "label": template.label, "containment": part})
                         score[text] = max(score[text], part)
