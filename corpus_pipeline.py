@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenfleet.llm import language, mixing, near_duplicates, packing, secrets
-from tokenfleet.llm.staging import rewritten
-from tokenfleet.tables import read_table
+from tokenfleet.tables import read_table, rewritten
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

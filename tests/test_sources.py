@@ -56,6 +56,20 @@ def test_scan_splits_large_files_into_rowid_ranges(spark, scratch):
     assert out.count() == 2000 and out.select("src_seq").distinct().count() == 2000
 
 
+def test_joins_know_how_large_scanned_rows_are(spark, scratch, capsys):
+    _make_db(f"{scratch}/wide/n1/db/tokens.db", ["did", "token_id"], [(i, [os.urandom(60).hex(), f"Q{i}"]) for i in range(1, 5001)])
+    listing.discover_sources(spark, f"{scratch}/wide").write.parquet(f"{scratch}/manifest")
+    out, _ = sqlite_scan.scan_tables(spark.read.parquet(f"{scratch}/manifest"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        out.join(spark.range(1_000_000).withColumnRenamed("id", "src_seq"), "src_seq").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and plan.index("SortMergeJoin") < (plan.index("Broadcast") if "Broadcast" in plan else len(plan))
+
+
 def test_log_files_read_back_in_line_order(spark, data_root, scratch):
     lines = read_table(spark, f"{data_root}/sf0.01", "log_lines")
     by_file = {}

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .staging import rewritten
+from ..tables import rewritten
 
 SCALE, POSITIVES, NEGATIVES = 256, 5, 5
 # Negatives score from LOW to HIGH percent of the positive.

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .staging import rewritten
+from ..tables import rewritten
 from .url_filter import LOWER, UPPER
 from .words import mix
 

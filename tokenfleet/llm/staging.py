@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame
 
@@ -18,11 +17,3 @@ def settle(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(work_dir(df.sparkSession) or tempfile.mkdtemp(prefix="checkpoints-"))
     return df.checkpoint()
-
-
-def rewritten(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a new Parquet table in the shared folder and return it read from there."""
-    spark = df.sparkSession
-    path = f"{(work_dir(spark) or tempfile.mkdtemp(prefix='tables-')).rstrip('/')}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_by_value
 from ..schemas import TOKEN_COLUMNS
-from ..tables import stored_once
+from ..tables import rewritten, stored_once
 
 ship_by_value(__name__)
 
@@ -148,13 +148,13 @@ def read_timed(probed: DataFrame, table: str = TOKEN_TABLE, columns=TOKEN_COLUMN
                check: Callable[[str], None] | None = None, statuses=None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Read ``table`` from the files that :func:`probe_files` found readable; returns ``(rows, report, seconds)``.
 
-    The files are read once, into the session's checkpoint folder.  A file of which any part could not be read gives no rows and is reported:
+    The files are read once, into a table in the session's checkpoint folder.  A file of which any part could not be read gives no rows and is reported:
     as ``unreadable`` where SQLite failed, such as for a locked file, and as ``broken`` after any other error.  ``check``, a site's own test, is called
     with a file's path before its rows are read, and breaks the file by raising an error.  With ``statuses`` only rows of those status codes leave the files.  ``seconds (db_path, seconds)`` is the time spent on each file read in full."""
     ranges = (probed.where(F.col("status") == "ok").withColumn("range", F.explode(F.arrays_zip("starts", "ends")))
               .select("db_path", "location", "table_columns", F.col("range.starts").alias("lo"), F.col("range.ends").alias("hi")))
     schema = "db_path string, src_seq bigint, " + ", ".join(f"{c} string, {c}_type string" for c in columns) + ", status string, error string, seconds double"
-    read = stored_once(ranges.repartition(_tasks(ranges)).mapInPandas(_read_batches(table, list(columns), check, statuses), schema))
+    read = rewritten(ranges.repartition(_tasks(ranges)).mapInPandas(_read_batches(table, list(columns), check, statuses), schema))
     ends = (read.where(F.col("status").isNotNull()).groupBy("db_path")
             .agg(F.min(F.when(F.col("status") != "ok", F.struct("status", "error"))).alias("failure"), F.sum("seconds").alias("seconds")))
     failed = ends.where(F.col("failure").isNotNull()).select("db_path", "failure.*")
