@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tokenfleet.operators import clean, enrich, ledger, merge
 from tokenfleet.plans import maintenance, sync
+from tokenfleet.schemas import TOKEN_RECORDS
 from tokenfleet.sources.fetch import FetchResult
 from tokenfleet.sources.store import TableStore, store_from_tables
 from tokenfleet.tables import read_table
@@ -354,3 +355,19 @@ def test_a_lookup_reads_a_small_part_of_a_table(spark, scratch):
     read = plan.collectLeaves().head().metrics().apply("numOutputRows").value()
     assert 2 <= read <= 60_000
     assert ledger.token_lookup(store.read("tokens"), []).count() == 0
+
+
+def test_merges_of_one_machine_open_only_its_own_layers(spark, scratch):
+    def rows(ip, first, day):
+        made = spark.range(first, first + 3).withColumns({"source_ip": F.lit(ip), "node_name": F.lit("n"), "token_id": F.concat(F.lit("Q"), (F.col("id") % 10).cast("string")),
+                                                          "updated_at": F.lit(day)})
+        return made.select(*[(F.col(f.name) if f.name in made.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in TOKEN_RECORDS])
+
+    for n, (ip, first, day) in enumerate([("a", 10, "2024-01-01"), ("b", 20, "2024-01-01"), ("a", 31, "2024-01-02")]):
+        sync.merge_records(TableStore(spark, scratch), rows(ip, first, day), tag=f"merge {n}", source_ip=ip)
+    store = TableStore(spark, scratch)
+    held = [("a", 10, 1), ("a", 11, 2), ("a", 12, 2), ("a", 33, 2), ("b", 20, 1), ("b", 21, 1), ("b", 22, 1)]
+    assert sorted((r.source_ip, r.id, r.updated_at.day) for r in store.read("token_records").collect()) == held
+    own = store.read("token_records", {"source_ip": "b"})
+    assert sorted((r.source_ip, r.id, r.updated_at.day) for r in own.collect()) == held[4:]
+    assert {f.split("/source_ip=")[1][0] for f in own.inputFiles()} == {"b"}

@@ -347,15 +347,17 @@ def captured_tokens(store: TableStore, fleet: Fleet, machine: str = "") -> DataF
     return known.join(seconds, "db_path", "left").withColumn("processing_seconds", F.when(F.col("capture") == "full", F.col("processing_seconds")))
 
 
-def merge_records(store: TableStore, rows: DataFrame, tag: str, null_is_oldest: bool = False) -> None:
+def merge_records(store: TableStore, rows: DataFrame, tag: str, null_is_oldest: bool = False, source_ip: str | None = None) -> None:
     """Merge record-shaped ``rows`` into the central table by key, newer versions first, and commit only the nodes they touch.
 
     Machines may call this at the same time, each for its own rows and with its own store object.  ``tag`` names the merge: one that was
-    committed before is not repeated, so after a failure the same call can simply be made again."""
+    committed before is not repeated, so after a failure the same call can simply be made again.  If all rows are of one ``source_ip``, naming it
+    spares the merge from reading what other machines have committed."""
     store.refresh()
     if not store.has_tag("token_records", tag):
-        merged, scope = merge.merge_newer_in_scope(store.read("token_records"), rows, null_is_oldest=null_is_oldest)
-        store.commit_partitions("token_records", merged, scope, merge.SCOPE, tag=tag)
+        only = None if source_ip is None else {"source_ip": source_ip}
+        merged, scope = merge.merge_newer_in_scope(store.read("token_records", only), rows, null_is_oldest=null_is_oldest)
+        store.commit_partitions("token_records", merged, scope, merge.SCOPE, tag=tag, only=only)
 
 
 def _quarantine(store: TableStore, tag: str, writer: str) -> None:
