@@ -292,3 +292,17 @@ def test_a_stream_of_node_files_gives_new_rows_once(spark, scratch):
 def test_status_filter_inside_the_files():
     wanted = {1, 12}
     assert [v for v in (1, "1", " 12\n", "+1", b"1", 1.0, "01", "x", None, "", "1_2", 3, "\u0661") if sqlite_scan.has_status(v, wanted)] == [1, "1", " 12\n", "+1", b"1", "01"]
+
+
+def test_joins_send_the_list_of_files_and_not_their_rows(spark, scratch, capsys):
+    from tokenfleet.plans import sync
+    _make_db(f"{scratch}/fleet/n1/db/tokens.db", ["did", "token_id"], [(i, [os.urandom(60).hex(), f"Q{i}"]) for i in range(1, 5001)])
+    dirs = spark.createDataFrame([], "source_ip string, dir_path string, entries array<string>")
+
+    def check(db_path):
+        raise KeyError("a made-up fault")
+
+    fleet, _ = sync.scan_fleet(spark, f"{scratch}/fleet", "10.0.0.9", dirs, dirs, check=check)
+    sync.essential_rows(fleet.fallback).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "BroadcastHashJoin" in line]
+    assert "Inner, BuildRight" in joins[0]

@@ -29,7 +29,7 @@ from ..schemas import MISSING_COLUMN, RECORD_COLUMNS, STORE_OBJECTS, SYNCED_STAT
 from ..sources import listing, sqlite_scan
 from ..sources.fetch import FetchPolicy, fetch_content
 from ..sources.store import TableStore
-from ..tables import stored_once
+from ..tables import rewritten, stored_once
 from .ids import assign_ids
 
 log = logging.getLogger("tokenfleet.sync")
@@ -78,7 +78,8 @@ def read_fleet(files: DataFrame, manifest: DataFrame, store_dirs: DataFrame, obj
     rows, report, seconds = sqlite_scan.read_timed(probed, check=check, statuses=SYNCED_STATUS_CODES)
 
     def listed(opened: DataFrame) -> DataFrame:
-        return files.drop("table_columns").join(opened.select(F.col("db_path").alias("path"), "table_columns"), "path", "left")
+        # As a table of known size: Spark takes a joined listing for large, and would rather send the token rows joined with it to every machine.
+        return rewritten(files.drop("table_columns").join(opened.select(F.col("db_path").alias("path"), "table_columns"), "path", "left"))
 
     def typed(found: DataFrame) -> DataFrame:
         kinds = {f"{c}_type": F.coalesce(F.col(f"{c}_type"), F.lit("null")) for c in ("created_at", "updated_at")}
@@ -319,8 +320,9 @@ def run_incremental(store: TableStore, fleet: Fleet, now=DEFAULT_NOW, full: bool
         missing_store = enrich.sources_without_store(todo).count()
         if missing_store:
             log.warning("%d changed node files have no content store; their rows are synced unfetched", missing_store)
-        good = with_ids(staged.where(~F.col("quarantined")), store.read("token_records"), writer)
-        merge_records(store, to_records(good), tag, null_is_oldest=True)
+        # The merge reads its rows several times; kept as a table, they are numbered once and the merge's plan stays small.
+        good = rewritten(to_records(with_ids(staged.where(~F.col("quarantined")), store.read("token_records"), writer)))
+        merge_records(store, good, tag, null_is_oldest=True)
         _quarantine(store, tag, writer)
         _commit_checkpoints(store, now, writer)
         if fleet.fallback is not None:
